@@ -1,0 +1,26 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that may be copied to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The row count of ``small`` is checked with a bounded query (at most
+    ``max_rows + 1`` rows are counted); beyond the limit the join is left to a
+    shuffle join, where adaptive execution can still split skewed partitions.
+    """
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return large.join(F.broadcast(small) if fits else small, on, how)
