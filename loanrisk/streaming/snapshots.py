@@ -1,0 +1,72 @@
+"""An upsert table on plain Parquet: committed snapshots plus a commit log.
+
+Each commit (a streaming batch id or a delivery month) writes a complete new
+snapshot to its own fresh folder and then records it in ``commits/<id>``. The
+current table is the snapshot named by the greatest commit id. A commit id that
+is already recorded is skipped, so replaying a batch or re-applying a delivery
+changes nothing, and a snapshot left half written by a crash is never named by
+any commit and so never read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from loanrisk.sources import sinks
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def commits_dir(self) -> str:
+        return f"{self.root}/commits"
+
+    def commit_ids(self) -> list[str]:
+        return sinks.list_children(self.spark, self.commits_dir)
+
+    def is_committed(self, commit_id: str) -> bool:
+        return sinks.path_exists(self.spark, f"{self.commits_dir}/{commit_id}")
+
+    def current_path(self) -> str | None:
+        ids = self.commit_ids()
+        if not ids:
+            return None
+        rows = self.spark.read.text(f"{self.commits_dir}/{ids[-1]}").collect()
+        return rows[0]["value"].strip()
+
+    def read(self) -> DataFrame:
+        path = self.current_path()
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def commit(self, commit_id: str, build: Callable[[DataFrame], DataFrame]) -> bool:
+        """Write ``build(current table)`` as the snapshot of ``commit_id``.
+
+        Returns False (and writes nothing) when the commit is already recorded.
+        """
+        if self.is_committed(commit_id):
+            return False
+        snapshot = sinks.new_attempt(f"{self.root}/snapshots/{commit_id}")
+        sinks.write_parquet(build(self.read()).select(*self.schema.fieldNames()), snapshot)
+        sinks.write_text_file(self.spark, f"{self.commits_dir}/{commit_id}", snapshot)
+        return True
+
+
+def null_safe_key(left: DataFrame, right: DataFrame, key: str) -> Column:
+    return left[key].eqNullSafe(right[key])
+
+
+def replace_rows(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Rows of ``updates`` replace the rows of ``current`` with the same key
+    (null keys compare equal); other rows are kept."""
+    keys = updates.select(key)
+    kept = current.join(keys, null_safe_key(current, keys, key), "left_anti")
+    return kept.unionByName(updates.select(*current.columns))
