@@ -9,6 +9,8 @@ MLlib minimizes the mean log-loss plus ``regParam * ||w||^2 / 2``, so
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,6 +22,11 @@ from loanrisk.schema import KEY
 
 FEATURES = "features"
 
+# Training rows per partition of the persisted training set (about 300 bytes a
+# row, so roughly 75 MB per partition). Each optimizer iteration is one pass
+# over every partition, so the partition count follows the data size.
+ROWS_PER_PARTITION = 250_000
+
 
 def training_set(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Feature rows joined with label rows on equal non-null keys.
@@ -99,12 +106,31 @@ def coefficients(spark, model: LogisticRegressionModel, names: list[str]) -> Dat
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
+    """Persist ``df`` with a partition count that matches its row count.
+
+    Returns the persisted frame and its row count. Small inputs are coalesced
+    (no shuffle); large ones are spread over more partitions.
+    """
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = persisted.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    current = persisted.rdd.getNumPartitions()
+    if target == current:
+        return persisted, n
+    resized = persisted.coalesce(target) if target < current else persisted.repartition(target)
+    resized = resized.persist(StorageLevel.MEMORY_AND_DISK)
+    resized.count()
+    persisted.unpersist()
+    return resized, n
+
+
 def fit_on_training_set(training: DataFrame, inverse_strength: float = 1.0):
     """Assemble, persist and fit; returns (model, persisted assembled rows, predictor names).
 
     The caller unpersists the assembled rows when it is done with them.
     """
     indicators = indicator_names(training)
-    assembled = assemble(training, indicators).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_default_model(assembled, inverse_strength)
+    assembled, n = persist_sized(assemble(training, indicators))
+    model = fit_default_model(assembled, inverse_strength, rows=n)
     return model, assembled, predictor_names(indicators)

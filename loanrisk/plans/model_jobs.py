@@ -9,7 +9,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,37 +119,50 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     """k-fold cross-validation over loans for each inverse regularization strength.
 
     Folds are assigned by a hash of the loan key, so all rows of one loan are
-    held out together. Reports mean held-out AUC and log-loss per candidate and
-    marks the candidate with the best mean AUC.
+    held out together. MLlib's ``CrossValidator`` fits the candidates in
+    parallel and scores each held-out fold by area under the ROC curve; the
+    candidate with the best mean score is marked as chosen.
     """
     training = _training(spark, tables_dir)
     indicators = model_ops.indicator_names(training)
-    assembled = (
-        model_ops.assemble(training, indicators, keep=[KEY, "label"])
-        .withColumn("fold", F.pmod(F.xxhash64(KEY), F.lit(CV_FOLDS)).cast("int"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    with_folds = model_ops.assemble(training, indicators, keep=[KEY, "label"]).select(
+        F.col("label").cast("double").alias("label"),
+        model_ops.FEATURES,
+        F.pmod(F.xxhash64(KEY), F.lit(CV_FOLDS)).cast("int").alias("fold"),
     )
+    assembled, n = model_ops.persist_sized(with_folds)
     try:
-        results = []
-        for c in CV_CANDIDATES:
-            aucs, losses = [], []
-            for k in range(CV_FOLDS):
-                train = assembled.where(F.col("fold") != k)
-                held = assembled.where(F.col("fold") == k)
-                model = model_ops.fit_default_model(train, inverse_strength=c)
-                scored = model_ops.score(model, held, [KEY, "label"])
-                auc = metrics.exact_auc(scored)
-                loss = scored.agg(F.avg(metrics.log_loss_term())).first()[0]
-                aucs.append(auc if auc is not None else float("nan"))
-                losses.append(float(loss) if loss is not None else float("nan"))
-            results.append((c, sum(aucs) / len(aucs), sum(losses) / len(losses)))
+        train_rows = n * (CV_FOLDS - 1) / CV_FOLDS
+        lr = LogisticRegression(
+            featuresCol=model_ops.FEATURES,
+            labelCol="label",
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=1000,
+            tol=1e-8,
+        )
+        reg = {c: 1.0 / (c * train_rows) for c in CV_CANDIDATES}
+        grid = ParamGridBuilder().addGrid(lr.regParam, list(reg.values())).build()
+        cv = CrossValidator(
+            estimator=lr,
+            estimatorParamMaps=grid,
+            evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+            foldCol="fold",
+            numFolds=CV_FOLDS,
+            parallelism=len(CV_CANDIDATES),
+        )
+        fitted = cv.fit(assembled)
+        scores = list(fitted.avgMetrics)
     finally:
         assembled.unpersist()
-    best = max(results, key=lambda r: (r[1], -r[0]))[0]
-    rows = [(c, CV_FOLDS, auc, loss, c == best) for c, auc, loss in results]
+    best = max(range(len(scores)), key=lambda i: scores[i])
+    rows = [
+        (c, reg[c], CV_FOLDS, float(scores[i]), i == best) for i, c in enumerate(CV_CANDIDATES)
+    ]
     return spark.createDataFrame(
         rows,
-        "inverse_strength double, folds int, mean_auc double, mean_log_loss double, chosen boolean",
+        "inverse_strength double, reg_param double, folds int, mean_auc double, chosen boolean",
     )
 
 
