@@ -33,6 +33,22 @@ LABEL_STATE_SCHEMA = T.StructType(
 )
 
 
+# Staged per-delivery counts; the delivery partition column is read as text.
+DELIVERY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField(KEY, T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("flagged_rows", T.LongType()),
+        T.StructField("last_delivered_at", T.TimestampType()),
+        T.StructField("delivery", T.StringType()),
+    ]
+)
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DELIVERY_COUNTS_SCHEMA).parquet(path)
+
+
 def delivery_month(delivered_at: str = "delivered_at"):
     """Calendar month (UTC) of a delivery time as YYYYMM text, independent of the session zone."""
     day = F.date_from_unix_date(
@@ -77,7 +93,7 @@ def stage_deliveries(spark: SparkSession, performance: DataFrame, path: str) ->
     """Store per-delivery counts partitioned by delivery; returns the delivery months in order."""
     delivery_counts(performance).write.partitionBy("delivery").parquet(path)
     # One row per delivery month: the list is bounded by the span of deliveries.
-    months = spark.read.parquet(path).select("delivery").distinct().orderBy("delivery").collect()
+    months = read_deliveries(spark, path).select("delivery").distinct().orderBy("delivery").collect()
     return [r["delivery"] for r in months]
 
 
@@ -85,7 +101,7 @@ def merge_deliveries(spark: SparkSession, staged: str, months: list[str], table_
     """Apply every staged delivery in month order, skipping those already applied."""
     table = SnapshotTable(spark, table_root, LABEL_STATE_SCHEMA)
     for month in months:
-        delta = spark.read.parquet(staged).where(F.col("delivery") == month).drop("delivery")
+        delta = spark.read.schema(LABEL_STATE_SCHEMA).parquet(f"{staged}/delivery={month}")
         table.commit(month, lambda current, d=delta: add_counts(current, d))
     return table
 

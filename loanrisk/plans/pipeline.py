@@ -36,8 +36,7 @@ def run_feature_stage(
 
 
 def load_feature_stats(spark: SparkSession, feature_path: str) -> orig.FeatureStats:
-    text = "\n".join(r["value"] for r in spark.read.text(f"{feature_path}.stats.json").collect())
-    return orig.FeatureStats.from_json(text)
+    return orig.FeatureStats.from_json(sinks.read_text_file(spark, f"{feature_path}.stats.json"))
 
 
 def run_label_stage(spark: SparkSession, performance: DataFrame, out_path: str) -> None:

@@ -59,6 +59,16 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The content of a small marker file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """The first committed attempt folder of a stage, if any."""
     for name in list_children(spark, stage_dir):

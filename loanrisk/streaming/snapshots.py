@@ -38,8 +38,7 @@ class SnapshotTable:
         ids = self.commit_ids()
         if not ids:
             return None
-        rows = self.spark.read.text(f"{self.commits_dir}/{ids[-1]}").collect()
-        return rows[0]["value"].strip()
+        return sinks.read_text_file(self.spark, f"{self.commits_dir}/{ids[-1]}").strip()
 
     def read(self) -> DataFrame:
         path = self.current_path()
