@@ -255,3 +255,62 @@ SELECT r.loan_sequence_number, r.first_payment_date, r.original_loan_term,
        r.original_interest_rate - c.cohort_mean_rate AS spread
 FROM r JOIN c USING (first_payment_date, original_loan_term)
 """
+
+
+# The 16 origination fields feature preparation keeps, as stored.
+SELECT_ORIGINATION_SQL = f"SELECT {', '.join(schema.FEATURE_SOURCE_COLUMNS)} FROM origination"
+
+
+def select_origination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 origination fields feature preparation uses, for every row."""
+    return _origination(spark, tables_dir).select(*schema.FEATURE_SOURCE_COLUMNS)
+
+
+def transform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and apply encoding and scaling in one projection, without storing the result."""
+    o = _origination(spark, tables_dir)
+    return orig.transform(o, orig.fit_feature_stats(o))
+
+
+def _cleaned_column_job(column: str, rule: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        cleaned, _ = _cleaned(spark, tables_dir)
+        return cleaned.select(schema.KEY, column)
+
+    job.__name__ = f"clean_{column}"
+    job.__doc__ = f"Per kept origination row: the key and {column} after its fill rule ({rule})."
+    return job
+
+
+def _cleaned_column_sql(column: str) -> str:
+    return f"WITH {KEPT_ROWS_SQL} SELECT loan_sequence_number, {column} FROM cleaned"
+
+
+clean_homebuyer_flag = _cleaned_column_job("first_time_homebuyer_flag", "null or '9' -> 'N'")
+impute_msa = _cleaned_column_job("msa", "null -> mean of kept rows")
+clean_mi_pct = _cleaned_column_job("mi_pct", "null or 999 -> 0")
+clean_number_of_units = _cleaned_column_job("number_of_units", "null or '999' -> '1'")
+clean_occupancy_status = _cleaned_column_job("occupancy_status", "null or '9' -> 'P'")
+impute_cltv = _cleaned_column_job("cltv", "null or 999 -> mean counting the 999s")
+impute_dti = _cleaned_column_job("dti", "null or 999 -> mean counting the 999s")
+impute_ltv = _cleaned_column_job("ltv", "null or 999 -> mean counting the 999s")
+impute_interest_rate = _cleaned_column_job("original_interest_rate", "null -> mean of kept rows")
+fill_loan_term = _cleaned_column_job("original_loan_term", "null -> 365")
+clean_valuation_method = _cleaned_column_job("property_valuation_method", "null or '9' -> '3'")
+clean_property_type = _cleaned_column_job("property_type", "null or '99' -> 'SF'")
+clean_loan_purpose = _cleaned_column_job("loan_purpose", "null or '9' -> 'R'")
+
+# Each fill rule's output column over the kept rows.
+CLEAN_HOMEBUYER_FLAG_SQL = _cleaned_column_sql("first_time_homebuyer_flag")
+IMPUTE_MSA_SQL = _cleaned_column_sql("msa")
+CLEAN_MI_PCT_SQL = _cleaned_column_sql("mi_pct")
+CLEAN_NUMBER_OF_UNITS_SQL = _cleaned_column_sql("number_of_units")
+CLEAN_OCCUPANCY_STATUS_SQL = _cleaned_column_sql("occupancy_status")
+IMPUTE_CLTV_SQL = _cleaned_column_sql("cltv")
+IMPUTE_DTI_SQL = _cleaned_column_sql("dti")
+IMPUTE_LTV_SQL = _cleaned_column_sql("ltv")
+IMPUTE_INTEREST_RATE_SQL = _cleaned_column_sql("original_interest_rate")
+FILL_LOAN_TERM_SQL = _cleaned_column_sql("original_loan_term")
+CLEAN_VALUATION_METHOD_SQL = _cleaned_column_sql("property_valuation_method")
+CLEAN_PROPERTY_TYPE_SQL = _cleaned_column_sql("property_type")
+CLEAN_LOAN_PURPOSE_SQL = _cleaned_column_sql("loan_purpose")

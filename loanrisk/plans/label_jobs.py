@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk import schema
 from loanrisk.functions import status as st
 from loanrisk.functions.sql import register_label_functions
 from loanrisk.operators import labels
+from loanrisk.operators.labels import STATUS, ZERO_BALANCE
 from loanrisk.plans import pipeline
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
@@ -139,3 +141,87 @@ def sql_label_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_rule_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans with a default month that the half-of-rows rule labels non-default."""
     return labels.label_rule_disagreements(_performance(spark, tables_dir))
+
+
+# The three monthly fields label derivation reads, as stored.
+SELECT_PERFORMANCE_SQL = """
+SELECT loan_sequence_number, current_loan_delinquency_status, zero_balance_code FROM performance
+"""
+
+# The same three fields under the names label derivation uses.
+RENAME_PERFORMANCE_SQL = """
+SELECT loan_sequence_number, current_loan_delinquency_status AS delinquency_status, zero_balance_code
+FROM performance
+"""
+
+# Missing status filled with '-1'.
+FILL_DELINQUENCY_STATUS_SQL = """
+SELECT loan_sequence_number, coalesce(current_loan_delinquency_status, '-1') AS delinquency_status
+FROM performance
+"""
+
+# Missing zero-balance code filled with ''.
+FILL_ZERO_BALANCE_CODE_SQL = """
+SELECT loan_sequence_number, coalesce(zero_balance_code, '') AS zero_balance_code FROM performance
+"""
+
+# Whole-value recoding of the filled status text.
+RECODE_DELINQUENCY_STATUS_SQL = """
+SELECT loan_sequence_number, CASE coalesce(current_loan_delinquency_status, '-1')
+    WHEN 'XX' THEN '-1' WHEN 'R' THEN '-10' WHEN 'Space (3)' THEN '-12'
+    ELSE coalesce(current_loan_delinquency_status, '-1') END AS delinquency_status
+FROM performance
+"""
+
+# The key and default flag of every monthly row.
+PROJECT_DEFAULT_FLAGS_SQL = f"""
+SELECT loan_sequence_number, CAST({FLAG_SQL} AS INTEGER) AS default_flag FROM performance
+"""
+
+# Per-key label computed in memory (the same rows as the stored label table).
+LOAN_DEFAULT_LABEL_SQL = LOAN_DEFAULT_LABELS_SQL
+
+
+def select_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key, raw delinquency status and zero-balance code of every monthly row."""
+    return _performance(spark, tables_dir).select(KEY, STATUS, ZERO_BALANCE)
+
+
+def rename_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three label fields under the names label derivation uses."""
+    return _performance(spark, tables_dir).select(
+        KEY, F.col(STATUS).alias("delinquency_status"), ZERO_BALANCE
+    )
+
+
+def fill_delinquency_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every monthly row's status with a missing value read as '-1'."""
+    return _performance(spark, tables_dir).select(
+        KEY, F.coalesce(F.col(STATUS), F.lit("-1")).alias("delinquency_status")
+    )
+
+
+def fill_zero_balance_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every monthly row's zero-balance code with a missing value read as ''."""
+    return _performance(spark, tables_dir).select(
+        KEY, st.zero_balance_text(ZERO_BALANCE).alias(ZERO_BALANCE)
+    )
+
+
+def recode_delinquency_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filled status text with 'XX', 'R' and 'Space (3)' recoded to '-1', '-10', '-12'."""
+    filled = _performance(spark, tables_dir).select(
+        KEY, F.coalesce(F.col(STATUS), F.lit("-1")).alias("delinquency_status")
+    )
+    mapping = {code: str(value) for code, value in schema.STATUS_CODES.items()}
+    return filled.replace(mapping, subset=["delinquency_status"])
+
+
+def project_default_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key and default flag of every monthly row."""
+    return labels.flag_months(_performance(spark, tables_dir)).select(KEY, "default_flag")
+
+
+def loan_default_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan key: default share and label, computed without storing."""
+    return labels.loan_labels(_performance(spark, tables_dir))

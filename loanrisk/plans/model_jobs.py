@@ -11,6 +11,7 @@ import hashlib
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,3 +192,20 @@ def score_with_stored(
     new_features = orig.transform(records, stats)
     assembled = model_ops.assemble(new_features, stats.indicator_names(), keep=[KEY])
     return model_ops.score(model, assembled, [KEY])
+
+
+def assemble_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows as the key, the predictor values in model order and the label.
+
+    The key and the default share stay outside the predictors.
+    """
+    training = _training(spark, tables_dir)
+    indicators = model_ops.indicator_names(training)
+    assembled = model_ops.assemble(training, indicators, keep=[KEY, "label"])
+    return assembled.select(KEY, vector_to_array(model_ops.FEATURES).alias("features"), "label")
+
+
+def predict_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample probability and class for every training row, without storing."""
+    model, assembled, _ = _fitted(spark, tables_dir)
+    return model_ops.score(model, assembled, [KEY])
