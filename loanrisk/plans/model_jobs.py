@@ -6,8 +6,6 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,8 +20,8 @@ from loanrisk.operators import model as model_ops
 from loanrisk.operators import origination as orig
 from loanrisk.plans import pipeline
 from loanrisk.schema import KEY
-from loanrisk.session import checkpoint_root, work_dir
-from loanrisk.sources import tables, text
+from loanrisk.session import checkpoint_root, table_path, work_dir
+from loanrisk.sources import sinks, tables, text
 
 # Inverse regularization strengths tried by cross-validation.
 CV_CANDIDATES = [0.1, 1.0, 10.0]
@@ -66,8 +64,10 @@ def default_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_store(spark: SparkSession, tables_dir: str) -> str:
     """The stable store of a scoring run over ``tables_dir``: a restarted run
-    over the same tables finds the stages already completed there."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    over the same, unchanged input files finds the stages already completed
+    there, while changed inputs get a store of their own."""
+    inputs = [table_path(tables_dir, "origination"), table_path(tables_dir, "performance")]
+    digest = sinks.fingerprint(spark, inputs)
     return f"{checkpoint_root(spark)}/loanrisk/default_scoring_run/{digest}"
 
 

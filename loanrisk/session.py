@@ -9,6 +9,7 @@ a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -25,6 +26,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES) -> int:
+    """Initial shuffle partition count for jobs over ``input_bytes`` of input.
+
+    Adaptive execution coalesces small partitions at run time, so the initial
+    count is sized for the largest shuffle (about the input size) and never
+    below the default parallelism of a small cluster.
+    """
+    return max(8, math.ceil(input_bytes / partition_bytes))
+
+
+def configure_for_input(spark: SparkSession, input_bytes: int) -> None:
+    """Apply the recommended settings and size shuffles for ``input_bytes``."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    partitions = shuffle_partitions_for(input_bytes)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_PARTITION_BYTES))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(SHUFFLE_PARTITION_BYTES))
+
+
 def build_local_session(
     cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "loanrisk"
 ) -> SparkSession:

@@ -50,9 +50,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small marker file (overwriting a marker of the same name)."""
+    """Write a small marker file; fails if a file of that name already exists."""
     fs, jpath = _fs(spark, path)
-    stream = fs.create(jpath, True)
+    stream = fs.create(jpath, False)
     try:
         stream.write(bytearray(content.encode("utf-8")))
     finally:
@@ -69,6 +69,30 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Changes whenever an input file is added, removed or rewritten, so stored
+    outputs keyed by it are never reused for different inputs.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        digest.update(path.encode("utf-8"))
+        if not fs.exists(jpath):
+            continue
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """The first committed attempt folder of a stage, if any."""
     for name in list_children(spark, stage_dir):
