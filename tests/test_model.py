@@ -1,6 +1,7 @@
 """The default model against an independent Newton solver, plus its guards."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.functions import vector_to_array
 
@@ -70,3 +71,36 @@ def test_single_class_is_rejected(spark):
     assembled = df.select("label", array_to_vector("x").alias("features"))
     with pytest.raises(ValueError):
         model.fit_default_model(assembled)
+
+
+def test_nearly_unpenalized_fit_predicts_category_means(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    # Made-up loans in three categories with known default shares 1/4, 1/2 and 3/4.
+    rows = []
+    for cat, (pos, neg) in enumerate([(1, 3), (2, 2), (3, 1)]):
+        vec = [1.0 if i == cat else 0.0 for i in range(3)]
+        rows += [(1, cat, vec)] * pos + [(0, cat, vec)] * neg
+    df = spark.createDataFrame(rows * 25, "label int, cat int, x array<double>")
+    assembled = df.select("label", "cat", array_to_vector("x").alias("features"))
+    fitted = model.fit_default_model(assembled, inverse_strength=1e9)
+    scored = model.score(fitted, assembled, ["cat"])
+    means = {r["cat"]: r["p"] for r in scored.groupBy("cat").agg(F.avg("probability").alias("p")).collect()}
+    assert means[0] == pytest.approx(0.25, abs=1e-4)
+    assert means[1] == pytest.approx(0.5, abs=1e-4)
+    assert means[2] == pytest.approx(0.75, abs=1e-4)
+
+
+def test_unseen_category_encodes_as_zeros(spark, sf001):
+    from loanrisk import schema
+
+    o = tables.origination(spark, sf001)
+    stats = origination.fit_feature_stats(o)
+    # A made-up record whose occupancy code never occurs in the fitted data.
+    new = o.where("credit_score IS NOT NULL AND credit_score <> 9999 AND loan_sequence_number IS NOT NULL "
+                  "AND original_upb IS NOT NULL").limit(1).withColumn("occupancy_status", F.lit("Z"))
+    row = origination.transform(new, stats).first()
+    occupancy = {k: v for k, v in row["indicators"].items() if k.startswith("occupancy_status_")}
+    assert occupancy and all(v == 0 for v in occupancy.values())
+    assert set(row["indicators"]) == set(stats.indicator_names())
+    assert len(stats.indicator_names()) + len(schema.NUMERIC_FEATURE_COLUMNS) == 31
