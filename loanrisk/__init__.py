@@ -4,7 +4,7 @@ The package turns loan origination records and monthly performance records into
 model features, per-loan default labels, a logistic regression default model and
 a set of portfolio reports. Everything is expressed as Spark DataFrame / SQL /
 MLlib / Structured Streaming jobs; only small fitted aggregates (means,
-vocabularies, model coefficients) ever reach the driver.
+vocabularies, model coefficients) are ever collected to the application.
 
 Layout:
 

@@ -2,7 +2,7 @@
 
 Fitting is separate from transforming. ``fit_feature_stats`` runs two small
 distributed jobs (one global aggregate, one grouped vocabulary count) and
-brings only scalars and the bounded vocabularies to the driver; ``features``
+collects only scalars and the bounded vocabularies; ``features``
 then applies them as literals in a single projection, so the transform is one
 map-only stage fused by whole-stage code generation.
 """
@@ -22,7 +22,7 @@ from loanrisk.schema import KEY
 
 # Largest number of distinct values a categorical column may have. A column with
 # more is most likely a key or free text picked by mistake; fitting stops with an
-# error rather than pulling an unbounded vocabulary to the driver.
+# error rather than collecting an unbounded vocabulary.
 MAX_VOCABULARY = 10_000
 
 

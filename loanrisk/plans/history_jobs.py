@@ -345,7 +345,8 @@ def delinquency_status_projection(spark: SparkSession, tables_dir: str) -> DataF
 
     The transition table (at most 5 x 5 shares) and the starting mix (at most
     5 shares) are distributed aggregates of the whole history; only those
-    fixed-size results reach the driver for the repeated matrix product.
+    fixed-size results are collected to the application for the repeated
+    matrix product.
     """
     perf = _perf(spark, tables_dir)
     buckets = schema.DELINQUENCY_BUCKETS
