@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk import schema
 from loanrisk.functions import periods as pr
 from loanrisk.functions import status as st
 from loanrisk.functions.values import decimal_value
@@ -34,6 +35,11 @@ def loan_months(performance: DataFrame, columns: list[str]) -> DataFrame:
     return grouped.select(KEY, PERIOD, "r.delivered_at", *[F.col(f"r.{c}") for c in extra])
 
 
+def all_loan_months(performance: DataFrame) -> DataFrame:
+    """The full loan-month table: every monthly field of the latest delivery."""
+    return loan_months(performance, schema.PERFORMANCE_TEXT_COLUMNS)
+
+
 CURRENT_COLUMNS = [PERIOD, "current_actual_upb", STATUS, "zero_balance_code", "delivered_at"]
 
 
@@ -63,7 +69,11 @@ def _with_previous(months: DataFrame, order: Column, cols: list[str]) -> DataFra
 
 
 def bucketed_months(performance: DataFrame) -> DataFrame:
-    months = loan_months(performance, [STATUS, "zero_balance_code"])
+    return bucket_loan_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+
+
+def bucket_loan_months(months: DataFrame) -> DataFrame:
+    """Loan-months with their calendar month number, bucket and months delinquent."""
     return months.select(
         KEY,
         PERIOD,
@@ -76,7 +86,11 @@ def bucketed_months(performance: DataFrame) -> DataFrame:
 
 def roll_rates(performance: DataFrame) -> DataFrame:
     """Transition counts and shares between buckets of consecutive calendar months."""
-    months = _with_previous(bucketed_months(performance), F.col("month"), ["month", "bucket"])
+    return roll_rates_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+
+
+def roll_rates_from_months(loan_month_rows: DataFrame) -> DataFrame:
+    months = _with_previous(bucket_loan_months(loan_month_rows), F.col("month"), ["month", "bucket"])
     transitions = months.where(F.col("month") - F.col("prev_month") == 1).select(
         F.col("prev_bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket")
     )
@@ -91,7 +105,11 @@ def roll_rates(performance: DataFrame) -> DataFrame:
 
 def delinquency_mix(performance: DataFrame) -> DataFrame:
     """Per reporting month, loan-months per delinquency bucket."""
-    months = bucketed_months(performance)
+    return delinquency_mix_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+
+
+def delinquency_mix_from_months(loan_month_rows: DataFrame) -> DataFrame:
+    months = bucket_loan_months(loan_month_rows)
 
     def n(bucket: str) -> Column:
         return F.sum((F.col("bucket") == bucket).cast("long"))
@@ -108,7 +126,10 @@ def delinquency_mix(performance: DataFrame) -> DataFrame:
 
 def prepayment_rate(performance: DataFrame, prepaid_code: str = "01") -> DataFrame:
     """Per reporting month, the share of loan-months that pay off in full."""
-    months = loan_months(performance, ["zero_balance_code"])
+    return prepayment_rate_from_months(loan_months(performance, ["zero_balance_code"]), prepaid_code)
+
+
+def prepayment_rate_from_months(months: DataFrame, prepaid_code: str = "01") -> DataFrame:
     return (
         months.groupBy(PERIOD)
         .agg(
@@ -123,8 +144,12 @@ def prepayment_rate(performance: DataFrame, prepaid_code: str = "01") -> DataFra
 
 def cures(performance: DataFrame) -> DataFrame:
     """Loans that returned to current right after a delinquent month."""
+    return cures_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+
+
+def cures_from_months(loan_month_rows: DataFrame) -> DataFrame:
     months = _with_previous(
-        bucketed_months(performance), F.col("month"), ["month", "status_months"]
+        bucket_loan_months(loan_month_rows), F.col("month"), ["month", "status_months"]
     )
     cured = months.where(
         (F.col("status_months") == 0)
@@ -158,9 +183,11 @@ def reporting_gaps(performance: DataFrame) -> DataFrame:
 
 def zero_balance_outcomes(performance: DataFrame) -> DataFrame:
     """Per zero-balance code among loan-months: distinct loans and loan-months."""
-    months = loan_months(performance, ["zero_balance_code"]).where(
-        F.col("zero_balance_code").isNotNull()
-    )
+    return zero_balance_outcomes_from_months(loan_months(performance, ["zero_balance_code"]))
+
+
+def zero_balance_outcomes_from_months(loan_month_rows: DataFrame) -> DataFrame:
+    months = loan_month_rows.where(F.col("zero_balance_code").isNotNull())
     per_loan = months.groupBy("zero_balance_code", KEY).agg(F.count(F.lit(1)).alias("n"))
     return per_loan.groupBy("zero_balance_code").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("n").cast("long").alias("loan_months")
@@ -169,7 +196,10 @@ def zero_balance_outcomes(performance: DataFrame) -> DataFrame:
 
 def loan_losses(performance: DataFrame) -> DataFrame:
     """Per key with a liquidated loan-month: the loss (minus the summed loss amounts)."""
-    months = loan_months(performance, ["actual_loss_calculation"])
+    return loan_losses_from_months(loan_months(performance, ["actual_loss_calculation"]))
+
+
+def loan_losses_from_months(months: DataFrame) -> DataFrame:
     amount = decimal_value("actual_loss_calculation")
     return (
         months.where(amount.isNotNull())
@@ -180,12 +210,16 @@ def loan_losses(performance: DataFrame) -> DataFrame:
 
 def loss_severity_by_vintage(performance: DataFrame, origination: DataFrame) -> DataFrame:
     """Liquidated loans, total loss, total original balance and severity per first payment month."""
+    return severity_from_losses(loan_losses(performance), origination)
+
+
+def severity_from_losses(losses: DataFrame, origination: DataFrame) -> DataFrame:
     loans = (
         origination.where(F.col(KEY).isNotNull() & F.col("original_upb").isNotNull())
         .select(KEY, "first_payment_date", "original_upb")
         .distinct()
     )
-    joined = loans.join(loan_losses(performance), KEY, "inner")
+    joined = loans.join(losses, KEY, "inner")
     return (
         joined.groupBy("first_payment_date")
         .agg(
@@ -364,7 +398,11 @@ def delivery_lag_profile(performance: DataFrame, late_days: int = 60) -> DataFra
 
 def latest_period_mix(performance: DataFrame) -> DataFrame:
     """Bucket shares among the loan-months of the latest reporting period."""
-    months = bucketed_months(performance)
+    return latest_period_mix_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+
+
+def latest_period_mix_from_months(loan_month_rows: DataFrame) -> DataFrame:
+    months = bucket_loan_months(loan_month_rows)
     latest = months.agg(F.max(PERIOD).alias("_p"))
     current = months.join(latest, months[PERIOD] == latest["_p"]).select("bucket")
     counts = current.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
