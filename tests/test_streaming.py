@@ -37,6 +37,8 @@ def test_label_and_status_streams_survive_restart(spark, data_root, scratch):
         jobs.current_status_stream(stream, f"{scratch}/status", f"{scratch}/ck_status")
         stream = jobs.read_performance_stream(spark, landing, max_files_per_trigger=3)
         jobs.dedup_stream(stream, f"{scratch}/dedup", f"{scratch}/ck_dedup")
+        stream = jobs.read_performance_stream(spark, landing, max_files_per_trigger=3)
+        jobs.monthly_default_count_stream(stream, f"{scratch}/counts", f"{scratch}/ck_counts")
 
     run()
     batches_before = len(SnapshotTable(spark, f"{scratch}/labels", jobs.LABEL_COUNTS_SCHEMA).commit_ids())
@@ -48,6 +50,8 @@ def test_label_and_status_streams_survive_restart(spark, data_root, scratch):
     assert compare_frames(got, duckdb_rows(tables_dir, label_jobs.LOAN_DEFAULT_LABELS_SQL)) is None
     status = SnapshotTable(spark, f"{scratch}/status", jobs.CURRENT_STATUS_SCHEMA).read().toPandas()
     assert compare_frames(status, duckdb_rows(tables_dir, history_jobs.CURRENT_LOAN_STATUS_SQL)) is None
+    counts = SnapshotTable(spark, f"{scratch}/counts", jobs.MONTHLY_COUNTS_SCHEMA).read().toPandas()
+    assert compare_frames(counts, duckdb_rows(tables_dir, jobs.STREAMING_MONTHLY_DEFAULT_COUNTS_SQL)) is None
     dedup = spark.read.schema(schema.PERFORMANCE_SCHEMA).parquet(f"{scratch}/dedup")
     assert dedup.count() == perf.distinct().count()
 
