@@ -68,7 +68,7 @@ def scoring_store(spark: SparkSession, tables_dir: str) -> str:
     there, while changed inputs get a store of their own."""
     inputs = [table_path(tables_dir, "origination"), table_path(tables_dir, "performance")]
     digest = sinks.fingerprint(spark, inputs)
-    return f"{checkpoint_root(spark)}/loanrisk/default_scoring_run/{digest}"
+    return f"{checkpoint_root(spark)}/loanrisk/default_scoring_run/v{pipeline.PIPELINE_VERSION}-{digest}"
 
 
 def default_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:

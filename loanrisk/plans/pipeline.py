@@ -24,6 +24,10 @@ from loanrisk.sources import sinks
 
 FEATURE_FILES = 4
 
+# Version of the stage logic. Stored stages are only resumed by runs of the
+# same version; raise it whenever a stage would compute different rows.
+PIPELINE_VERSION = 1
+
 
 def run_feature_stage(
     spark: SparkSession, origination: DataFrame, out_path: str, num_files: int = FEATURE_FILES
