@@ -20,7 +20,7 @@ from loanrisk.functions.status import default_label
 from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
-from loanrisk.sources import tables
+from loanrisk.sources import sinks, tables
 from loanrisk.streaming.snapshots import SnapshotTable
 
 LABEL_STATE_SCHEMA = T.StructType(
@@ -33,22 +33,6 @@ LABEL_STATE_SCHEMA = T.StructType(
 )
 
 
-# Staged per-delivery counts; the delivery partition column is read as text.
-DELIVERY_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField(KEY, T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("flagged_rows", T.LongType()),
-        T.StructField("last_delivered_at", T.TimestampType()),
-        T.StructField("delivery", T.StringType()),
-    ]
-)
-
-
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DELIVERY_COUNTS_SCHEMA).parquet(path)
-
-
 def delivery_month(delivered_at: str = "delivered_at"):
     """Calendar month (UTC) of a delivery time as YYYYMM text, independent of the session zone."""
     day = F.date_from_unix_date(
@@ -76,25 +60,31 @@ def delivery_counts(performance: DataFrame) -> DataFrame:
 
 
 def add_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add a delivery's per-key counts into the label state (null keys match)."""
-    a, b = current.alias("a"), delta.alias("b")
-    joined = a.join(b, F.col(f"a.{KEY}").eqNullSafe(F.col(f"b.{KEY}")), "full_outer")
-    return joined.select(
-        F.coalesce(F.col(f"a.{KEY}"), F.col(f"b.{KEY}")).alias(KEY),
-        (F.coalesce(F.col("a.rows"), F.lit(0)) + F.coalesce(F.col("b.rows"), F.lit(0))).alias("rows"),
-        (F.coalesce(F.col("a.flagged_rows"), F.lit(0)) + F.coalesce(F.col("b.flagged_rows"), F.lit(0))).alias(
-            "flagged_rows"
-        ),
-        F.greatest(F.col("a.last_delivered_at"), F.col("b.last_delivered_at")).alias("last_delivered_at"),
+    """Add a delivery's per-key counts into the label state.
+
+    Written as a union and a grouped sum: one shuffle with partial sums on
+    both inputs, and null keys fall into one group like any other key.
+    """
+    cols = [KEY, "rows", "flagged_rows", "last_delivered_at"]
+    both = current.select(*cols).unionByName(delta.select(*cols))
+    return both.groupBy(KEY).agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("flagged_rows").cast("long").alias("flagged_rows"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
     )
 
 
 def stage_deliveries(spark: SparkSession, performance: DataFrame, path: str) -> list[str]:
     """Store per-delivery counts partitioned by delivery; returns the delivery months in order."""
-    delivery_counts(performance).write.partitionBy("delivery").parquet(path)
-    # One row per delivery month: the list is bounded by the span of deliveries.
-    months = read_deliveries(spark, path).select("delivery").distinct().orderBy("delivery").collect()
-    return [r["delivery"] for r in months]
+    # Rebalancing clusters rows by delivery (few files per delivery) while
+    # adaptive execution still splits a large delivery across several tasks.
+    counts = delivery_counts(performance).hint("rebalance", "delivery")
+    counts.write.partitionBy("delivery").parquet(path)
+    # The delivery months are the partition folders of the staged table.
+    prefix = "delivery="
+    return sorted(
+        name[len(prefix):] for name in sinks.list_children(spark, path) if name.startswith(prefix)
+    )
 
 
 def merge_deliveries(spark: SparkSession, staged: str, months: list[str], table_root: str) -> SnapshotTable:
