@@ -269,3 +269,13 @@ def standard_scale(cleaned: DataFrame, stats: FeatureStats) -> DataFrame:
     return cleaned.select(
         KEY, *[standard_scaled(c, stats).alias(c) for c in schema.STANDARDIZED_COLUMNS]
     )
+
+
+def model_view(cleaned: DataFrame, stats: FeatureStats) -> DataFrame:
+    """Cleaned categories next to the numeric features as the model sees them."""
+    return cleaned.select(
+        *schema.CATEGORICAL_COLUMNS,
+        *[min_max_scaled(c, stats).alias(c) for c in schema.MIN_MAX_COLUMNS],
+        *[standard_scaled(c, stats).alias(c) for c in schema.STANDARDIZED_COLUMNS],
+        *[F.col(c) for c in schema.PASSTHROUGH_COLUMNS],
+    )
