@@ -41,7 +41,11 @@ def training_set(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def indicator_names(features: DataFrame) -> list[str]:
-    """Indicator keys of a stored feature table (every row carries the same keys)."""
+    """Indicator keys of a feature table (every row carries the same keys).
+
+    Call it on the feature table itself, not on a join: reading one row of a
+    scan or projection is cheap, while one row of a join runs the whole join.
+    """
     row = features.select(F.map_keys("indicators").alias("k")).first()
     return list(row["k"]) if row is not None else []
 
@@ -125,12 +129,13 @@ def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
     return resized, n
 
 
-def fit_on_training_set(training: DataFrame, inverse_strength: float = 1.0):
+def fit_on_training_set(training: DataFrame, indicators: list[str], inverse_strength: float = 1.0):
     """Assemble, persist and fit; returns (model, persisted assembled rows, predictor names).
 
-    The caller unpersists the assembled rows when it is done with them.
+    ``indicators`` are the indicator keys in model order (from the fitted
+    statistics or ``indicator_names`` of the feature table). The caller
+    unpersists the assembled rows when it is done with them.
     """
-    indicators = indicator_names(training)
     assembled, n = persist_sized(assemble(training, indicators))
     model = fit_default_model(assembled, inverse_strength, rows=n)
     return model, assembled, predictor_names(indicators)

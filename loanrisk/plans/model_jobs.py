@@ -28,22 +28,26 @@ CV_CANDIDATES = [0.1, 1.0, 10.0]
 CV_FOLDS = 3
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The feature table computed in memory, with its indicator keys in model order."""
     o = tables.origination(spark, tables_dir)
-    return orig.transform(o, orig.fit_feature_stats(o))
+    stats = orig.fit_feature_stats(o)
+    return orig.transform(o, stats), stats.indicator_names()
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_ops.loan_labels(tables.performance(spark, tables_dir))
 
 
-def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_ops.training_set(_features(spark, tables_dir), _labels(spark, tables_dir))
+def _training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    features, indicators = _features(spark, tables_dir)
+    return model_ops.training_set(features, _labels(spark, tables_dir)), indicators
 
 
 def join_features_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows joined with label rows on equal non-null loan keys."""
-    return _training(spark, tables_dir)
+    training, _ = _training(spark, tables_dir)
+    return training
 
 
 def _stored_inputs(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str, str]:
@@ -83,7 +87,8 @@ def default_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, tables_dir: str, inverse_strength: float = 1.0):
-    return model_ops.fit_on_training_set(_training(spark, tables_dir), inverse_strength)
+    training, indicators = _training(spark, tables_dir)
+    return model_ops.fit_on_training_set(training, indicators, inverse_strength)
 
 
 def default_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +129,7 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     parallel and scores each held-out fold by area under the ROC curve; the
     candidate with the best mean score is marked as chosen.
     """
-    training = _training(spark, tables_dir)
-    indicators = model_ops.indicator_names(training)
+    training, indicators = _training(spark, tables_dir)
     with_folds = model_ops.assemble(training, indicators, keep=[KEY, "label"]).select(
         F.col("label").cast("double").alias("label"),
         model_ops.FEATURES,
@@ -199,8 +203,7 @@ def assemble_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The key and the default share stay outside the predictors.
     """
-    training = _training(spark, tables_dir)
-    indicators = model_ops.indicator_names(training)
+    training, indicators = _training(spark, tables_dir)
     assembled = model_ops.assemble(training, indicators, keep=[KEY, "label"])
     return assembled.select(KEY, vector_to_array(model_ops.FEATURES).alias("features"), "label")
 

@@ -67,7 +67,8 @@ def run_prediction_stage(
     features = spark.read.parquet(features_path)
     labels = spark.read.parquet(labels_path)
     training = model_ops.training_set(features, labels)
-    model, assembled, predictors = model_ops.fit_on_training_set(training, inverse_strength)
+    indicators = model_ops.indicator_names(features)
+    model, assembled, predictors = model_ops.fit_on_training_set(training, indicators, inverse_strength)
     try:
         if model_path is not None:
             model.write().save(model_path)

@@ -30,12 +30,14 @@ def _newton(X, y, inverse_strength=1.0):
 @pytest.fixture(scope="module")
 def training(spark, sf001):
     o = tables.origination(spark, sf001)
-    feats = origination.transform(o, origination.fit_feature_stats(o))
-    return model.training_set(feats, labels.loan_labels(tables.performance(spark, sf001)))
+    stats = origination.fit_feature_stats(o)
+    feats = origination.transform(o, stats)
+    return model.training_set(feats, labels.loan_labels(tables.performance(spark, sf001))), stats
 
 
 def test_fit_matches_newton_solver(spark, training):
-    fitted, assembled, names = model.fit_on_training_set(training)
+    rows, stats = training
+    fitted, assembled, names = model.fit_on_training_set(rows, stats.indicator_names())
     try:
         pdf = assembled.select(vector_to_array("features").alias("x"), "label").toPandas()
         X = np.array(pdf["x"].tolist())
@@ -54,6 +56,12 @@ def test_fit_matches_newton_solver(spark, training):
         assembled.unpersist()
 
 
+def test_indicator_names_of_feature_table_follow_fitted_order(spark, sf001):
+    o = tables.origination(spark, sf001)
+    stats = origination.fit_feature_stats(o)
+    assert model.indicator_names(origination.transform(o, stats)) == stats.indicator_names()
+
+
 def test_exact_auc_matches_pairwise_count(spark):
     # Made-up scores with ties across and within classes.
     rows = [(0.1, 0), (0.1, 1), (0.2, 0), (0.3, 1), (0.3, 1), (0.3, 0), (0.9, 1), (0.05, 0)]
