@@ -6,11 +6,11 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ from loanrisk.sources import sinks, tables, text
 # Inverse regularization strengths tried by cross-validation.
 CV_CANDIDATES = [0.1, 1.0, 10.0]
 CV_FOLDS = 3
+# Fits submitted at the same time during cross-validation.
+CV_PARALLELISM = 3
 
 
 def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -125,49 +127,55 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     """k-fold cross-validation over loans for each inverse regularization strength.
 
     Folds are assigned by a hash of the loan key, so all rows of one loan are
-    held out together. MLlib's ``CrossValidator`` fits the candidates in
-    parallel and scores each held-out fold by area under the ROC curve; the
-    candidate with the best mean score is marked as chosen.
+    held out together. Every (candidate, fold) fit is an independent Spark job
+    submitted from a small thread pool, so fits run concurrently on the
+    cluster. Each held-out fold is scored by exact AUC and mean log-loss; the
+    penalty of each fit follows its own training-row count. The candidate with
+    the best mean AUC is marked as chosen.
     """
     training, indicators = _training(spark, tables_dir)
-    with_folds = model_ops.assemble(training, indicators, keep=[KEY, "label"]).select(
-        F.col("label").cast("double").alias("label"),
-        model_ops.FEATURES,
-        F.pmod(F.xxhash64(KEY), F.lit(CV_FOLDS)).cast("int").alias("fold"),
+    with_folds = model_ops.assemble(training, indicators, keep=[KEY, "label"]).withColumn(
+        "fold", F.pmod(F.xxhash64(KEY), F.lit(CV_FOLDS)).cast("int")
     )
     assembled, n = model_ops.persist_sized(with_folds)
     try:
-        train_rows = n * (CV_FOLDS - 1) / CV_FOLDS
-        lr = LogisticRegression(
-            featuresCol=model_ops.FEATURES,
-            labelCol="label",
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=1000,
-            tol=1e-8,
-        )
-        reg = {c: 1.0 / (c * train_rows) for c in CV_CANDIDATES}
-        grid = ParamGridBuilder().addGrid(lr.regParam, list(reg.values())).build()
-        cv = CrossValidator(
-            estimator=lr,
-            estimatorParamMaps=grid,
-            evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
-            foldCol="fold",
-            numFolds=CV_FOLDS,
-            parallelism=len(CV_CANDIDATES),
-        )
-        fitted = cv.fit(assembled)
-        scores = list(fitted.avgMetrics)
+        # One row per fold: the held-out sizes (bounded by the fold count).
+        held_rows = {r["fold"]: r["n"] for r in assembled.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+        def evaluate(candidate: float, fold: int) -> tuple[float, int, float, float]:
+            train = assembled.where(F.col("fold") != fold)
+            held = assembled.where(F.col("fold") == fold)
+            fitted = model_ops.fit_default_model(
+                train, inverse_strength=candidate, tol=1e-8, rows=n - held_rows.get(fold, 0)
+            )
+            scored = model_ops.score(fitted, held, [KEY, "label"])
+            auc = metrics.exact_auc(scored)
+            loss = scored.agg(F.avg(metrics.log_loss_term())).first()[0]
+            return candidate, fold, auc, loss
+
+        tasks = [(c, k) for c in CV_CANDIDATES for k in range(CV_FOLDS) if held_rows.get(k)]
+        with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+            results = list(pool.map(inheritable_thread_target(lambda t: evaluate(*t)), tasks))
     finally:
         assembled.unpersist()
-    best = max(range(len(scores)), key=lambda i: scores[i])
-    rows = [
-        (c, reg[c], CV_FOLDS, float(scores[i]), i == best) for i, c in enumerate(CV_CANDIDATES)
-    ]
+    rows = []
+    for c in CV_CANDIDATES:
+        mine = [r for r in results if r[0] == c]
+        aucs = [r[2] for r in mine if r[2] is not None]
+        losses = [r[3] for r in mine if r[3] is not None]
+        rows.append(
+            (
+                c,
+                len(mine),
+                sum(aucs) / len(aucs) if aucs else None,
+                sum(losses) / len(losses) if losses else None,
+            )
+        )
+    best = max(rows, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))[0]
+    out = [(c, folds, auc, loss, c == best) for c, folds, auc, loss in rows]
     return spark.createDataFrame(
-        rows,
-        "inverse_strength double, reg_param double, folds int, mean_auc double, chosen boolean",
+        out,
+        "inverse_strength double, folds int, mean_auc double, mean_log_loss double, chosen boolean",
     )
 
 
