@@ -112,3 +112,15 @@ def test_unseen_category_encodes_as_zeros(spark, sf001):
     assert occupancy and all(v == 0 for v in occupancy.values())
     assert set(row["indicators"]) == set(stats.indicator_names())
     assert len(stats.indicator_names()) + len(schema.NUMERIC_FEATURE_COLUMNS) == 31
+
+
+def test_cross_validation_reports_every_candidate(spark, sf001):
+    from loanrisk.plans import model_jobs
+
+    rows = model_jobs.default_model_cross_validation(spark, sf001).collect()
+    assert [r["inverse_strength"] for r in rows] == model_jobs.CV_CANDIDATES
+    assert all(r["folds"] == model_jobs.CV_FOLDS for r in rows)
+    assert sum(r["chosen"] for r in rows) == 1
+    assert all(0.0 <= r["mean_auc"] <= 1.0 and r["mean_log_loss"] > 0 for r in rows)
+    best = max(rows, key=lambda r: r["mean_auc"])
+    assert best["chosen"]
