@@ -1,0 +1,24 @@
+"""The checked broadcast: small sides are broadcast, larger ones are shuffled."""
+
+from loanrisk.operators.joins import join_small
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(10_000).withColumnRenamed("id", "k")
+        small = spark.range(50).withColumnRenamed("id", "k")
+        joined = join_small(big, small, ["k"], max_rows=100)
+        assert "BroadcastHashJoin" in _plan(joined)
+        assert joined.count() == 50
+        shuffled = join_small(big, small, ["k"], max_rows=10)
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert shuffled.count() == 50
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
