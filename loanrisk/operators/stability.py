@@ -39,25 +39,34 @@ def _numeric_bucket(column: str, edges: list[float]) -> Column:
     return F.when(value.isNotNull(), bucket.cast("string"))
 
 
-def _long_buckets(df: DataFrame, population: str, edges: dict[str, list[float]]) -> DataFrame:
+def _long_buckets(
+    df: DataFrame, population: str, edges: dict[str, list[float]], categorical: list[str]
+) -> DataFrame:
     pairs = [
         F.struct(F.lit(c).alias("feature"), F.lit("numeric").alias("kind"), _numeric_bucket(c, e).alias("bucket"))
         for c, e in edges.items()
     ] + [
         F.struct(F.lit(c).alias("feature"), F.lit("categorical").alias("kind"), F.col(c).cast("string").alias("bucket"))
-        for c in schema.CATEGORICAL_COLUMNS
+        for c in categorical
     ]
     return df.select(F.lit(population).alias("population"), F.inline(F.array(*pairs)))
 
 
-def stability_index(fitted: DataFrame, new: DataFrame, numeric: list[str]) -> DataFrame:
+def stability_index(
+    fitted: DataFrame,
+    new: DataFrame,
+    numeric: list[str],
+    categorical: list[str] = schema.CATEGORICAL_COLUMNS,
+) -> DataFrame:
     """Per feature: kind, number of buckets, PSI and the two population sizes.
 
     ``fitted`` and ``new`` hold one row per record with the numeric columns
     (scaled as the model sees them) and the cleaned categorical columns.
     """
     edges = decile_edges(fitted, numeric)
-    rows = _long_buckets(fitted, "fitted", edges).unionByName(_long_buckets(new, "new", edges))
+    rows = _long_buckets(fitted, "fitted", edges, categorical).unionByName(
+        _long_buckets(new, "new", edges, categorical)
+    )
     counts = rows.groupBy("feature", "kind", "bucket").agg(
         F.sum((F.col("population") == "fitted").cast("long")).alias("fitted_n"),
         F.sum((F.col("population") == "new").cast("long")).alias("new_n"),

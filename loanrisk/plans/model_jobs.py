@@ -119,8 +119,12 @@ def default_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean predicted probability against observed default share in ten bins."""
     model, assembled, _ = _fitted(spark, tables_dir)
-    scored = model_ops.score(model, assembled, [KEY, "label"])
-    return metrics.calibration_bins(scored)
+    try:
+        bins = metrics.calibration_bins(model_ops.score(model, assembled, [KEY, "label"]))
+        # At most ten rows: collect them so the training rows can be released.
+        return spark.createDataFrame(bins.collect(), bins.schema)
+    finally:
+        assembled.unpersist()
 
 
 def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,6 +221,11 @@ def assemble_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In-sample probability and class for every training row, without storing."""
+    """In-sample probability and class for every training row, without storing.
+
+    The persisted training rows are released once the model is fitted; the
+    returned scores are recomputed from the tables when they are used.
+    """
     model, assembled, _ = _fitted(spark, tables_dir)
+    assembled.unpersist()
     return model_ops.score(model, assembled, [KEY])

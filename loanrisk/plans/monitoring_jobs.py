@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk import schema
+from loanrisk.operators import labels as label_ops
+from loanrisk.operators import model as model_ops
 from loanrisk.operators import origination as orig
 from loanrisk.operators import stability
 from loanrisk.sources import tables, text
@@ -29,3 +31,32 @@ def feature_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_records = text.origination_records(tables.origination_text(spark, tables_dir))
     new = orig.model_view(orig.clean(orig.kept_rows(new_records), stats.means), stats)
     return stability.stability_index(current, new, schema.NUMERIC_FEATURE_COLUMNS)
+
+
+def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability of the model's default probability, current quarter against next.
+
+    The model is fitted on the current quarter's training rows (features and
+    labels as the prediction stage builds them) and scores both its own
+    training rows and the next quarter's loans parsed from raw text, encoded
+    with the current quarter's statistics. The two score distributions are
+    compared over the deciles of the in-sample scores. One row, for the
+    feature 'probability'.
+    """
+    current_records = tables.origination(spark, tables_dir)
+    stats = orig.fit_feature_stats(current_records)
+    labels = label_ops.loan_labels(tables.performance(spark, tables_dir))
+    training = model_ops.training_set(orig.transform(current_records, stats), labels)
+    model, assembled, _ = model_ops.fit_on_training_set(training, stats.indicator_names())
+    try:
+        current = model_ops.score(model, assembled, [schema.KEY])
+        new_records = text.origination_records(tables.origination_text(spark, tables_dir))
+        new_assembled = model_ops.assemble(
+            orig.transform(new_records, stats), stats.indicator_names(), keep=[schema.KEY]
+        )
+        new = model_ops.score(model, new_assembled, [schema.KEY])
+        result = stability.stability_index(current, new, ["probability"], categorical=[])
+        # One row: collect it so the training rows can be released.
+        return spark.createDataFrame(result.collect(), result.schema)
+    finally:
+        assembled.unpersist()

@@ -54,3 +54,27 @@ def test_index_matches_pandas(spark, sf001):
         q = nxt[column].value_counts(normalize=True)
         assert got.loc[column, "psi"] == pytest.approx(_psi(p, q), rel=1e-9, abs=1e-12)
     assert (got.fitted_rows == len(cur)).all() and (got.new_rows == len(nxt)).all()
+
+
+def test_score_stability_matches_pandas(spark, sf001):
+    from loanrisk.operators import labels, model
+
+    got = monitoring_jobs.score_stability_index(spark, sf001).first()
+    assert got["feature"] == "probability" and got["kind"] == "numeric"
+    o = tables.origination(spark, sf001)
+    stats = origination.fit_feature_stats(o)
+    training = model.training_set(origination.transform(o, stats), labels.loan_labels(tables.performance(spark, sf001)))
+    fitted, assembled, _ = model.fit_on_training_set(training, stats.indicator_names())
+    current = model.score(fitted, assembled, ["loan_sequence_number"])
+    new_records = text.origination_records(tables.origination_text(spark, sf001))
+    new = model.score(
+        fitted,
+        model.assemble(origination.transform(new_records, stats), stats.indicator_names(), keep=["loan_sequence_number"]),
+        ["loan_sequence_number"],
+    )
+    edges = np.array(stability.decile_edges(current, ["probability"])["probability"])
+    cur = current.toPandas().probability.apply(lambda v: int((v > edges).sum())).value_counts(normalize=True)
+    nxt = new.toPandas().probability.apply(lambda v: int((v > edges).sum())).value_counts(normalize=True)
+    assembled.unpersist()
+    assert got["psi"] == pytest.approx(_psi(cur, nxt), rel=1e-6, abs=1e-9)
+    assert got["fitted_rows"] == training.count()
