@@ -7,6 +7,7 @@ constants state the same results for DuckDB over the tables as views.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk import schema
@@ -348,18 +349,24 @@ def delinquency_status_projection(spark: SparkSession, tables_dir: str) -> DataF
     fixed-size results are collected to the application for the repeated
     matrix product.
     """
-    perf = _perf(spark, tables_dir)
+    # Both aggregates start from the same loan-months: build them once.
+    months = history.loan_months(
+        _perf(spark, tables_dir), [history.STATUS, "zero_balance_code"]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     buckets = schema.DELINQUENCY_BUCKETS
     index = {b: i for i, b in enumerate(buckets)}
     matrix = np.zeros((len(buckets), len(buckets)))
-    for r in history.roll_rates(perf).collect():
-        matrix[index[r["from_bucket"]], index[r["to_bucket"]]] = r["share"]
+    mix = np.zeros(len(buckets))
+    try:
+        for r in history.roll_rates_from_months(months).collect():
+            matrix[index[r["from_bucket"]], index[r["to_bucket"]]] = r["share"]
+        for r in history.latest_period_mix_from_months(months).collect():
+            mix[index[r["bucket"]]] = r["share"]
+    finally:
+        months.unpersist()
     for i in range(len(buckets)):
         if matrix[i].sum() == 0:
             matrix[i, i] = 1.0
-    mix = np.zeros(len(buckets))
-    for r in history.latest_period_mix(perf).collect():
-        mix[index[r["bucket"]]] = r["share"]
     rows = []
     for k in range(1, PROJECTION_MONTHS + 1):
         mix = mix @ matrix
