@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out building blocks: cleaning, features, labels, history, audits, segments, model."""
