@@ -9,7 +9,8 @@ and writes its result to a stored table:
 - ``current_status_stream``: the latest loan-month per loan (a ``max`` over a
   struct led by the reporting period) upserted into a status table.
 - ``dedup_stream``: exact repeated rows removed; new distinct rows appended to
-  a Parquet sink (exactly-once through the sink's commit log).
+  a Parquet table partitioned by delivery day, checked against the stored rows
+  of the same days, so replays append nothing twice.
 - ``monthly_default_count_stream``: per reporting month, on-time rows, on-time
   default months and rows more than 90 days late.
 
@@ -21,7 +22,7 @@ the stored result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +40,6 @@ from loanrisk.streaming.snapshots import SnapshotTable, replace_rows
 
 # Rows delivered at least this many days after their month end are too late to count.
 LATE_DAYS = 90
-# How far behind the newest delivery time a repeated row may arrive and still
-# be recognised; bounds the deduplication state.
-DEDUP_DELAY = "30 days"
 
 LABEL_COUNTS_SCHEMA = T.StructType(
     [
@@ -140,23 +138,60 @@ def current_status_stream(
     return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
-def dedup_stream(
-    stream: DataFrame,
-    sink_path: str,
-    checkpoint: str,
-    delay: str | None = DEDUP_DELAY,
-    available_now: bool = True,
-):
+DELIVERY_DAY = "delivery_day"
+
+
+def delivery_day(delivered_at: str = "delivered_at") -> Column:
+    """UTC calendar day of a delivery as yyyy-MM-dd text ('unknown' when missing)."""
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros(F.col(delivered_at)) / F.lit(pr.MICROS_PER_DAY)).cast("int")
+    )
+    return F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("unknown"))
+
+
+DEDUP_SINK_SCHEMA = T.StructType(
+    list(schema.PERFORMANCE_SCHEMA.fields) + [T.StructField(DELIVERY_DAY, T.StringType())]
+)
+
+
+def dedup_stream(stream: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
     """Pass rows on with exact repeats removed, appending new distinct rows to ``sink_path``.
 
-    Exact repeats share their delivery time, so with a watermark on it the
-    deduplication state only holds rows of the last ``delay``; pass
-    ``delay=None`` to keep every distinct row in state instead.
+    Exact repeats share their delivery time, so each micro-batch is first made
+    distinct and then anti-joined (null-safe, on all 17 columns) with the rows
+    already stored for the same delivery days only: the stored table is
+    partitioned by delivery day, so the check reads just those partitions. No
+    streaming state is kept and no late row is dropped. A batch replayed after
+    a stop finds its rows already stored and appends nothing more.
     """
-    source = stream.withWatermark("delivered_at", delay) if delay else stream
-    distinct = source.dropDuplicates(schema.PERFORMANCE_COLUMNS)
-    writer = distinct.writeStream.outputMode("append").format("parquet").option("path", sink_path)
-    return _run(writer, checkpoint, available_now)
+    spark = stream.sparkSession
+    columns = schema.PERFORMANCE_COLUMNS
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(columns).withColumn(DELIVERY_DAY, delivery_day())
+        # Days present in this batch: bounded by the span of deliveries.
+        days = [r[0] for r in rows.select(DELIVERY_DAY).distinct().collect()]
+        if not days:
+            return
+        if sinks.path_exists(spark, sink_path):
+            stored = (
+                spark.read.schema(DEDUP_SINK_SCHEMA)
+                .parquet(sink_path)
+                .where(F.col(DELIVERY_DAY).isin(days))
+            )
+            same = [rows[c].eqNullSafe(stored[c]) for c in columns]
+            condition = same[0]
+            for c in same[1:]:
+                condition = condition & c
+            rows = rows.join(stored, condition, "left_anti")
+        rows.write.mode("append").partitionBy(DELIVERY_DAY).parquet(sink_path)
+
+    return _run(stream.writeStream.foreachBatch(append_new), checkpoint, available_now)
+
+
+def read_dedup_sink(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The stored distinct rows with the 17 performance columns."""
+    return spark.read.schema(DEDUP_SINK_SCHEMA).parquet(sink_path).select(*schema.PERFORMANCE_COLUMNS)
 
 
 def on_time(period: str = PERIOD, delivered_at: str = "delivered_at"):
@@ -209,7 +244,7 @@ def streaming_dedup_performance(spark: SparkSession, tables_dir: str) -> DataFra
     """The monthly stream with exact repeated rows removed, as stored."""
     base = work_dir(spark, "streaming_dedup_performance")
     dedup_stream(_stream(spark, tables_dir), f"{base}/performance", f"{base}/checkpoint")
-    return spark.read.schema(schema.PERFORMANCE_SCHEMA).parquet(f"{base}/performance")
+    return read_dedup_sink(spark, f"{base}/performance")
 
 
 def streaming_monthly_default_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

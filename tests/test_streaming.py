@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from loanrisk import schema
 from loanrisk.operators import labels
 from loanrisk.plans import history_jobs, incremental, label_jobs
 from loanrisk.plans.incremental import delivery_month
@@ -52,7 +51,26 @@ def test_label_and_status_streams_survive_restart(spark, data_root, scratch):
     assert compare_frames(status, duckdb_rows(tables_dir, history_jobs.CURRENT_LOAN_STATUS_SQL)) is None
     counts = SnapshotTable(spark, f"{scratch}/counts", jobs.MONTHLY_COUNTS_SCHEMA).read().toPandas()
     assert compare_frames(counts, duckdb_rows(tables_dir, jobs.STREAMING_MONTHLY_DEFAULT_COUNTS_SQL)) is None
-    dedup = spark.read.schema(schema.PERFORMANCE_SCHEMA).parquet(f"{scratch}/dedup")
+    dedup = jobs.read_dedup_sink(spark, f"{scratch}/dedup")
+    assert dedup.count() == perf.distinct().count()
+    assert dedup.exceptAll(perf.distinct()).count() == 0
+
+
+def test_dedup_keeps_late_rows_and_ignores_replays(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.001"
+    perf = tables.performance(spark, tables_dir)
+    months = _delivery_months(perf)
+    landing = f"{scratch}/landing"
+    # Newest deliveries first, then the oldest: every row arrives "late".
+    _land(spark, perf, landing, list(reversed(months)))
+    stream = jobs.read_performance_stream(spark, landing, max_files_per_trigger=5)
+    jobs.dedup_stream(stream, f"{scratch}/dedup", f"{scratch}/ck")
+    # The same files again in a new folder and checkpoint: everything is a repeat.
+    again = f"{scratch}/landing_again"
+    _land(spark, perf, again, months)
+    stream = jobs.read_performance_stream(spark, again, max_files_per_trigger=5)
+    jobs.dedup_stream(stream, f"{scratch}/dedup", f"{scratch}/ck_again")
+    dedup = jobs.read_dedup_sink(spark, f"{scratch}/dedup")
     assert dedup.count() == perf.distinct().count()
 
 
