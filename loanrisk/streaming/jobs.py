@@ -9,8 +9,8 @@ and writes its result to a stored table:
 - ``current_status_stream``: the latest loan-month per loan (a ``max`` over a
   struct led by the reporting period) upserted into a status table.
 - ``dedup_stream``: exact repeated rows removed; new distinct rows appended to
-  a Parquet table partitioned by delivery day, checked against the stored rows
-  of the same days, so replays append nothing twice.
+  a Parquet table partitioned by delivery month, checked against the stored
+  rows of the same months, so replays append nothing twice.
 - ``monthly_default_count_stream``: per reporting month, on-time rows, on-time
   default months and rows more than 90 days late.
 
@@ -138,19 +138,19 @@ def current_status_stream(
     return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
-DELIVERY_DAY = "delivery_day"
+DELIVERY_MONTH = "delivery_month"
 
 
-def delivery_day(delivered_at: str = "delivered_at") -> Column:
-    """UTC calendar day of a delivery as yyyy-MM-dd text ('unknown' when missing)."""
+def delivery_month(delivered_at: str = "delivered_at") -> Column:
+    """UTC calendar month of a delivery as YYYYMM text ('unknown' when missing)."""
     day = F.date_from_unix_date(
         F.floor(F.unix_micros(F.col(delivered_at)) / F.lit(pr.MICROS_PER_DAY)).cast("int")
     )
-    return F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("unknown"))
+    return F.coalesce(F.date_format(day, "yyyyMM"), F.lit("unknown"))
 
 
 DEDUP_SINK_SCHEMA = T.StructType(
-    list(schema.PERFORMANCE_SCHEMA.fields) + [T.StructField(DELIVERY_DAY, T.StringType())]
+    list(schema.PERFORMANCE_SCHEMA.fields) + [T.StructField(DELIVERY_MONTH, T.StringType())]
 )
 
 
@@ -159,32 +159,34 @@ def dedup_stream(stream: DataFrame, sink_path: str, checkpoint: str, available_n
 
     Exact repeats share their delivery time, so each micro-batch is first made
     distinct and then anti-joined (null-safe, on all 17 columns) with the rows
-    already stored for the same delivery days only: the stored table is
-    partitioned by delivery day, so the check reads just those partitions. No
-    streaming state is kept and no late row is dropped. A batch replayed after
-    a stop finds its rows already stored and appends nothing more.
+    already stored for the same delivery months only: the stored table is
+    partitioned by delivery month, so the check reads just those partitions.
+    No streaming state is kept and no late row is dropped. A batch replayed
+    after a stop finds its rows already stored and appends nothing more.
     """
     spark = stream.sparkSession
     columns = schema.PERFORMANCE_COLUMNS
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(columns).withColumn(DELIVERY_DAY, delivery_day())
-        # Days present in this batch: bounded by the span of deliveries.
-        days = [r[0] for r in rows.select(DELIVERY_DAY).distinct().collect()]
-        if not days:
+        rows = batch.dropDuplicates(columns).withColumn(DELIVERY_MONTH, delivery_month())
+        # Months present in this batch: bounded by the span of deliveries.
+        months = [r[0] for r in rows.select(DELIVERY_MONTH).distinct().collect()]
+        if not months:
             return
         if sinks.path_exists(spark, sink_path):
             stored = (
                 spark.read.schema(DEDUP_SINK_SCHEMA)
                 .parquet(sink_path)
-                .where(F.col(DELIVERY_DAY).isin(days))
+                .where(F.col(DELIVERY_MONTH).isin(months))
             )
             same = [rows[c].eqNullSafe(stored[c]) for c in columns]
             condition = same[0]
             for c in same[1:]:
                 condition = condition & c
             rows = rows.join(stored, condition, "left_anti")
-        rows.write.mode("append").partitionBy(DELIVERY_DAY).parquet(sink_path)
+        # Few files per month; adaptive execution still splits a large month.
+        rows = rows.hint("rebalance", DELIVERY_MONTH)
+        rows.write.mode("append").partitionBy(DELIVERY_MONTH).parquet(sink_path)
 
     return _run(stream.writeStream.foreachBatch(append_new), checkpoint, available_now)
 
