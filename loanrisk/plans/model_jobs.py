@@ -146,12 +146,16 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
         # One row per fold: the held-out sizes (bounded by the fold count).
         held_rows = {r["fold"]: r["n"] for r in assembled.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
 
-        def evaluate(candidate: float, fold: int) -> tuple[float, int, float, float]:
+        def evaluate(candidate: float, fold: int) -> tuple[float, int, float | None, float | None]:
             train = assembled.where(F.col("fold") != fold)
             held = assembled.where(F.col("fold") == fold)
-            fitted = model_ops.fit_default_model(
-                train, inverse_strength=candidate, tol=1e-8, rows=n - held_rows.get(fold, 0)
-            )
+            try:
+                fitted = model_ops.fit_default_model(
+                    train, inverse_strength=candidate, tol=1e-8, rows=n - held_rows.get(fold, 0)
+                )
+            except ValueError:
+                # A training part with a single class cannot be fitted; the fold is not scored.
+                return candidate, fold, None, None
             scored = model_ops.score(fitted, held, [KEY, "label"])
             auc = metrics.exact_auc(scored)
             loss = scored.agg(F.avg(metrics.log_loss_term())).first()[0]
@@ -170,7 +174,7 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
         rows.append(
             (
                 c,
-                len(mine),
+                len(losses),
                 sum(aucs) / len(aucs) if aucs else None,
                 sum(losses) / len(losses) if losses else None,
             )
