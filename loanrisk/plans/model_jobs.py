@@ -135,7 +135,8 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     submitted from a small thread pool, so fits run concurrently on the
     cluster. Each held-out fold is scored by exact AUC and mean log-loss; the
     penalty of each fit follows its own training-row count. The candidate with
-    the best mean AUC is marked as chosen.
+    the best mean AUC is marked as chosen; ``folds`` counts the folds that
+    could be scored (a training part holding a single class cannot be fitted).
     """
     training, indicators = _training(spark, tables_dir)
     with_folds = model_ops.assemble(training, indicators, keep=[KEY, "label"]).withColumn(
