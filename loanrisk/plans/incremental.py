@@ -3,9 +3,10 @@
 Deliveries are the calendar months (UTC) of ``delivered_at``. The monthly rows
 are first reduced in one pass to per-(delivery, key) counts, stored
 partitioned by delivery so each merge reads only its own partition. Every
-delivery is then added into the label table in month order through a
-``SnapshotTable``: the delivery month is the commit id, so an applied delivery
-is recorded and applying it again changes nothing.
+delivery is then committed in month order to a ``SnapshotTable`` whose reads
+add up the stored counts of each key: a commit writes only its delivery's
+counts, the delivery month is the commit id, and applying a recorded delivery
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
 from loanrisk.sources import sinks, tables
-from loanrisk.streaming.snapshots import SnapshotTable
+from loanrisk.streaming.snapshots import COMMIT, SnapshotTable
 
 LABEL_STATE_SCHEMA = T.StructType(
     [
@@ -59,21 +60,24 @@ def delivery_counts(performance: DataFrame) -> DataFrame:
     )
 
 
-def add_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add a delivery's per-key counts into the label state.
+def sum_counts(rows: DataFrame) -> DataFrame:
+    """Fold every stored version of a key's counts into one row by adding them.
 
-    Written as a union and a grouped sum: one shuffle with partial sums on
-    both inputs, and null keys fall into one group like any other key.
+    A grouped sum: one shuffle with partial sums before it, and null keys fall
+    into one group like any other key.
     """
-    cols = [KEY, "rows", "flagged_rows", "last_delivered_at"]
-    both = current.select(*cols).unionByName(delta.select(*cols))
-    return both.groupBy(KEY).agg(
+    return rows.groupBy(KEY).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("flagged_rows").cast("long").alias("flagged_rows"),
         F.max("last_delivered_at").alias("last_delivered_at"),
+        F.max(COMMIT).alias(COMMIT),
     )
 
 
+def label_state_table(spark: SparkSession, root: str) -> SnapshotTable:
+    return SnapshotTable(spark, root, LABEL_STATE_SCHEMA, sum_counts)
+
+
 def stage_deliveries(spark: SparkSession, performance: DataFrame, path: str) -> list[str]:
     """Store per-delivery counts partitioned by delivery; returns the delivery months in order."""
     # Rebalancing clusters rows by delivery (few files per delivery) while
@@ -89,10 +93,10 @@ def stage_deliveries(spark: SparkSession, performance: DataFrame, path: str) ->
 
 def merge_deliveries(spark: SparkSession, staged: str, months: list[str], table_root: str) -> SnapshotTable:
     """Apply every staged delivery in month order, skipping those already applied."""
-    table = SnapshotTable(spark, table_root, LABEL_STATE_SCHEMA)
+    table = label_state_table(spark, table_root)
     for month in months:
         delta = spark.read.schema(LABEL_STATE_SCHEMA).parquet(f"{staged}/delivery={month}")
-        table.commit(month, lambda current, d=delta: add_counts(current, d))
+        table.commit(month, delta)
     return table
 
 

@@ -14,8 +14,8 @@ and writes its result to a stored table:
 - ``monthly_default_count_stream``: per reporting month, on-time rows, on-time
   default months and rows more than 90 days late.
 
-Upserts go through ``SnapshotTable`` keyed by batch id, so a batch replayed
-after a crash is applied once. The ``(spark, tables_dir)`` functions run a job
+Upserts go through ``SnapshotTable`` keyed by batch id: each batch appends
+only its changed rows, and a batch replayed after a crash is applied once. The ``(spark, tables_dir)`` functions run a job
 to completion over the whole table with an available-now trigger and return
 the stored result.
 """
@@ -36,7 +36,7 @@ from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import table_path, work_dir
 from loanrisk.sources import sinks
-from loanrisk.streaming.snapshots import SnapshotTable, replace_rows
+from loanrisk.streaming.snapshots import SnapshotTable, latest_per_key
 
 # Rows delivered at least this many days after their month end are too late to count.
 LATE_DAYS = 90
@@ -95,6 +95,20 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+# Update-mode aggregates emit the full new row of every changed key, so each
+# stored table keeps, per key, the row of the latest batch.
+def label_counts_table(spark: SparkSession, root: str) -> SnapshotTable:
+    return SnapshotTable(spark, root, LABEL_COUNTS_SCHEMA, latest_per_key(KEY))
+
+
+def current_status_table(spark: SparkSession, root: str) -> SnapshotTable:
+    return SnapshotTable(spark, root, CURRENT_STATUS_SCHEMA, latest_per_key(KEY))
+
+
+def monthly_counts_table(spark: SparkSession, root: str) -> SnapshotTable:
+    return SnapshotTable(spark, root, MONTHLY_COUNTS_SCHEMA, latest_per_key(PERIOD))
+
+
 def _batch_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -102,7 +116,7 @@ def _batch_id(batch_id: int) -> str:
 def loan_label_stream(stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
     """Maintain per-loan row and flag counts (null keys one group) as rows arrive."""
     spark = stream.sparkSession
-    table = SnapshotTable(spark, table_root, LABEL_COUNTS_SCHEMA)
+    table = label_counts_table(spark, table_root)
     counts = (
         stream.select(KEY, st.default_flag(STATUS, "zero_balance_code").alias("flag"))
         .groupBy(KEY)
@@ -110,7 +124,7 @@ def loan_label_stream(stream: DataFrame, table_root: str, checkpoint: str, avail
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(_batch_id(batch_id), lambda current: replace_rows(current, batch, KEY))
+        table.commit(_batch_id(batch_id), batch)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
@@ -120,7 +134,7 @@ def current_status_stream(
 ):
     """Keep the latest loan-month of every loan; late rows for older months never win."""
     spark = stream.sparkSession
-    table = SnapshotTable(spark, table_root, CURRENT_STATUS_SCHEMA)
+    table = current_status_table(spark, table_root)
     latest = (
         stream.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
@@ -133,7 +147,7 @@ def current_status_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(_batch_id(batch_id), lambda current: replace_rows(current, batch, KEY))
+        table.commit(_batch_id(batch_id), batch)
 
     return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
@@ -205,7 +219,7 @@ def monthly_default_count_stream(
 ):
     """Per reporting month: on-time rows, on-time default months and too-late rows."""
     spark = stream.sparkSession
-    table = SnapshotTable(spark, table_root, MONTHLY_COUNTS_SCHEMA)
+    table = monthly_counts_table(spark, table_root)
     valid = stream.where(pr.is_period(PERIOD)).select(
         PERIOD,
         on_time().alias("on_time"),
@@ -218,7 +232,7 @@ def monthly_default_count_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(_batch_id(batch_id), lambda current: replace_rows(current, batch, PERIOD))
+        table.commit(_batch_id(batch_id), batch)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
@@ -231,7 +245,7 @@ def streaming_loan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-loan default labels maintained from the monthly stream; returns the stored labels."""
     base = work_dir(spark, "streaming_loan_labels")
     loan_label_stream(_stream(spark, tables_dir), f"{base}/label_counts", f"{base}/checkpoint")
-    counts = SnapshotTable(spark, f"{base}/label_counts", LABEL_COUNTS_SCHEMA).read()
+    counts = label_counts_table(spark, f"{base}/label_counts").read()
     return label_ops.labels_from_counts(counts)
 
 
@@ -239,7 +253,7 @@ def streaming_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest loan-month of every loan, kept current from the monthly stream."""
     base = work_dir(spark, "streaming_current_status")
     current_status_stream(_stream(spark, tables_dir), f"{base}/current_status", f"{base}/checkpoint")
-    return SnapshotTable(spark, f"{base}/current_status", CURRENT_STATUS_SCHEMA).read()
+    return current_status_table(spark, f"{base}/current_status").read()
 
 
 def streaming_dedup_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +267,7 @@ def streaming_monthly_default_counts(spark: SparkSession, tables_dir: str) -> Da
     """Per reporting month, on-time rows and default months from the stream, and late rows."""
     base = work_dir(spark, "streaming_monthly_default_counts")
     monthly_default_count_stream(_stream(spark, tables_dir), f"{base}/counts", f"{base}/checkpoint")
-    return SnapshotTable(spark, f"{base}/counts", MONTHLY_COUNTS_SCHEMA).read()
+    return monthly_counts_table(spark, f"{base}/counts").read()
 
 
 # Every distinct performance row.

@@ -1,10 +1,17 @@
-"""An upsert table on plain Parquet: committed snapshots plus a commit log.
-
-Each commit (a streaming batch id or a delivery month) writes a complete new
-snapshot to its own fresh folder and then records it in ``commits/<id>``. The
-current table is the snapshot named by the greatest commit id. A commit id that
+"""An upsert table on plain Parquet: merge-on-read deltas plus a commit log.
+
+Each commit (a streaming batch id or a delivery month) writes only its own
+changed rows, tagged with the commit id, to a fresh folder, and then records
+in ``commits/<id>`` the list of folders that make up the table after it: the
+last compacted base followed by the deltas since. Reading takes the folders of
+the greatest commit id and folds every key's versions into one row with the
+table's ``combine`` function (the latest version, or the sum of counts). So a
+commit costs as much as its batch, not as the whole table.
+
+Every ``compact_every`` commits the folded table is written once as a new
+base, which bounds the number of folders a read has to fold. A commit id that
 is already recorded is skipped, so replaying a batch or re-applying a delivery
-changes nothing, and a snapshot left half written by a crash is never named by
+changes nothing, and a folder left half written by a crash is never named by
 any commit and so never read.
 """
 
@@ -12,17 +19,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanrisk.sources import sinks
 
+COMMIT = "commit_id"
+
+# Folders a read folds at most before the next commit compacts them into a base.
+COMPACT_EVERY = 16
+
+
+def latest_per_key(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Combine keeping, per key (null keys one group), the row of the greatest commit."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (key, COMMIT)]
+        latest = rows.groupBy(key).agg(F.max(F.struct(COMMIT, *values)).alias("r"))
+        return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in [COMMIT, *values]])
+
+    return combine
+
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.combine = combine
+        self.compact_every = max(1, compact_every)
+        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField(COMMIT, T.StringType())])
 
     @property
     def commits_dir(self) -> str:
@@ -34,38 +68,39 @@ class SnapshotTable:
     def is_committed(self, commit_id: str) -> bool:
         return sinks.path_exists(self.spark, f"{self.commits_dir}/{commit_id}")
 
-    def current_path(self) -> str | None:
+    def current_folders(self) -> list[str]:
+        """The base and delta folders of the latest commit, oldest first."""
         ids = self.commit_ids()
         if not ids:
-            return None
-        return sinks.read_text_file(self.spark, f"{self.commits_dir}/{ids[-1]}").strip()
+            return []
+        text = sinks.read_text_file(self.spark, f"{self.commits_dir}/{ids[-1]}")
+        return [line for line in text.splitlines() if line.strip()]
+
+    def _folded(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.stored_schema)
+        stored = self.spark.read.schema(self.stored_schema).parquet(*folders)
+        return self.combine(stored).select(*self.stored_schema.fieldNames())
 
     def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        """The current table: one folded row per key, in the table's schema."""
+        return self._folded(self.current_folders()).select(*self.schema.fieldNames())
 
-    def commit(self, commit_id: str, build: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write ``build(current table)`` as the snapshot of ``commit_id``.
+    def commit(self, commit_id: str, changes: DataFrame) -> bool:
+        """Record ``changes`` (rows in the table's schema) as commit ``commit_id``.
 
         Returns False (and writes nothing) when the commit is already recorded.
         """
         if self.is_committed(commit_id):
             return False
-        snapshot = sinks.new_attempt(f"{self.root}/snapshots/{commit_id}")
-        sinks.write_parquet(build(self.read()).select(*self.schema.fieldNames()), snapshot)
-        sinks.write_text_file(self.spark, f"{self.commits_dir}/{commit_id}", snapshot)
+        tagged = changes.select(*self.schema.fieldNames()).withColumn(COMMIT, F.lit(commit_id))
+        delta = sinks.new_attempt(f"{self.root}/deltas/{commit_id}")
+        sinks.write_parquet(tagged, delta)
+        folders = self.current_folders() + [delta]
+        if len(folders) > self.compact_every:
+            base = sinks.new_attempt(f"{self.root}/bases/{commit_id}")
+            sinks.write_parquet(self._folded(folders), base)
+            folders = [base]
+        sinks.write_text_file(self.spark, f"{self.commits_dir}/{commit_id}", "\n".join(folders) + "\n")
         return True
 
-
-def null_safe_key(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
-
-
-def replace_rows(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace the rows of ``current`` with the same key
-    (null keys compare equal); other rows are kept."""
-    keys = updates.select(key)
-    kept = current.join(keys, null_safe_key(current, keys, key), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))

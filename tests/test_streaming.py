@@ -1,5 +1,7 @@
 """Streaming jobs over a feed that arrives in several files and restarts."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from loanrisk.operators import labels
@@ -7,7 +9,7 @@ from loanrisk.plans import history_jobs, incremental, label_jobs
 from loanrisk.plans.incremental import delivery_month
 from loanrisk.sources import tables
 from loanrisk.streaming import jobs
-from loanrisk.streaming.snapshots import SnapshotTable
+from loanrisk.streaming.snapshots import SnapshotTable, latest_per_key
 from loanrisk.testing import compare_frames, duckdb_rows
 
 
@@ -40,16 +42,16 @@ def test_label_and_status_streams_survive_restart(spark, data_root, scratch):
         jobs.monthly_default_count_stream(stream, f"{scratch}/counts", f"{scratch}/ck_counts")
 
     run()
-    batches_before = len(SnapshotTable(spark, f"{scratch}/labels", jobs.LABEL_COUNTS_SCHEMA).commit_ids())
+    batches_before = len(jobs.label_counts_table(spark, f"{scratch}/labels").commit_ids())
     assert batches_before >= 2
     _land(spark, perf, landing, months[half:])
     run()
-    counts = SnapshotTable(spark, f"{scratch}/labels", jobs.LABEL_COUNTS_SCHEMA).read()
+    counts = jobs.label_counts_table(spark, f"{scratch}/labels").read()
     got = labels.labels_from_counts(counts).toPandas()
     assert compare_frames(got, duckdb_rows(tables_dir, label_jobs.LOAN_DEFAULT_LABELS_SQL)) is None
-    status = SnapshotTable(spark, f"{scratch}/status", jobs.CURRENT_STATUS_SCHEMA).read().toPandas()
+    status = jobs.current_status_table(spark, f"{scratch}/status").read().toPandas()
     assert compare_frames(status, duckdb_rows(tables_dir, history_jobs.CURRENT_LOAN_STATUS_SQL)) is None
-    counts = SnapshotTable(spark, f"{scratch}/counts", jobs.MONTHLY_COUNTS_SCHEMA).read().toPandas()
+    counts = jobs.monthly_counts_table(spark, f"{scratch}/counts").read().toPandas()
     assert compare_frames(counts, duckdb_rows(tables_dir, jobs.STREAMING_MONTHLY_DEFAULT_COUNTS_SQL)) is None
     dedup = jobs.read_dedup_sink(spark, f"{scratch}/dedup")
     assert dedup.count() == perf.distinct().count()
@@ -75,13 +77,56 @@ def test_dedup_keeps_late_rows_and_ignores_replays(spark, data_root, scratch):
 
 
 def test_replayed_batch_is_applied_once(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/t", jobs.LABEL_COUNTS_SCHEMA)
+    table = jobs.label_counts_table(spark, f"{scratch}/t")
     batch = spark.createDataFrame([("K", 2, 1), (None, 1, 0)], jobs.LABEL_COUNTS_SCHEMA)
-    assert table.commit("000000000000", lambda cur: cur.unionByName(batch))
-    assert not table.commit("000000000000", lambda cur: cur.unionByName(batch))
+    assert table.commit("000000000000", batch)
+    assert not table.commit("000000000000", batch)
     assert table.read().count() == 2
 
 
+def test_snapshot_keeps_latest_rows_across_compactions(spark, scratch):
+    # Made-up keys and counts; compacting after every two deltas exercises
+    # reads over a base plus deltas as well as over a fresh base.
+    table = SnapshotTable(
+        spark, f"{scratch}/latest", jobs.LABEL_COUNTS_SCHEMA, latest_per_key("loan_sequence_number"), 2
+    )
+    batches = [
+        [("A", 1, 0), (None, 1, 1)],
+        [("A", 2, 1), ("B", 1, 0)],
+        [("C", 1, 1)],
+        [(None, 2, 1), ("B", 3, 3)],
+        [("A", 3, 1)],
+    ]
+    expected = {}
+    for i, rows in enumerate(batches):
+        assert table.commit(f"{i:012d}", spark.createDataFrame(rows, jobs.LABEL_COUNTS_SCHEMA))
+        expected.update({r[0]: r for r in rows})
+        assert {r[0]: tuple(r) for r in table.read().collect()} == expected
+        assert len(table.current_folders()) <= 2
+    assert len(table.current_folders()) == 1
+
+
+def test_snapshot_adds_counts_across_compactions(spark, scratch):
+    # Made-up deliveries of counts for three keys, one of them null.
+    table = SnapshotTable(
+        spark, f"{scratch}/sums", incremental.LABEL_STATE_SCHEMA, incremental.sum_counts, 2
+    )
+    stamp = datetime.datetime(2020, 1, 1)
+    batches = [
+        [("A", 2, 1, stamp), (None, 1, 0, stamp)],
+        [("A", 1, 1, stamp.replace(month=2))],
+        [("B", 4, 0, stamp.replace(month=3)), (None, 1, 1, stamp.replace(month=3))],
+        [("A", 1, 0, stamp.replace(month=4))],
+    ]
+    expected = {}
+    for i, rows in enumerate(batches):
+        assert table.commit(f"20200{i + 1}", spark.createDataFrame(rows, incremental.LABEL_STATE_SCHEMA))
+        for key, n, flagged, at in rows:
+            old = expected.get(key, (key, 0, 0, at))
+            expected[key] = (key, old[1] + n, old[2] + flagged, max(old[3], at))
+        assert {r[0]: tuple(r) for r in table.read().collect()} == expected
+
+
 def test_incremental_merge_skips_applied_deliveries(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.001"
     perf = tables.performance(spark, tables_dir)
