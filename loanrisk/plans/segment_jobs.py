@@ -38,6 +38,9 @@ DEFAULT_RATE_BY_CREDIT_BAND_SQL = _segment_sql(
     "credit_band",
 )
 
+# Default share per origination channel; the unknown code '9' stays its own value.
+DEFAULT_RATE_BY_CHANNEL_SQL = _segment_sql("channel", "channel")
+
 # Default share per first payment month.
 DEFAULT_RATE_BY_VINTAGE_SQL = _segment_sql("first_payment_date", "first_payment_date")
 
@@ -97,6 +100,13 @@ def default_rate_by_credit_band(spark: SparkSession, tables_dir: str) -> DataFra
     return segments.default_share_by(labels, o, "credit_band", segments.credit_band())
 
 
+def default_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of labelled loans that default, per origination channel (retail,
+    correspondent, broker, TPO not specified, with '9' kept as its own value)."""
+    labels, o = _inputs(spark, tables_dir)
+    return segments.default_share_by(labels, o, "channel", F.col("channel"))
+
+
 def default_rate_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of labelled loans that default, per first payment month."""
     labels, o = _inputs(spark, tables_dir)
