@@ -95,8 +95,7 @@ def merge_deliveries(spark: SparkSession, staged: str, months: list[str], table_
     """Apply every staged delivery in month order, skipping those already applied."""
     table = label_state_table(spark, table_root)
     for month in months:
-        delta = spark.read.schema(LABEL_STATE_SCHEMA).parquet(f"{staged}/delivery={month}")
-        table.commit(month, delta)
+        table.commit_folder(month, f"{staged}/delivery={month}")
     return table
 
 

@@ -7,9 +7,11 @@ attempt is never read and never has to be removed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -50,13 +52,29 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small marker file; fails if a file of that name already exists."""
+    """Write a small marker file; fails if a file of that name already exists.
+
+    The file is filled under a hidden name and then renamed, so a stop in between
+    leaves no empty or partial marker.
+    """
     fs, jpath = _fs(spark, path)
-    stream = fs.create(jpath, False)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}-{uuid.uuid4().hex}")
+    stream = fs.create(hidden, False)
     try:
         stream.write(bytearray(content.encode("utf-8")))
     finally:
         stream.close()
+    if fs.exists(jpath) or not fs.rename(hidden, jpath):
+        raise FileExistsError(path)
+
+
+def list_markers(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the marker files in ``path``; empty and hidden ones do not count."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    files = [(s.getPath().getName(), s.getLen()) for s in fs.listStatus(jpath)]
+    return sorted(name for name, size in files if size and not name.startswith("."))
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -73,24 +91,13 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times).
 
     Changes whenever an input file is added, removed or rewritten, so stored
-    outputs keyed by it are never reused for different inputs.
+    outputs keyed by it are never reused for different inputs. Spark reads and
+    combines the file facts; the contents are not read.
     """
-    import hashlib
-
-    digest = hashlib.sha1()
-    for path in paths:
-        fs, jpath = _fs(spark, path)
-        digest.update(path.encode("utf-8"))
-        if not fs.exists(jpath):
-            continue
-        files = fs.listFiles(jpath, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode("utf-8"))
-    return digest.hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime")
+    row = files.select(each.alias("h")).agg(F.count("h"), F.bit_xor("h"), F.sum(F.pmod("h", F.lit(1 << 31)))).first()
+    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:16]
 
 
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:

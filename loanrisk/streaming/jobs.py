@@ -34,7 +34,7 @@ from loanrisk.operators.history import CURRENT_COLUMNS, PERIOD, STATUS
 from loanrisk.plans.history_jobs import LAG_US_SQL, PERIOD_MONTH_SQL
 from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
-from loanrisk.session import table_path, work_dir
+from loanrisk.session import checkpoint_root, table_path
 from loanrisk.sources import sinks
 from loanrisk.streaming.snapshots import SnapshotTable, latest_per_key
 
@@ -237,13 +237,24 @@ def monthly_default_count_stream(
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
+# Files that one micro-batch of a job over stored tables reads at most.
+FILES_PER_TRIGGER = 256
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_performance_stream(spark, table_path(tables_dir, "performance"))
+    return read_performance_stream(spark, table_path(tables_dir, "performance"), FILES_PER_TRIGGER)
+
+
+def _resumable_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of a job's tables and checkpoint: the same for every run over the same
+    input files, so a stopped run goes on where it was."""
+    digest = sinks.fingerprint(spark, [table_path(tables_dir, "performance")])
+    return f"{checkpoint_root(spark)}/loanrisk/{name}/{digest}"
 
 
 def streaming_loan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-loan default labels maintained from the monthly stream; returns the stored labels."""
-    base = work_dir(spark, "streaming_loan_labels")
+    base = _resumable_dir(spark, tables_dir, "streaming_loan_labels")
     loan_label_stream(_stream(spark, tables_dir), f"{base}/label_counts", f"{base}/checkpoint")
     counts = label_counts_table(spark, f"{base}/label_counts").read()
     return label_ops.labels_from_counts(counts)
@@ -251,21 +262,21 @@ def streaming_loan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest loan-month of every loan, kept current from the monthly stream."""
-    base = work_dir(spark, "streaming_current_status")
+    base = _resumable_dir(spark, tables_dir, "streaming_current_status")
     current_status_stream(_stream(spark, tables_dir), f"{base}/current_status", f"{base}/checkpoint")
     return current_status_table(spark, f"{base}/current_status").read()
 
 
 def streaming_dedup_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly stream with exact repeated rows removed, as stored."""
-    base = work_dir(spark, "streaming_dedup_performance")
+    base = _resumable_dir(spark, tables_dir, "streaming_dedup_performance")
     dedup_stream(_stream(spark, tables_dir), f"{base}/performance", f"{base}/checkpoint")
     return read_dedup_sink(spark, f"{base}/performance")
 
 
 def streaming_monthly_default_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reporting month, on-time rows and default months from the stream, and late rows."""
-    base = work_dir(spark, "streaming_monthly_default_counts")
+    base = _resumable_dir(spark, tables_dir, "streaming_monthly_default_counts")
     monthly_default_count_stream(_stream(spark, tables_dir), f"{base}/counts", f"{base}/checkpoint")
     return monthly_counts_table(spark, f"{base}/counts").read()
 

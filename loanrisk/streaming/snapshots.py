@@ -2,9 +2,9 @@
 
 Each commit (a streaming batch id or a delivery month) writes only its own
 changed rows, tagged with the commit id, to a fresh folder, and then records
-in ``commits/<id>`` the list of folders that make up the table after it: the
-last compacted base followed by the deltas since. Reading takes the folders of
-the greatest commit id and folds every key's versions into one row with the
+in ``commits/<number>-<id>`` the list of folders that make up the table after it:
+the last compacted base followed by the deltas since. Commits are numbered in the
+order in which they are written. Reading takes the folders of the last one and folds every key's versions into one row with the
 table's ``combine`` function (the latest version, or the sum of counts). So a
 commit costs as much as its batch, not as the whole table.
 
@@ -62,18 +62,23 @@ class SnapshotTable:
     def commits_dir(self) -> str:
         return f"{self.root}/commits"
 
+    def _commits(self) -> list[str]:
+        """Names of the commit files, in the order in which they were written."""
+        return sinks.list_markers(self.spark, self.commits_dir)
+
     def commit_ids(self) -> list[str]:
-        return sinks.list_children(self.spark, self.commits_dir)
+        """Ids of the recorded commits, in the order in which they were written."""
+        return [name.split("-", 1)[1] for name in self._commits()]
 
     def is_committed(self, commit_id: str) -> bool:
-        return sinks.path_exists(self.spark, f"{self.commits_dir}/{commit_id}")
+        return commit_id in self.commit_ids()
 
     def current_folders(self) -> list[str]:
         """The base and delta folders of the latest commit, oldest first."""
-        ids = self.commit_ids()
-        if not ids:
+        names = self._commits()
+        if not names:
             return []
-        text = sinks.read_text_file(self.spark, f"{self.commits_dir}/{ids[-1]}")
+        text = sinks.read_text_file(self.spark, f"{self.commits_dir}/{names[-1]}")
         return [line for line in text.splitlines() if line.strip()]
 
     def _folded(self, folders: list[str]) -> DataFrame:
@@ -93,14 +98,34 @@ class SnapshotTable:
         """
         if self.is_committed(commit_id):
             return False
-        tagged = changes.select(*self.schema.fieldNames()).withColumn(COMMIT, F.lit(commit_id))
+        name = self._next_name(commit_id)
         delta = sinks.new_attempt(f"{self.root}/deltas/{commit_id}")
-        sinks.write_parquet(tagged, delta)
+        sinks.write_parquet(changes.select(*self.schema.fieldNames()).withColumn(COMMIT, F.lit(name)), delta)
+        self._record(name, delta)
+        return True
+
+    def commit_folder(self, commit_id: str, folder: str) -> bool:
+        """Record rows that are already stored in ``folder``, without copying them.
+
+        For tables whose ``combine`` does not need to know which commit is later.
+        """
+        if self.is_committed(commit_id):
+            return False
+        self._record(self._next_name(commit_id), folder)
+        return True
+
+    def _next_name(self, commit_id: str) -> str:
+        """Name of the next commit file: its number in the order of writing, then its id.
+
+        Numbers of empty files, which a stopped run may have left, are not used again.
+        """
+        names = [n for n in sinks.list_children(self.spark, self.commits_dir) if not n.startswith(".")]
+        return f"{int(names[-1].split('-', 1)[0]) + 1 if names else 0:012d}-{commit_id}"
+
+    def _record(self, name: str, delta: str) -> None:
         folders = self.current_folders() + [delta]
         if len(folders) > self.compact_every:
-            base = sinks.new_attempt(f"{self.root}/bases/{commit_id}")
+            base = sinks.new_attempt(f"{self.root}/bases/{name}")
             sinks.write_parquet(self._folded(folders), base)
             folders = [base]
-        sinks.write_text_file(self.spark, f"{self.commits_dir}/{commit_id}", "\n".join(folders) + "\n")
-        return True
-
+        sinks.write_text_file(self.spark, f"{self.commits_dir}/{name}", "\n".join(folders) + "\n")
