@@ -123,47 +123,28 @@ def key_sample(fraction: float, seed: int) -> Column:
     return bucket < F.lit(int(round(fraction * SAMPLE_BUCKETS)))
 
 
-def sample_fraction(origination: DataFrame, min_loans: int, per_state: int) -> float:
-    """Sampling fraction that gives about ``per_state`` sampled loans in the
-    smallest state with at least ``min_loans`` loans (1.0 when that needs every loan)."""
-    sizes = (
-        origination.where(F.col(KEY).isNotNull())
-        .select(KEY, "property_state")
-        .distinct()
-        .groupBy("property_state")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    smallest = sizes.where(F.col("n") >= min_loans).agg(F.min("n")).first()[0]
-    if smallest is None:
-        return 1.0
-    return min(1.0, per_state / float(smallest))
-
-
 def approx_default_share_by_state(
     origination: DataFrame,
     performance: DataFrame,
     labels_of,
     min_loans: int = 1000,
-    per_state: int = 10_000,
+    rate: float = 0.8,
     seed: int = 17,
 ) -> DataFrame:
     """Default share per state estimated from a uniform sample of loans.
 
-    Loans are sampled by key before labels are derived, so only the sampled
-    loans' monthly rows are aggregated. The fraction is sized for about
-    ``per_state`` sampled loans in the smallest reported state, which keeps
-    the standard error near 0.005; at small scale that means every loan.
+    Loans are sampled by key at ``rate`` before labels are derived, so only the sampled
+    loans' monthly rows are flagged and aggregated. A state is reported if it has
+    ``min_loans`` labelled loans, counted exactly and not in the sample.
     """
-    fraction = sample_fraction(origination, min_loans, per_state)
-    chosen = key_sample(fraction, seed)
-    labels = labels_of(performance.where(chosen))
-    joined = labelled_segments(
-        labels, origination.where(chosen), {"property_state": F.col("property_state")}
-    )
-    per_state_counts = joined.groupBy("property_state").agg(
-        F.count(F.lit(1)).alias("sampled_loans"),
+    state = {"property_state": F.col("property_state")}
+    labelled = performance.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    sizes = loan_segments(origination, state).join(labelled, KEY).groupBy("property_state").agg(F.count("*").alias("n"))
+    chosen = key_sample(rate, seed)
+    sampled = labelled_segments(labels_of(performance.where(chosen)), origination.where(chosen), state)
+    shares = sampled.groupBy("property_state").agg(
+        F.count(F.lit(1)).cast("long").alias("sampled_loans"),
         F.avg(F.col("label").cast("double")).alias("approx_default_share"),
     )
-    return per_state_counts.where(F.col("sampled_loans") / F.lit(fraction) >= min_loans).select(
-        "property_state", F.col("sampled_loans").cast("long"), "approx_default_share"
-    )
+    reported = sizes.where(F.col("n") >= min_loans).select(F.col("property_state").alias("state"))
+    return shares.join(reported, F.col("property_state").eqNullSafe(F.col("state")), "left_semi")
