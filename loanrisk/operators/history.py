@@ -324,9 +324,9 @@ def vintage_default_curve(performance: DataFrame, origination: DataFrame) -> Dat
         .distinct()
     )
     loans = cohorts.join(per_loan, KEY, "inner")
-    age = F.greatest(
-        pr.month_number("first_default") - pr.yyyymm_month_number("first_payment_date"), F.lit(0)
-    )
+    months = pr.month_number("first_default") - pr.yyyymm_month_number("first_payment_date")
+    # greatest() skips nulls: without the condition a loan that never defaults gets age 0.
+    age = F.when(months.isNotNull(), F.greatest(months, F.lit(0)))
     aged = loans.select("first_payment_date", age.cast("int").alias("default_age"))
     sizes = aged.groupBy("first_payment_date").agg(F.count(F.lit(1)).alias("cohort_loans"))
     hist = (

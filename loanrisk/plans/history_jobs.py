@@ -208,8 +208,9 @@ o AS (
 ),
 a AS (
   SELECT first_payment_date,
-         greatest(fd - (CAST(floor(first_payment_date / 100) AS INTEGER) * 12
-                        + first_payment_date % 100 - 1), 0) AS age
+         CASE WHEN fd IS NOT NULL THEN
+           greatest(fd - (CAST(floor(first_payment_date / 100) AS INTEGER) * 12
+                          + first_payment_date % 100 - 1), 0) END AS age
   FROM o JOIN p USING (loan_sequence_number)
 ),
 sz AS (SELECT first_payment_date, count(*) AS cohort_loans, max(age) AS mx FROM a GROUP BY 1),
