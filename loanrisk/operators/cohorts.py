@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.operators.joins import join_small
 from loanrisk.schema import KEY
 
 COHORT = ["first_payment_date", "original_loan_term"]
@@ -25,7 +24,7 @@ def rate_spread(origination: DataFrame) -> DataFrame:
         & F.col("original_loan_term").isNotNull()
     ).select(KEY, *COHORT, "original_interest_rate")
     means = rated.groupBy(*COHORT).agg(F.avg("original_interest_rate").alias("cohort_mean_rate"))
-    joined = join_small(rated, means, COHORT)
+    joined = rated.join(means, COHORT)
     return joined.select(
         KEY,
         *COHORT,

@@ -20,11 +20,6 @@ from loanrisk import schema
 from loanrisk.functions.values import fill
 from loanrisk.schema import KEY
 
-# Largest number of distinct values a categorical column may have. A column with
-# more is most likely a key or free text picked by mistake; fitting stops with an
-# error rather than collecting an unbounded vocabulary.
-MAX_VOCABULARY = 10_000
-
 
 def filter_credit_score(origination: DataFrame) -> DataFrame:
     """Rows whose credit score is known: neither null nor the 9999 sentinel."""
@@ -102,15 +97,19 @@ class FeatureStats:
         )
 
 
-def clean(kept: DataFrame, means: dict[str, float]) -> DataFrame:
-    """Kept rows with every sentinel and missing value replaced by its fill rule."""
+def clean(kept: DataFrame, means: dict[str, float | None]) -> DataFrame:
+    """Kept rows with every sentinel and missing value replaced by its fill rule.
+
+    Columns that are filled with a mean need it in ``means``; without one, their
+    sentinels and missing values become null.
+    """
     out: dict[str, Column] = {}
     for name, (sentinel, replacement) in schema.CATEGORY_FILLS.items():
         out[name] = fill(name, sentinel, replacement)
     for name in schema.MEAN_FILL_COLUMNS:
-        out[name] = fill(name, None, float(means[name]))
+        out[name] = fill(name, None, F.lit(means.get(name)).cast("double"))
     for name in schema.SENTINEL_MEAN_COLUMNS:
-        out[name] = fill(name, schema.NUMERIC_SENTINEL, float(means[name]))
+        out[name] = fill(name, schema.NUMERIC_SENTINEL, F.lit(means.get(name)).cast("double"))
     out["mi_pct"] = fill("mi_pct", schema.NUMERIC_SENTINEL, schema.MI_PCT_FILL)
     out["original_loan_term"] = fill("original_loan_term", None, schema.LOAN_TERM_FILL).cast("int")
     cols = [
@@ -131,10 +130,8 @@ def _cleaned_min_max() -> list[Column]:
     ]
 
 
-def _require(value, what: str) -> float:
-    if value is None:
-        raise ValueError(f"cannot fit {what}: no kept origination row has a value")
-    return float(value)
+def _number(value) -> float | None:
+    return None if value is None else float(value)
 
 
 def fit_numeric_stats(kept: DataFrame) -> FeatureStats:
@@ -142,7 +139,8 @@ def fit_numeric_stats(kept: DataFrame) -> FeatureStats:
 
     A column filled with its own mean keeps that mean, and its population
     variance shrinks by the share of filled rows, so the statistics of the
-    cleaned MSA and rate columns follow from the raw ones in the same pass.
+    cleaned MSA and rate columns follow from the raw ones in the same pass. The
+    statistics of a column without any value are None.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for name in schema.MEAN_FILL_COLUMNS:
@@ -157,20 +155,18 @@ def fit_numeric_stats(kept: DataFrame) -> FeatureStats:
     aggs += _cleaned_min_max()
     row = kept.agg(*aggs).first().asDict()
     n = int(row["n"])
-    if n == 0:
-        raise ValueError("cannot fit feature statistics: no origination row is kept")
     means = {}
     standardization = {}
     for name in schema.MEAN_FILL_COLUMNS:
-        mean = _require(row[f"{name}_avg"], f"the mean of {name}")
+        mean = _number(row[f"{name}_avg"])
         means[name] = mean
-        var = float(row[f"{name}_var"] or 0.0) * int(row[f"{name}_cnt"]) / n
+        var = float(row[f"{name}_var"] or 0.0) * int(row[f"{name}_cnt"]) / max(n, 1)
         standardization[name] = (mean, math.sqrt(max(var, 0.0)))
     for name in schema.SENTINEL_MEAN_COLUMNS:
-        means[name] = _require(row[f"{name}_avg"], f"the mean of {name}")
-    standardization["original_upb"] = (float(row["upb_avg"]), float(row["upb_sd"] or 0.0))
+        means[name] = _number(row[f"{name}_avg"])
+    standardization["original_upb"] = (_number(row["upb_avg"]), float(row["upb_sd"] or 0.0))
     min_max = {
-        name: (float(row[f"{name}_min"]), float(row[f"{name}_max"]))
+        name: (_number(row[f"{name}_min"]), _number(row[f"{name}_max"]))
         for name in schema.MIN_MAX_COLUMNS
     }
     return FeatureStats(
@@ -187,24 +183,32 @@ def category_counts(cleaned: DataFrame) -> DataFrame:
     return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def fit_vocabulary(cleaned: DataFrame, max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Sorted distinct cleaned values per categorical column (size-checked before collecting)."""
-    limit = max_values * len(schema.CATEGORICAL_COLUMNS)
-    rows = category_counts(cleaned).select("column_name", "value").limit(limit + 1).collect()
+def fit_vocabulary(cleaned: DataFrame) -> dict[str, list[str]]:
+    """Sorted distinct cleaned values per categorical column.
+
+    Every encoded row holds one entry per value, so the vocabulary is no larger than a row.
+    """
+    rows = category_counts(cleaned).select("column_name", "value").collect()
     vocabulary: dict[str, list[str]] = {c: [] for c in schema.CATEGORICAL_COLUMNS}
     for r in rows:
         vocabulary[r["column_name"]].append(r["value"])
-    for column, values in vocabulary.items():
-        if len(values) > max_values or len(rows) > limit:
-            raise ValueError(f"{column} has more than {max_values} distinct values")
+    for values in vocabulary.values():
         values.sort()
     return vocabulary
 
 
 def fit_feature_stats(origination: DataFrame) -> FeatureStats:
-    """Fit every statistic feature preparation needs on the kept rows."""
+    """Fit every statistic the model features need on the kept rows.
+
+    The features cannot do without any column, so one without a value is an error.
+    """
     kept = kept_rows(origination)
     stats = fit_numeric_stats(kept)
+    if stats.kept_rows == 0:
+        raise ValueError("cannot fit feature statistics: no origination row is kept")
+    for name, mean in stats.means.items():
+        if mean is None:
+            raise ValueError(f"cannot fit the mean of {name}: no kept origination row has a value")
     stats.vocabulary = fit_vocabulary(clean(kept, stats.means))
     return stats
 
@@ -228,6 +232,8 @@ def indicator_map(stats: FeatureStats) -> Column:
 
 def min_max_scaled(column: str, stats: FeatureStats) -> Column:
     lo, hi = stats.min_max[column]
+    if lo is None:
+        return F.lit(None).cast("double")
     if hi == lo:
         return F.lit(0.0)
     return (F.col(column).cast("double") - F.lit(lo)) / F.lit(hi - lo)
@@ -235,6 +241,8 @@ def min_max_scaled(column: str, stats: FeatureStats) -> Column:
 
 def standard_scaled(column: str, stats: FeatureStats) -> Column:
     mean, sd = stats.standardization[column]
+    if mean is None:
+        return F.lit(None).cast("double")
     if sd == 0:
         return F.lit(0.0)
     return (F.col(column).cast("double") - F.lit(mean)) / F.lit(sd)

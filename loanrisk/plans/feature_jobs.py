@@ -157,6 +157,11 @@ def _cleaned(spark: SparkSession, tables_dir: str):
     return orig.clean(kept, stats.means), stats
 
 
+def _filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows cleaned by the fill rules that need no statistics."""
+    return orig.clean(orig.kept_rows(_origination(spark, tables_dir)), {})
+
+
 def filter_credit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origination rows with a known credit score (not null, not 9999)."""
     return orig.filter_credit_score(_origination(spark, tables_dir))
@@ -185,34 +190,27 @@ def imputation_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned values of the six categorical fields, with row counts."""
-    cleaned, _ = _cleaned(spark, tables_dir)
-    return orig.category_counts(cleaned)
+    return orig.category_counts(_filled(spark, tables_dir))
 
 
 def min_max_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum and maximum of the cleaned MI percent and loan term."""
     _, stats = _cleaned(spark, tables_dir)
-    rows = [(c, *map(float, stats.min_max[c])) for c in schema.MIN_MAX_COLUMNS]
+    rows = [(c, *map(float, stats.min_max[c])) for c in schema.MIN_MAX_COLUMNS if stats.min_max[c][0] is not None]
     return spark.createDataFrame(rows, "column_name string, min_value double, max_value double")
 
 
 def standardization_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population standard deviation of the cleaned MSA, rate and balance."""
     _, stats = _cleaned(spark, tables_dir)
-    rows = [(c, *map(float, stats.standardization[c])) for c in schema.STANDARDIZED_COLUMNS]
+    rows = [(c, *map(float, stats.standardization[c])) for c in schema.STANDARDIZED_COLUMNS if stats.standardization[c][0] is not None]
     return spark.createDataFrame(rows, "column_name string, mean double, stddev double")
 
 
-def _fitted(spark: SparkSession, tables_dir: str):
-    o = _origination(spark, tables_dir)
-    stats = orig.fit_feature_stats(o)
-    return orig.clean(orig.kept_rows(o), stats.means), stats
-
-
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per kept row: the key and a map of 0/1 indicators, one per category value."""
-    cleaned, stats = _fitted(spark, tables_dir)
-    return orig.one_hot_encode(cleaned, stats)
+    cleaned = _filled(spark, tables_dir)
+    return orig.one_hot_encode(cleaned, orig.FeatureStats(0, {}, {}, {}, orig.fit_vocabulary(cleaned)))
 
 
 def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +272,8 @@ def transform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cleaned_column_job(column: str, rule: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        cleaned, _ = _cleaned(spark, tables_dir)
+        needs_mean = column in (*schema.MEAN_FILL_COLUMNS, *schema.SENTINEL_MEAN_COLUMNS)
+        cleaned = _cleaned(spark, tables_dir)[0] if needs_mean else _filled(spark, tables_dir)
         return cleaned.select(schema.KEY, column)
 
     job.__name__ = f"clean_{column}"
