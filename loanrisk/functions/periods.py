@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PERIOD_PATTERN = r"^[0-9]{6}$"
+PERIOD_PATTERN = r"^[0-9]{6}\z"
 MICROS_PER_DAY = 86_400_000_000
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanrisk import schema
 
 # An integer numeral: optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +49,9 @@ def zero_balance_text(code: Column | str) -> Column:
 def default_flag(status: Column | str, zero_balance_code: Column | str) -> Column:
     """1 when a month is a default month: 90 or more days delinquent, or a
     zero-balance code of short sale, repurchase or REO disposition."""
-    months = status_months(status)
+    # Read as a double: a numeral too long for an int is still a number of months.
+    trimmed = F.trim(_col(status))
+    months = F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("double"))
     by_status = F.coalesce(months >= schema.DEFAULT_DELINQUENCY_MONTHS, F.lit(False))
     by_code = F.coalesce(
         _col(zero_balance_code).isin(*schema.DEFAULT_ZERO_BALANCE_CODES), F.lit(False)
