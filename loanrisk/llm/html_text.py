@@ -52,7 +52,7 @@ def _is_furniture(name: str, attributes: str) -> bool:
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The page as lines of text: the text, its length without links, and if it is in an article.
 
-    The lines of furniture are empty. An element that is never closed ends with the
+    Lines of furniture count as empty lines. An element that is never closed ends with the
     element around it.
     """
     page = COMMENT.sub("", page)
@@ -61,14 +61,16 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     depth: Counter[str] = Counter()
     text: list[str] = []
     at = linked = 0
+    left_out = False
     raw = None
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, left_out
         line = " ".join(html.unescape("".join(text)).split())
-        lines.append((line, max(0, len(line) - linked), any(depth[name] for name in ARTICLE)))
+        if line or left_out:
+            lines.append((line, max(0, len(line) - linked), any(depth[name] for name in ARTICLE)))
         text.clear()
-        linked = 0
+        linked, left_out = 0, False
 
     for tag in TAG.finditer(page):
         closes, name, attributes = tag[1], tag[2].lower(), tag[3]
@@ -80,6 +82,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             text.append(page[at : tag.start()])
             if depth["a"]:
                 linked += len(text[-1].strip())
+        elif not left_out:
+            left_out = bool(page[at : tag.start()].strip())
         at = tag.end()
         if name not in INLINE:
             end_line()

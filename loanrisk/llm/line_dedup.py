@@ -33,13 +33,13 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     text, its id and ``run``, the lines from here on that make up ``min_words`` words
     (null where the text ends before)."""
     split = F.split("text", "\n")
-    lines = F.transform(split, lambda s, i: F.struct(i.alias("line"), F.trim(F.regexp_replace(s, r"\s+", " ")).alias("s")))
+    lines = F.transform(split, lambda s, i: F.struct(i.alias("line"), F.btrim(s, F.lit(" \t\r")).alias("s")))
     lines = F.filter(lines, lambda x: x["s"] != "")
     numbered = lambda x: F.struct(
         x["line"].alias("line"),
         F.xxhash64(x["s"]).alias("id"),
         F.xxhash64(F.lit(1), x["s"]).alias("id2"),
-        (F.length(x["s"]) - F.length(F.replace(x["s"], F.lit(" "), F.lit(""))) + 1).alias("words"),
+        F.size(F.array_remove(F.split(x["s"], " "), "")).alias("words"),
     )
 
     def with_runs(lines):
@@ -108,8 +108,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text) without the later copies of repeated runs of lines.
 
     A run is a sequence of lines with a word in one document; it is repeated when
-    the same lines, with white space made even, follow each other elsewhere too, in
-    another document or the same one. The copy with the smallest doc_id and line
+    the same lines, apart from white space at their ends, follow each other elsewhere
+    too, in another document or the same one. Spaces separate words. The copy with the smallest doc_id and line
     stays. Returns doc_id, n_lines, n_deleted and text, one row per document. A null
     text stays null with no lines; shorter texts and runs stay as they are. Other
     columns are ignored.

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from loanrisk.llm.storage import store
 from loanrisk.llm.words import NOT_SPACE, mix, text_slices, word_spans
 
-# Bytes that end a word: space, tab, line feed, vertical tab, form feed, return.
-WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 1 << 17
@@ -85,6 +83,14 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: the column text replaced by its number of words."""
+    for batch in batches:
+        counts = [np.diff(word_spans(data, offsets, NOT_SPACE)[2]) for _, data, offsets in text_slices(batch["text"])]
+        size = pa.array(np.concatenate(counts) if counts else [], pa.int64())
+        yield batch.set_column(batch.schema.get_field_index("text"), "size", size)
+
+
 def _slot_blocks(seed: int):
     """Arrow function: the block that fills each slot of a run of slots."""
 
@@ -130,14 +136,9 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
     any share of all. Other columns are ignored.
     """
     spark = docs.sparkSession
-    sized = store(
-        docs.select(
-            "doc_id",
-            F.col("source").cast("string"),
-            F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        ),
-        "sizes",
-    )
+    texts = docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    sized = store(texts.mapInArrow(_sizes, f"doc_id {id_type}, source string, size long"), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in totals]

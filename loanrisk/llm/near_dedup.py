@@ -9,12 +9,16 @@ hash functions is about the square root of what separate tables would need.
 Candidates are compared in two steps, so that the work stays in proportion to the
 documents even when a large share of them are copies of one text:
 
-1. In each table bucket one member is the pivot. Each document is compared with
-   the pivot it shares most buckets with, on the full shingle sets. A few rounds
-   with other pivots join most copies to their group.
+1. In each table bucket one member of the largest group is the pivot. Each document
+   outside that group is compared with its nearest pivot. A second round with several
+   other pivots joins most of the remaining copies to their group.
 2. What is still apart in some bucket is compared pair by pair. Pairs inside one
    group are skipped, since they cannot change the groups.
 
+A link is confirmed on the full shingle sets. Before that, pairs that cannot be links
+are dropped by parity sketches: each shingle flips one of 1024 bits, so two sketches
+differ in no more bits than their sets differ in shingles. This loses no link.
+
 Texts with equal shingle sets are one document in these steps.
 """
 
@@ -35,7 +39,9 @@ from loanrisk.llm.words import mix, seeds, shingle_sets
 BAND_ROWS = 2
 # Largest accepted chance that a pair at the threshold shares no table.
 MISS = 1e-3
-PIVOT_ROUNDS = 3
+# Pivots per bucket in each round. Later rounds see only what is still apart.
+PIVOTS = (1, 8)
+SKETCH = [f"s{i}" for i in range(16)]
 
 
 def bands_for(percent: int, miss: float = MISS) -> int:
@@ -58,11 +64,13 @@ def _signatures(width: int, bands: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, first, second, values = [], [], [], []
+            size, first, second, values, parity = [], [], [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 size.append(len(shingles))
                 first.append(shingles.sum(dtype=np.uint64))
                 second.append(np.bitwise_xor.reduce(mix(shingles)) if len(shingles) else np.uint64(0))
+                bits = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+                parity.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 low = np.full(n_hashes, 0xFFFFFFFF, np.uint32)
                 for i in range(0, len(shingles), 4096):
                     block = shingles[i : i + 4096, None] * multiply + add
@@ -74,6 +82,7 @@ def _signatures(width: int, bands: int):
             for k in range(1, BAND_ROWS):
                 keys = mix(keys) ^ low[:, k]
             keys = mix(keys).view(np.int64).reshape(n, 2, bands)
+            parity = np.array(parity, np.int64).reshape(n, len(SKETCH))
             ends = pa.array(np.arange(n + 1, dtype=np.int32) * bands)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -83,8 +92,9 @@ def _signatures(width: int, bands: int):
                     pa.array(np.array(second, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(ends, pa.array(keys[:, 0].ravel())),
                     pa.ListArray.from_arrays(ends, pa.array(keys[:, 1].ravel())),
+                    *(pa.array(column) for column in parity.T.copy()),
                 ],
-                ["doc_id", "n_shingles", "digest", "digest2", "left", "right"],
+                ["doc_id", "n_shingles", "digest", "digest2", "left", "right", *SKETCH],
             )
 
     return run
@@ -118,7 +128,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     signatures = store(
         signatures.mapInArrow(
             _signatures(width, bands_for(percent)),
-            "doc_id long, n_shingles long, digest long, digest2 long, left array<long>, right array<long>",
+            "doc_id long, n_shingles long, digest long, digest2 long, left array<long>, right array<long>, "
+            + ", ".join(f"{c} long" for c in SKETCH),
         ),
         "signatures",
     )
@@ -137,17 +148,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = store(keys.join(shared, "key"), "buckets")
-    groups = _link(docs, buckets, width, percent)
+    sketches = signatures.select(F.col("doc_id").alias("id"), "n_shingles", *SKETCH)
+    groups = _link(docs, buckets, sketches, width, percent)
     return members.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")
     )
 
 
-def _link(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> DataFrame:
+def _may_link(percent: int) -> str:
+    """Condition on rows x and y with sketches: false only if the pair is no link."""
+    differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH)
+    return f"({differ}) * {100 + percent} <= (x.n_shingles + y.n_shingles) * {100 - percent}"
+
+
+def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """The component of each document that shares a bucket: columns id, component."""
     groups = store(buckets.select("id").distinct().withColumn("component", F.col("id")), "groups")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = store(texts.join(groups.select("id"), "id"), "texts")
+    sketches = store(sketches.join(groups.select("id"), "id"), "sketches")
 
     def merge(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         """Join the components that a confirmed pair (a, b) connects."""
@@ -165,25 +184,34 @@ def _link(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> Data
             "groups",
         )
 
-    def apart(groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-        """Bucket members with their component, and the pivot of each bucket that holds several."""
-        placed = buckets.join(groups, "id")
+    def contested(groups: DataFrame, n_pivots: int) -> DataFrame:
+        """Members of the buckets that hold several components, with the pivots of their bucket."""
+        sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+        placed = buckets.join(groups.join(sizes, "component"), "id")
         pivots = placed.groupBy("key").agg(
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("pivot"),
+            F.array(
+                *(
+                    F.max_by(F.struct("id", "component"), F.struct("size", "component", F.xxhash64("id", "key", F.lit(i))))
+                    for i in range(n_pivots)
+                )
+            ).alias("pivots"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
-        return placed, pivots.where("low < high").select("key", "pivot")
-
-    for turn in range(PIVOT_ROUNDS):
-        placed, pivots = apart(groups, turn)
-        votes = placed.join(pivots, "key").where("component <> pivot.component")
-        votes = votes.groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b")).agg(F.count("*").alias("n"))
-        groups = merge(groups, votes.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-
-    placed, pivots = apart(groups, PIVOT_ROUNDS)
-    live = placed.join(pivots, "key")
-    strays = live.where("component <> pivot.component").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    others = live.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), (F.col("component") == F.col("pivot.component")).alias("main"))
-    pairs = strays.join(others, "key").where("of_a <> of_b and (main or a < b)")
-    return merge(groups, pairs.select("a", "b").distinct())
+        pivots = pivots.where("low < high").select("key", "pivots")
+        return placed.join(pivots, "key").withColumn("main", F.col("component") == F.col("pivots")[0]["component"])
+
+    for n_pivots in PIVOTS:
+        pairs = contested(groups, n_pivots).where("not main").select(F.col("id").alias("a"), F.explode("pivots.id").alias("b"))
+        pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
+        pairs = pairs.join(sketches.alias("x"), F.expr("a = x.id")).join(
+            sketches.alias("y"), F.expr(f"b = y.id and {_may_link(percent)}")
+        )
+        groups = merge(groups, pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+
+    members = contested(groups, 1).select("key", "id", "component", "main").join(sketches, "id")
+    pairs = members.where("not main").alias("x").join(
+        members.alias("y"),
+        F.expr(f"x.key = y.key and x.component <> y.component and (y.main or x.id < y.id) and {_may_link(percent)}"),
+    )
+    return merge(groups, pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
