@@ -13,6 +13,7 @@ planes, and Spark's writer commits whole files only, on any file system it knows
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -60,6 +61,8 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        # Spark runs one task per core: threads of their own would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
