@@ -39,8 +39,8 @@ from loanrisk.llm.words import mix, seeds, shingle_sets
 BAND_ROWS = 2
 # Largest accepted chance that a pair at the threshold shares no table.
 MISS = 1e-3
-# Pivots per bucket in each round. Later rounds see only what is still apart.
-PIVOTS = (1, 8)
+# Pivots that a document still apart after the first round meets over all its buckets.
+LATER_PIVOTS = 288
 SKETCH = [f"s{i}" for i in range(16)]
 
 
@@ -201,7 +201,7 @@ def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int,
         pivots = pivots.where("low < high").select("key", "pivots")
         return placed.join(pivots, "key").withColumn("main", F.col("component") == F.col("pivots")[0]["component"])
 
-    for n_pivots in PIVOTS:
+    for n_pivots in (1, max(1, LATER_PIVOTS // bands_for(percent) ** 2)):
         pairs = contested(groups, n_pivots).where("not main").select(F.col("id").alias("a"), F.explode("pivots.id").alias("b"))
         pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
         pairs = pairs.join(sketches.alias("x"), F.expr("a = x.id")).join(
