@@ -13,6 +13,7 @@ planes, and Spark's writer commits whole files only, on any file system it knows
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -70,7 +71,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [PIECE.findall(text) for text in texts]
-        new = list(set().union(*pieces) - self.known.keys())
+        new = list(set().union(*pieces).difference(self.known))
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known, new = {}, list(set().union(*pieces))
         for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
@@ -78,12 +79,18 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
+@functools.cache
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder per Python process, so that later tasks know the pieces of earlier ones."""
+    return Encoder(tokenizer_json)
+
+
 def _encode(tokenizer_json, end_id: int):
     """Arrow function: the chunks of one file part."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json.value)
+        encoder = shared_encoder(tokenizer_json.value)
         part, chunk, done = TaskContext.get().partitionId(), 0, 0
         waiting, ids, ends = bytearray(), [], []
 
