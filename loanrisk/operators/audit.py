@@ -80,11 +80,14 @@ def origination_key_duplicates(origination: DataFrame) -> DataFrame:
 
 
 def performance_repeated_rows(performance: DataFrame) -> DataFrame:
-    """Loan-months delivered more than once: rows, versions, statuses, last delivery."""
+    """Loan-months delivered more than once: rows, versions, statuses, last delivery.
+
+    Rows of a loan-month with the same delivery time are copies of one version.
+    """
     status = "current_loan_delinquency_status"
     versions = (
         performance.where(F.col(KEY).isNotNull())
-        .groupBy(*schema.PERFORMANCE_COLUMNS)
+        .groupBy(KEY, PERIOD, status, "delivered_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_status = versions.groupBy(KEY, PERIOD, status).agg(

@@ -69,7 +69,7 @@ def _with_previous(months: DataFrame, order: Column, cols: list[str]) -> DataFra
 
 
 def bucketed_months(performance: DataFrame) -> DataFrame:
-    return bucket_loan_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+    return bucket_loan_months(loan_months(performance, [STATUS]))
 
 
 def bucket_loan_months(months: DataFrame) -> DataFrame:
@@ -80,13 +80,12 @@ def bucket_loan_months(months: DataFrame) -> DataFrame:
         pr.month_number(PERIOD).alias("month"),
         st.delinquency_bucket(STATUS).alias("bucket"),
         st.status_months(STATUS).alias("status_months"),
-        "zero_balance_code",
     )
 
 
 def roll_rates(performance: DataFrame) -> DataFrame:
     """Transition counts and shares between buckets of consecutive calendar months."""
-    return roll_rates_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+    return roll_rates_from_months(loan_months(performance, [STATUS]))
 
 
 def roll_rates_from_months(loan_month_rows: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def roll_rates_from_months(loan_month_rows: DataFrame) -> DataFrame:
 
 def delinquency_mix(performance: DataFrame) -> DataFrame:
     """Per reporting month, loan-months per delinquency bucket."""
-    return delinquency_mix_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+    return delinquency_mix_from_months(loan_months(performance, [STATUS]))
 
 
 def delinquency_mix_from_months(loan_month_rows: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def prepayment_rate_from_months(months: DataFrame, prepaid_code: str = "01") ->
 
 def cures(performance: DataFrame) -> DataFrame:
     """Loans that returned to current right after a delinquent month."""
-    return cures_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+    return cures_from_months(loan_months(performance, [STATUS]))
 
 
 def cures_from_months(loan_month_rows: DataFrame) -> DataFrame:
@@ -398,7 +397,7 @@ def delivery_lag_profile(performance: DataFrame, late_days: int = 60) -> DataFra
 
 def latest_period_mix(performance: DataFrame) -> DataFrame:
     """Bucket shares among the loan-months of the latest reporting period."""
-    return latest_period_mix_from_months(loan_months(performance, [STATUS, "zero_balance_code"]))
+    return latest_period_mix_from_months(loan_months(performance, [STATUS]))
 
 
 def latest_period_mix_from_months(loan_month_rows: DataFrame) -> DataFrame:

@@ -351,9 +351,7 @@ def delinquency_status_projection(spark: SparkSession, tables_dir: str) -> DataF
     matrix product.
     """
     # Both aggregates start from the same loan-months: build them once.
-    months = history.loan_months(
-        _perf(spark, tables_dir), [history.STATUS, "zero_balance_code"]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    months = history.loan_months(_perf(spark, tables_dir), [history.STATUS]).persist(StorageLevel.MEMORY_AND_DISK)
     buckets = schema.DELINQUENCY_BUCKETS
     index = {b: i for i, b in enumerate(buckets)}
     matrix = np.zeros((len(buckets), len(buckets)))
