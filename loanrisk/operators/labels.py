@@ -7,7 +7,7 @@ combines its own rows per key, so a loan that holds a large share of all rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions import status as st
@@ -64,6 +64,34 @@ def labels_from_counts(counts: DataFrame) -> DataFrame:
     return counts.select(KEY, rate.alias("default_rate"), st.default_label(rate).alias("label"))
 
 
+def label_history(performance: DataFrame) -> DataFrame:
+    """The label of each key over time, by the rows delivered up to then.
+
+    One row per key and longest span with the same label: ``valid_from`` is the
+    delivery that starts it, ``valid_to`` the start of the next span (null for the
+    last), with the row count and default share as of ``valid_from``. Null keys form
+    one group. Rows are counted per key and delivery time before they are sorted, so
+    a history resent many times adds no more than its delivery times.
+    """
+    flagged = performance.select(KEY, "delivered_at", st.default_flag(STATUS, ZERO_BALANCE).alias("flag"))
+    deliveries = flagged.groupBy(KEY, "delivered_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("flag").alias("flagged")
+    )
+    in_order = Window.partitionBy(KEY).orderBy("delivered_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = deliveries.select(
+        KEY,
+        F.col("delivered_at").alias("valid_from"),
+        F.sum("rows").over(so_far).alias("known_rows"),
+        (F.sum("flagged").over(so_far) / F.sum("rows").over(so_far)).alias("default_rate"),
+    ).withColumn("label", st.default_label("default_rate"))
+    in_order = Window.partitionBy(KEY).orderBy("valid_from")
+    starts = known.withColumn("before", F.lag("label").over(in_order)).where("before IS NULL OR before <> label")
+    return starts.select(
+        KEY, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "label", "known_rows", "default_rate"
+    )
+
+
 def label_rule_disagreements(performance: DataFrame) -> DataFrame:
     """Loans with at least one default month that the half-of-rows rule labels 0."""
     flagged = performance.where(F.col(KEY).isNotNull()).select(

@@ -85,6 +85,31 @@ def evaluation(spark, scored: DataFrame) -> DataFrame:
     )
 
 
+def backtest(scores: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """One row: how stored ``scores`` agree with later ``labels`` of the same non-null key.
+
+    Repeated score rows each count; scores without a label are only counted in
+    ``scored_rows``. The area under the curve is null unless both classes occur.
+    """
+    spark = scores.sparkSession
+    evaluated = scores.join(labels.select(key, "label"), key)
+    summary = evaluated.agg(
+        F.count(F.lit(1)).alias("evaluated_rows"),
+        F.coalesce(F.sum("label"), F.lit(0)).alias("positives"),
+        F.avg(log_loss_term()).alias("log_loss"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+    ).first()
+    both = 0 < summary["positives"] < summary["evaluated_rows"]
+    row = {"scored_rows": scores.count(), "auc": exact_auc(evaluated) if both else None, **summary.asDict()}
+    return spark.createDataFrame(
+        [row],
+        "scored_rows bigint, evaluated_rows bigint, positives bigint, auc double, log_loss double, "
+        "accuracy double, mean_probability double, observed_rate double",
+    )
+
+
 def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Per probability bin: rows, mean predicted probability and observed default share."""
     b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")

@@ -181,6 +181,21 @@ SELECT loan_sequence_number, CAST({FLAG_SQL} AS INTEGER) AS default_flag FROM pe
 # Per-key label computed in memory (the same rows as the stored label table).
 LOAN_DEFAULT_LABEL_SQL = LOAN_DEFAULT_LABELS_SQL
 
+# Label spans per key: labels after each delivery, numbered by their changes.
+LABEL_HISTORY_SQL = f"""
+WITH f AS (SELECT loan_sequence_number AS k, delivered_at AS t, {FLAG_SQL} AS flag FROM performance),
+known AS (
+  SELECT DISTINCT k, t, count(*) OVER w AS n, avg(flag) OVER w AS rate
+  FROM f WINDOW w AS (PARTITION BY k ORDER BY t RANGE UNBOUNDED PRECEDING)
+),
+changes AS (
+  SELECT *, coalesce((rate >= 0.5) <> lag(rate >= 0.5) OVER (PARTITION BY k ORDER BY t), true) AS changed FROM known
+)
+SELECT k AS loan_sequence_number, t AS valid_from, lead(t) OVER (PARTITION BY k ORDER BY t) AS valid_to,
+       CAST(rate >= 0.5 AS INTEGER) AS label, CAST(n AS BIGINT) AS known_rows, rate AS default_rate
+FROM changes WHERE changed
+"""
+
 
 def select_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key, raw delinquency status and zero-balance code of every monthly row."""
@@ -225,3 +240,8 @@ def project_default_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loan_default_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan key: default share and label, computed without storing."""
     return labels.loan_labels(_performance(spark, tables_dir))
+
+
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan key, the spans of time in which its default label stayed the same."""
+    return labels.label_history(_performance(spark, tables_dir))

@@ -26,6 +26,8 @@ from loanrisk.sources import sinks, tables, text
 # Inverse regularization strengths tried by cross-validation.
 CV_CANDIDATES = [0.1, 1.0, 10.0]
 CV_FOLDS = 3
+# Folds whose fitted weights are compared.
+COEFFICIENT_FOLDS = 5
 # Fits submitted at the same time during cross-validation.
 CV_PARALLELISM = 3
 
@@ -188,6 +190,46 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def model_coefficients_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted weights for each left-out fold of loans and each regularization strength.
+
+    A loan's fold is the CRC-32 checksum of its key modulo the number of folds. A
+    fold whose other rows hold a single class gives no rows.
+    """
+    training, indicators = _training(spark, tables_dir)
+    with_folds = model_ops.assemble(training, indicators, keep=[KEY, "label"]).withColumn(
+        "fold", (F.crc32(KEY) % COEFFICIENT_FOLDS).cast("int")
+    )
+    assembled, _ = model_ops.persist_sized(with_folds)
+    names = [*model_ops.predictor_names(indicators), "(intercept)"]
+
+    def fit(fold: int, candidate: float) -> list[tuple]:
+        try:
+            fitted = model_ops.fit_default_model(assembled.where(F.col("fold") != fold), inverse_strength=candidate)
+        except ValueError:
+            return []
+        weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+        return [(fold, candidate, name, weight) for name, weight in zip(names, weights)]
+
+    tasks = [(k, c) for k in range(COEFFICIENT_FOLDS) for c in CV_CANDIDATES]
+    try:
+        with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+            results = list(pool.map(inheritable_thread_target(lambda t: fit(*t)), tasks))
+    finally:
+        assembled.unpersist()
+    return spark.createDataFrame(
+        [row for rows in results for row in rows],
+        "fold int, inverse_strength double, feature string, coefficient double",
+    )
+
+
+def next_quarter_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the current quarter's model on next-quarter loans whose outcome is known."""
+    path = f"{work_dir(spark, 'next_quarter_backtest')}/scores"
+    score_new_loans(spark, tables_dir).write.parquet(path)
+    return metrics.backtest(spark.read.parquet(path), _labels(spark, tables_dir), KEY)
+
+
 def score_new_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score next-quarter loans from raw text with the stored statistics and model.
 

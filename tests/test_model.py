@@ -1,5 +1,7 @@
 """The default model against an independent Newton solver, plus its guards."""
 
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 import pytest
@@ -124,3 +126,68 @@ def test_cross_validation_reports_every_candidate(spark, sf001):
     assert all(0.0 <= r["mean_auc"] <= 1.0 and r["mean_log_loss"] > 0 for r in rows)
     best = max(rows, key=lambda r: r["mean_auc"])
     assert best["chosen"]
+
+
+def test_coefficients_by_fold_match_newton_solver(spark, sf001, training):
+    from loanrisk.plans import model_jobs
+
+    rows, stats = training
+    got = model_jobs.model_coefficients_by_fold(spark, sf001).toPandas()
+    assert len(got) == 5 * 3 * (len(model.predictor_names(stats.indicator_names())) + 1)
+    data = model.assemble(rows, stats.indicator_names()).select(
+        vector_to_array("features").alias("x"), "label", "loan_sequence_number"
+    ).toPandas()
+    fold = data["loan_sequence_number"].map(lambda k: zlib.crc32(k.encode()) % 5)
+    for k, strength in [(0, 0.1), (2, 1.0), (4, 10.0)]:
+        rest = data[fold != k]
+        expected, _ = _newton(np.array(rest["x"].tolist()), rest["label"].to_numpy(float), strength)
+        found = got[(got["fold"] == k) & (got["inverse_strength"] == strength)]["coefficient"]
+        assert np.allclose(found, expected, rtol=1e-2, atol=1e-3)
+
+
+def test_stored_predictions_match_newton_solver(spark, sf001, training):
+    from loanrisk.plans import model_jobs
+
+    rows, stats = training
+    data = model.assemble(rows, stats.indicator_names()).select(vector_to_array("features").alias("x"), "label").toPandas()
+    _, expected = _newton(np.array(data["x"].tolist()), data["label"].to_numpy(float))
+    got = model_jobs.default_predictions(spark, sf001).toPandas()
+    assert np.allclose(np.sort(got["probability"]), np.sort(expected), atol=1e-4)
+
+
+def test_new_loans_are_scored_and_backtested_with_the_old_fit(spark, sf001, training):
+    from loanrisk.plans import model_jobs
+    from loanrisk.sources import text
+
+    rows, stats = training
+    x = lambda df: np.array(df.select(vector_to_array("features").alias("x")).toPandas()["x"].tolist())
+    old = model.assemble(rows, stats.indicator_names())
+    weights, _ = _newton(x(old), old.select("label").toPandas()["label"].to_numpy(float))
+    new = origination.transform(text.origination_records(tables.origination_text(spark, sf001)), stats)
+    new = model.assemble(new, stats.indicator_names(), keep=["loan_sequence_number"])
+    expected = 1 / (1 + np.exp(-np.hstack([x(new), np.ones((new.count(), 1))]) @ weights))
+    got = model_jobs.score_new_loans(spark, sf001).toPandas()
+    assert np.allclose(np.sort(got["probability"]), np.sort(expected), atol=1e-4)
+
+    outcome = labels.loan_labels(tables.performance(spark, sf001)).toPandas().dropna(subset="loan_sequence_number")
+    known = got.merge(outcome, on="loan_sequence_number")
+    result = model_jobs.next_quarter_backtest(spark, sf001).first()
+    assert (result["scored_rows"], result["evaluated_rows"]) == (len(got), len(known))
+    assert result["positives"] == known["label"].sum()
+    if len(known):
+        assert result["mean_probability"] == pytest.approx(known["probability"].mean(), rel=1e-3)
+        assert result["accuracy"] == pytest.approx((known["prediction"] == known["label"]).mean(), abs=1e-3)
+
+
+def test_backtest_counts_repeats_and_needs_both_classes_for_auc(spark):
+    # Made-up scores: one loan scored twice, one without an outcome, one without a key.
+    scores = spark.createDataFrame(
+        [("a", 0.9, 1), ("a", 0.9, 1), ("b", 0.2, 0), ("c", 0.4, 0), (None, 0.5, 0)],
+        "k string, probability double, prediction int",
+    )
+    outcome = spark.createDataFrame([("a", 1), ("b", 0), (None, 1)], "k string, label int")
+    row = metrics.backtest(scores, outcome, "k").first()
+    assert (row["scored_rows"], row["evaluated_rows"], row["positives"], row["auc"], row["accuracy"]) == (5, 3, 2, 1.0, 1.0)
+    empty = metrics.backtest(scores, outcome.where("false"), "k").first()
+    assert (empty["scored_rows"], empty["evaluated_rows"], empty["auc"], empty["observed_rate"]) == (5, 0, None, None)
+    assert metrics.backtest(scores, outcome.where("k = 'a'"), "k").first()["auc"] is None
