@@ -78,6 +78,17 @@ def test_later_copies_of_long_line_runs_go(spark):
     assert got == {0: (0, texts[0]), 1: (8, f"{short}\n\nnew"), 2: (0, None), 3: (0, ""), 4: (0, short), 5: (16, ""), 6: (0, "a\nb")}
 
 
+def test_line_runs_with_gaps_repeated_rows_and_repeated_ids(spark):
+    rng = random.Random(5)
+    lines = [_text(rng, 9) for _ in range(8)]
+    run, gap = "\n".join(lines), "\n".join([*lines[:4], "only here", *lines[4:]])
+    rows = [(1, run), (2, gap), (3, run), (3, run), (3, "other\n" + run), (None, run), (4, "x\ny")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in delete_repeated_lines(table).select("doc_id", "n_deleted", "text").collect()]
+    want = [(1, 0, run), (2, 0, gap), (3, 8, ""), (3, 8, ""), (3, 8, "other"), (None, 0, run), (4, 0, "x\ny")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("copies", [0, 700])
 def test_neighbours_equal_a_full_scan(spark, copies):
     rng = np.random.default_rng(4)
