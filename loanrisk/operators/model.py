@@ -55,10 +55,13 @@ def predictor_names(indicators: list[str]) -> list[str]:
     return list(indicators) + list(schema.NUMERIC_FEATURE_COLUMNS)
 
 
-def feature_vector(indicators: list[str]) -> Column:
-    """All predictors as one dense vector (the key and default rate stay outside)."""
+def feature_vector(indicators: list[str], further: list[str] | None = None) -> Column:
+    """All predictors as one dense vector (the key and default rate stay outside).
+
+    ``further`` names numeric columns that follow the features.
+    """
     parts = [F.col("indicators")[k].cast("double") for k in indicators]
-    parts += [F.col(c).cast("double") for c in schema.NUMERIC_FEATURE_COLUMNS]
+    parts += [F.col(c).cast("double") for c in [*schema.NUMERIC_FEATURE_COLUMNS, *(further or [])]]
     return array_to_vector(F.array(*parts))
 
 

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.operators import early_warning
 from loanrisk.operators import labels as label_ops
 from loanrisk.operators import metrics
 from loanrisk.operators import model as model_ops
@@ -257,6 +258,27 @@ def score_with_stored(
     return model_ops.score(model, assembled, [KEY])
 
 
+def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every open loan with its chance of a default month in the next twelve months.
+
+    The model learns from all open months whose next twelve months are known. Both
+    these rows and the scores are stored.
+    """
+    base = work_dir(spark, "early_warning_scores")
+    features, indicators = _features(spark, tables_dir)
+    months = early_warning.open_months(tables.performance(spark, tables_dir))
+    months = months.where(f"month = latest or month <= latest - {early_warning.HORIZON}")
+    vector = model_ops.feature_vector(indicators, early_warning.LATENESS).alias(model_ops.FEATURES)
+    rows = months.withColumn("current", F.expr("month = latest")).join(features, KEY)
+    keep = [KEY, "monthly_reporting_period", *early_warning.LATENESS]
+    rows.select("current", *keep, "label", vector).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    model = model_ops.fit_default_model(rows.where("not current").select("label", model_ops.FEATURES))
+    scores = model_ops.score(model, rows.where("current"), keep).drop("prediction")
+    scores.write.parquet(f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")
+
+
 def assemble_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows as the key, the predictor values in model order and the label.
 

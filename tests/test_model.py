@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from loanrisk.operators import labels, metrics, model, origination
+from loanrisk.operators import early_warning, labels, metrics, model, origination
+from loanrisk.plans import model_jobs
 from loanrisk.sources import tables
 
 
@@ -117,8 +118,6 @@ def test_unseen_category_encodes_as_zeros(spark, sf001):
 
 
 def test_cross_validation_reports_every_candidate(spark, sf001):
-    from loanrisk.plans import model_jobs
-
     rows = model_jobs.default_model_cross_validation(spark, sf001).collect()
     assert [r["inverse_strength"] for r in rows] == model_jobs.CV_CANDIDATES
     assert all(r["folds"] == model_jobs.CV_FOLDS for r in rows)
@@ -129,8 +128,6 @@ def test_cross_validation_reports_every_candidate(spark, sf001):
 
 
 def test_coefficients_by_fold_match_newton_solver(spark, sf001, training):
-    from loanrisk.plans import model_jobs
-
     rows, stats = training
     got = model_jobs.model_coefficients_by_fold(spark, sf001).toPandas()
     assert len(got) == 5 * 3 * (len(model.predictor_names(stats.indicator_names())) + 1)
@@ -146,8 +143,6 @@ def test_coefficients_by_fold_match_newton_solver(spark, sf001, training):
 
 
 def test_stored_predictions_match_newton_solver(spark, sf001, training):
-    from loanrisk.plans import model_jobs
-
     rows, stats = training
     data = model.assemble(rows, stats.indicator_names()).select(vector_to_array("features").alias("x"), "label").toPandas()
     _, expected = _newton(np.array(data["x"].tolist()), data["label"].to_numpy(float))
@@ -156,7 +151,6 @@ def test_stored_predictions_match_newton_solver(spark, sf001, training):
 
 
 def test_new_loans_are_scored_and_backtested_with_the_old_fit(spark, sf001, training):
-    from loanrisk.plans import model_jobs
     from loanrisk.sources import text
 
     rows, stats = training
@@ -191,3 +185,23 @@ def test_backtest_counts_repeats_and_needs_both_classes_for_auc(spark):
     empty = metrics.backtest(scores, outcome.where("false"), "k").first()
     assert (empty["scored_rows"], empty["evaluated_rows"], empty["auc"], empty["observed_rate"]) == (5, 0, None, None)
     assert metrics.backtest(scores, outcome.where("k = 'a'"), "k").first()["auc"] is None
+
+
+def test_early_warning_scores_match_newton_solver(spark, sf001):
+    o = tables.origination(spark, sf001)
+    stats = origination.fit_feature_stats(o)
+    months = early_warning.open_months(tables.performance(spark, sf001))
+    vector = vector_to_array(model.feature_vector(stats.indicator_names(), ["months_late", "late_months"]))
+    rows = months.join(origination.transform(o, stats), "loan_sequence_number").select(
+        "loan_sequence_number", "month", "latest", "label", vector.alias("x")
+    )
+    rows = rows.toPandas()
+    known, now = rows[rows["month"] <= rows["latest"] - 12], rows[rows["month"] == rows["latest"]]
+    weights, _ = _newton(np.array(known["x"].tolist()), known["label"].to_numpy(float))
+    x = np.array(now["x"].tolist())
+    expected = now[["loan_sequence_number"]].assign(p=1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))))
+    got = model_jobs.early_warning_scores(spark, sf001).toPandas()
+    order = lambda df, p: df.sort_values(["loan_sequence_number", p])
+    got, expected = order(got, "probability"), order(expected, "p")
+    assert got["loan_sequence_number"].tolist() == expected["loan_sequence_number"].tolist()
+    assert np.allclose(got["probability"], expected["p"], rtol=1e-3, atol=1e-4)
