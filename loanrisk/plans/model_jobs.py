@@ -9,7 +9,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,6 +191,28 @@ def default_model_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def challenger_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare boosted trees with the logistic regression on loans that neither has seen.
+
+    A fifth of the loans, chosen by a hash of the key, is held out with all its rows;
+    both models learn from the rest. One row per model: held-out rows, positives, exact
+    AUC, mean log-loss and accuracy.
+    """
+    training, indicators = _training(spark, tables_dir)
+    path = f"{work_dir(spark, 'challenger_model_comparison')}/rows"
+    model_ops.assemble(training, indicators, keep=[KEY, "label"]).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("held_out", F.pmod(F.xxhash64(KEY), F.lit(5)) == 0)
+    known, held_out = rows.where("not held_out"), rows.where("held_out")
+    trees = GBTClassifier(featuresCol=model_ops.FEATURES, maxIter=30, maxDepth=4, stepSize=0.1, seed=1)
+    models = {"logistic_regression": model_ops.fit_default_model(known), "boosted_trees": trees.fit(known)}
+    results = [
+        metrics.evaluation(spark, model_ops.score(model, held_out, ["label"])).withColumn("model", F.lit(name))
+        for name, model in models.items()
+    ]
+    result = results[0].union(results[1]).withColumnRenamed("training_rows", "held_out_rows")
+    return result.select("model", *[c for c in result.columns if c != "model"])
+
+
 def model_coefficients_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted weights for each left-out fold of loans and each regularization strength.
 

@@ -205,3 +205,13 @@ def test_early_warning_scores_match_newton_solver(spark, sf001):
     got, expected = order(got, "probability"), order(expected, "p")
     assert got["loan_sequence_number"].tolist() == expected["loan_sequence_number"].tolist()
     assert np.allclose(got["probability"], expected["p"], rtol=1e-3, atol=1e-4)
+
+
+def test_challenger_is_compared_on_unseen_loans(spark, sf001, training):
+    rows, _ = training
+    held_out = rows.where(F.pmod(F.xxhash64("loan_sequence_number"), F.lit(5)) == 0).agg(F.count("*"), F.sum("label")).first()
+    got = {r["model"]: r for r in model_jobs.challenger_model_comparison(spark, sf001).collect()}
+    assert set(got) == {"logistic_regression", "boosted_trees"}
+    for r in got.values():
+        assert (r["held_out_rows"], r["positives"]) == tuple(held_out)
+        assert 0 <= r["auc"] <= 1 and r["log_loss"] > 0 and r["accuracy"] > 0.5
