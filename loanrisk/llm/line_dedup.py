@@ -6,8 +6,10 @@ suffixes that share a prefix of n lines form an interval. The first suffix of an
 interval by document and line keeps its lines, and the lines of the others go.
 
 A run counts once it has ``min_words`` words. For each line the shortest run from
-there on that has so many words is looked up, so that the depth of the array never
-exceeds ``min_words`` lines; longer repeated runs are unions of such short ones.
+there on that has so many words is looked up, and the shortest one that ends there, so
+that the depth of the array never exceeds ``min_words`` lines. Longer repeated runs are
+unions of such short ones: the runs from a line on leave out only last lines with too
+few words of their own, and the runs that end at these cover them.
 Lines that occur once end every run, so only repeated lines are ranked, and of these
 only the ones that lie in a run.
 """
@@ -52,19 +54,24 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _in_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """The lines that lie in a run of ``min_words`` words without a gap.
 
-    Adds ``run``, the lines from here on that make up so many words; null where a gap
-    or the end of the text comes before.
+    Adds ``run``, the lines from here on that make up so many words, and ``back``, the
+    lines up to here that do; null where a gap or an end of the text comes before.
+    ``back`` is also null where it names the same lines as the ``run`` of their first one.
     """
     by_place = Window.partitionBy(DOC).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     ahead = Window.partitionBy(DOC).orderBy("before").rangeBetween(0, min_words - 1)
+    behind = Window.partitionBy(DOC).orderBy("after").rangeBetween(1 - min_words, 0)
     return (
         lines.repartition(*DOC)
         .dropDuplicates([*DOC, "place"])
-        .withColumn("before", F.sum("words").over(by_place) - F.col("words"))
+        .withColumn("after", F.sum("words").over(by_place))
+        .withColumn("before", F.col("after") - F.col("words"))
         .withColumns({"n": F.count("*").over(ahead), "last": F.max("place").over(ahead), "sum": F.sum("words").over(ahead)})
         .withColumn("run", F.expr(f"if(sum >= {min_words} and last = place + n - 1, int(n), null)"))
+        .withColumns({"n": F.count("*").over(behind), "first": F.min("place").over(behind), "sum": F.sum("words").over(behind)})
+        .withColumn("back", F.expr(f"if(sum - words >= {min_words} and first = place - n + 1, int(n), null)"))
         .withColumn("covered", F.max(F.expr("place + run")).over(by_place))
-        .where("covered > place")
+        .where("covered > place or back is not null")
     )
 
 
@@ -74,11 +81,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ranks = _ranked(lines, ["id", "id2"])
     suffixes = store(
         _in_runs(lines.join(ranks, ["id", "id2"]), min_words).select(
-            *DOC, "place", "line", "run", F.array("rank").alias("ranks")
+            *DOC, "place", "line", "run", "back", F.array("rank").alias("ranks")
         ),
         "suffixes",
     )
-    deepest = suffixes.agg(F.max("run")).first()[0] or 1
+    deepest = suffixes.agg(F.max(F.greatest("run", "back"))).first()[0] or 1
     level = 0
     while 2 << level <= deepest:
         ahead = Window.partitionBy(DOC).orderBy("place").rangeBetween(1 << level, 1 << level)
@@ -88,7 +95,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         ranks = _ranked(pairs.where("here is not null and next is not null"), ["here", "next"])
         suffixes = store(
             pairs.join(ranks, ["here", "next"], "left").select(
-                *DOC, "place", "line", "run", F.array_append("ranks", F.col("rank")).alias("ranks")
+                *DOC, "place", "line", "run", "back", F.array_append("ranks", F.col("rank")).alias("ranks")
             ),
             "suffixes",
         )
@@ -97,10 +104,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # Two overlapping prefixes of 2**level lines, from the first line on and up to
     # the last one, fix all lines of a run: they name its interval.
     level = F.floor(F.log2("run")).cast("int")
-    runs = suffixes.where("run is not null").withColumns(
+    ranks = suffixes.select(*DOC, "place", "ranks")
+    ahead = suffixes.where("run is not null").select(*DOC, "place", "run", "ranks")
+    behind = suffixes.where("back is not null").select(*DOC, F.expr("place - back + 1 AS place"), F.col("back").alias("run"))
+    runs = ahead.unionByName(behind.join(ranks, [*DOC, "place"])).withColumns(
         {"level": level, "last": F.col("place") + F.col("run") - F.pow(F.lit(2), level).cast("int")}
     )
-    tails = suffixes.select(*DOC, F.col("place").alias("last"), F.col("ranks").alias("tail"))
+    tails = ranks.select(*DOC, F.col("place").alias("last"), F.col("ranks").alias("tail"))
     runs = runs.join(tails, [*DOC, "last"]).select(
         *DOC, "place", "run", F.get("ranks", "level").alias("head"), F.get("tail", "level").alias("tail")
     )

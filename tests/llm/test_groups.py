@@ -89,6 +89,30 @@ def test_line_runs_with_gaps_repeated_rows_and_repeated_ids(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_short_last_line_of_a_repeated_run_goes(spark):
+    rng = random.Random(6)
+    run = f"{_text(rng, 60)}\n{_text(rng, 3)}"
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_lines(_docs(spark, [run, f"new\n{run}\nend"])).collect()}
+    assert got == {0: run, 1: "new\nend"}
+
+
+def test_line_runs_of_unequal_lines_equal_brute_force(spark):
+    rng = random.Random(7)
+    lines = [_text(rng, n) for n in (1, 1, 2, 3, 5, 8, 11, 14)]
+    texts = [[rng.choice(lines) for _ in range(rng.randrange(1, 25))] for _ in range(40)]
+    seen, gone = set(), {i: set() for i in range(len(texts))}
+    for i, text in enumerate(texts):
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                run = tuple(text[a:b])
+                if len(" ".join(run).split(" ")) >= 12:
+                    gone[i] |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
+    docs = _docs(spark, ["\n".join(text) for text in texts])
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_lines(docs, 12).collect()}
+    assert got == {i: "\n".join(x for n, x in enumerate(text) if n not in gone[i]) for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("copies", [0, 700])
 def test_neighbours_equal_a_full_scan(spark, copies):
     rng = np.random.default_rng(4)
