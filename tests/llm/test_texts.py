@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from loanrisk.llm import toxicity
 from loanrisk.llm.html_text import main_text
 from loanrisk.llm.language_id import fit_languages, predict_languages
 from loanrisk.llm.mixing import draw_shards, mix_sources, mixed_texts, permute, taken_words, targets
@@ -47,6 +48,21 @@ def test_toxic_words_are_learned_and_found_in_long_texts(spark):
     assert score[1002] > 0.5 > score[1003] and score[1000] == score[1001] < 0.5
 
 
+@pytest.mark.parametrize("block_words", [3, 2_000_000])
+def test_every_word_has_its_own_toxicity(spark, monkeypatch, block_words):
+    monkeypatch.setattr(toxicity, "BLOCK_WORDS", block_words)
+    rng = random.Random(6)
+    rows = [(i, _words(rng, 60) + " nastyword" * (i % 4 == 0) + " " + _words(rng, 9), int(i % 4 == 0)) for i in range(400)]
+    # The first 20 bits of these words' hashes are those of "nastyword".
+    alike = ["pkdjg", "nznnj", "yqkmu", "osgpw", "bsinz", "mjnqz"]
+    rows += [(1000 + i, f"{_words(rng, 20)} {word} {_words(rng, 20)}", None) for i, word in enumerate([*alike, "nastyword"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs)
+    score = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
+    assert [score[1000 + i] > 0.5 for i in range(7)] == [False] * 6 + [True]
+    assert (len(model.blocks) > 1) == (block_words == 3)
+
+
 def test_quality_follows_the_look_of_a_text(spark):
     rng = random.Random(3)
     rows = [(i, _words(rng, 50) if i % 3 else _words(rng, 50).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(300)]
