@@ -18,9 +18,14 @@ from loanrisk.llm.storage import read_table, store
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set each document's language as predicted; documents without a letter go."""
-    found = predict_languages(docs, fit_languages(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Set each document's language as predicted; documents without a letter go.
+
+    If no document has a language to learn from, all others stay, as of unknown language.
+    """
+    model = fit_languages(docs)
+    found = predict_languages(docs, model, keep=tuple(docs.columns))
+    has_letter = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
+    return found.where(has_letter).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import identify_languages
 from loanrisk.llm import toxicity
 from loanrisk.llm.html_text import main_text
 from loanrisk.llm.language_id import fit_languages, predict_languages
@@ -33,6 +34,12 @@ def test_languages_are_told_apart_by_their_letters(spark):
     assert {r["lang_pred"] for r in predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 + 3", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [tuple(r) for r in identify_languages(spark, docs, "").collect()] == [(1, "some words", "und")]
+
+
 def test_toxic_words_are_learned_and_found_in_long_texts(spark):
     rng = random.Random(2)
     rows = []
