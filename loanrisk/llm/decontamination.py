@@ -19,6 +19,7 @@ which bounds what is broadcast; one pass over the documents serves one block.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,18 +32,23 @@ MISS = 1e-9
 SKETCH_BLOCK = 1_000_000
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of the distinct word shingles of a text, in order of first occurrence.
+def _words(text: Column) -> Column:
+    """The words of a text: runs of letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
-    Words are runs of letters and digits in lower case. The words are bound to a
-    lambda variable, so that each text is split once.
+
+def _shingles(words: Column, widths: Iterable[int] = (SHINGLE_WORDS,), least: int = 0) -> Column:
+    """Hashes of the distinct shingles of ``widths`` words, in order of first occurrence.
+
+    With ``least`` 1, fewer words than a width make one shingle of their own length. The
+    words are bound to a lambda variable, so that each text is split once.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    each = lambda w: F.slice(
-        F.transform(w, lambda _, i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE_WORDS)))),
+    of_width = lambda w, width: F.slice(
+        F.transform(w, lambda _, i: F.xxhash64(*(F.get(w, i + k) for k in range(width)))),
         1,
-        F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0)),
+        F.greatest(F.size(w) - (width - 1), F.lit(least)),
     )
+    each = lambda w: F.concat(*(of_width(w, width) for width in widths))
     return F.array_distinct(F.get(F.transform(F.array(words), each), F.lit(0)))
 
 
@@ -51,32 +57,35 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> D
 
     Returns doc_id, item_id, n_item (distinct 5-word shingles of the item), n_shared
     (those in the document) and containment = n_shared / n_item, which is at least
-    ``threshold``. Texts with fewer than five words, null texts and null ids have no
-    pairs: so few words occur anywhere. Repeated rows give one pair. Other columns of
+    ``threshold``. An item with fewer than five words is one shingle of its own length.
+    Texts without words, null texts and null ids have no pairs. Repeated rows give one pair. Other columns of
     either table are ignored.
     """
     docs = docs.select(F.col("doc_id"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
     largest_sketch = math.ceil(math.log(MISS) / math.log(1 - threshold)) if threshold < 1 else 1
     sets = store(
-        items.select("item_id", _shingles(F.col("text").cast("string")).alias("item"))
+        items.select("item_id", _words(F.col("text").cast("string")).alias("words"))
+        .select("item_id", _shingles(F.col("words"), least=1).alias("item"), F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width"))
         .where("item_id is not null and size(item) > 0")
         .distinct(),
         "items",
     )
+    widths = sorted({SHINGLE_WORDS, *(r["width"] for r in sets.select("width").distinct().collect())})
+    doc_shingles = _shingles(_words(F.col("text")), widths)
     size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("item"))))
     k = F.least(F.floor(F.round((1 - threshold) * size_class, 6)) + 1, F.lit(largest_sketch)).cast("int")
     sketches = store(
         sets.select("item_id", F.explode(F.slice(F.array_sort("item"), 1, k)).alias("hash")), "sketches"
     )
     blocks = math.ceil(sketches.count() / SKETCH_BLOCK) or 1
-    hashes = docs.select("doc_id", F.explode(_shingles(F.col("text"))).alias("hash"))
+    hashes = docs.select("doc_id", F.explode(doc_shingles).alias("hash"))
     in_block = lambda b: sketches.where(F.pmod(F.hash("hash"), F.lit(blocks)) == b)
     found = [hashes.join(F.broadcast(in_block(b)), "hash").select("doc_id", "item_id") for b in range(blocks)]
     candidates = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
     candidates = store(candidates, "candidates")
     return (
         docs.join(candidates, "doc_id")
-        .select("doc_id", _shingles(F.col("text")).alias("doc"), "items")
+        .select("doc_id", doc_shingles.alias("doc"), "items")
         .select("doc_id", "doc", F.explode("items").alias("item_id"))
         .join(sets, "item_id")
         .select(

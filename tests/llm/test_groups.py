@@ -57,6 +57,14 @@ def test_near_duplicates_equal_all_pairs_comparison(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_items_of_few_words_are_found(spark):
+    items = spark.createDataFrame(enumerate(["Blue whale", "四十二です", "one two three four", "...", "whale"]), "item_id long, text string")
+    texts = ["the blue, whale sings a long song", "whale blue", "答え：四十二です。", "One two three four", "one two three five four", "blue"]
+    got = leaked_items(_docs(spark, texts), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (0, 4), (1, 4), (2, 1), (3, 2)]
+    assert all(r["n_item"] == r["n_shared"] == 1 for r in got)
+
+
 def test_short_items_are_found_in_long_documents(spark):
     rng = random.Random(2)
     items = [_text(rng, n) for n in (5, 12, 40, 300)] + ["too short", None, ""]
