@@ -38,7 +38,7 @@ from loanrisk.llm.words import mix, seeds, shingle_sets
 # MinHash values in a band; a table key has twice as many.
 BAND_ROWS = 2
 # Largest accepted chance that a pair at the threshold shares no table.
-MISS = 1e-3
+MISS = 1e-6
 # Pivots that a document still apart after the first round meets over all its buckets.
 LATER_PIVOTS = 288
 SKETCH = [f"s{i}" for i in range(16)]

@@ -9,7 +9,7 @@ import pytest
 from loanrisk.llm.decontamination import leaked_items
 from loanrisk.llm.graph import connected_components
 from loanrisk.llm.line_dedup import delete_repeated_lines
-from loanrisk.llm.near_dedup import near_duplicate_groups
+from loanrisk.llm.near_dedup import BAND_ROWS, bands_for, near_duplicate_groups
 from loanrisk.llm.nearest_neighbours import nearest_neighbours
 
 DOCS = "doc_id long, text string, id string, left string"
@@ -57,6 +57,12 @@ def test_near_duplicates_equal_all_pairs_comparison(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_pairs_at_the_threshold_are_compared(percent):
+    no_band_agrees = (1 - (percent / 100) ** BAND_ROWS) ** bands_for(percent)
+    assert 1 - (1 - no_band_agrees) ** 2 <= 1e-6
+
+
 def test_items_of_few_words_are_found(spark):
     items = spark.createDataFrame(enumerate(["Blue whale", "四十二です", "one two three four", "...", "whale"]), "item_id long, text string")
     texts = ["the blue, whale sings a long song", "whale blue", "答え：四十二です。", "One two three four", "one two three five four", "blue"]
