@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.decontamination import leaked_items
+from loanrisk.llm.hard_negatives import hard_negatives
 from loanrisk.llm.html_text import extract_text
+from loanrisk.llm.importance import resample
 from loanrisk.llm.language_id import fit_languages, predict_languages
 from loanrisk.llm.line_dedup import delete_repeated_lines
 from loanrisk.llm.mixing import mix_sources, taken_words
 from loanrisk.llm.near_dedup import near_duplicate_groups
 from loanrisk.llm.nearest_neighbours import nearest_neighbours
+from loanrisk.llm.ngram_join import similar_documents
 from loanrisk.llm.quality import fit_quality, score_quality
 from loanrisk.llm.storage import read_table
 from loanrisk.llm.token_files import read_token_digests, write_tokens
@@ -108,3 +111,30 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, on components in steps of 1/256.
+
+    Every seventh vector gets the next of the ten labels first, so that close rows of
+    different labels occur.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = ~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite)
+    vectors = vectors.select("vec_id", label.alias("label"), steps.alias("embedding"))
+    mined = hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+    scores = {c: F.col(c).cast("long") for c in ("positive_score", "negative_score")}
+    return mined.withColumns(scores)
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents whose words are most like those of the benchmark."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, percent=10, min_words=20, max_words=1)
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the group it is linked with at 3-word shingles and 90% similarity."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
