@@ -5,16 +5,17 @@ No link between different sets is lost:
 
 1. Two linked sets of at most s n-grams each differ in no more than a number d of n-grams
    that follows from s and the threshold. Each set is cut by hash into more than d segments,
-   so linked sets agree in at least one whole segment. Equal segments make a bucket.
-2. The sets of a bucket are ordered by one order of their n-grams, the commonest first, and
+   so linked sets agree in at least one whole segment. Sets that agree in a segment, directly
+   or through others, are a family; most families are the edited copies of one text.
+2. The sets of a family are ordered by one order of their n-grams, the commonest first, and
    stored in a prefix tree. One descent carries all sets along that can still link with some
    set below: they share the overlap counted so far, and a subtree is left as soon as the
    n-grams that remain cannot reach the threshold any more.
 
 Only groups of linked documents are asked for, so a set no longer meets those of its own
-group. Large buckets are cut into blocks: a first round joins each set in one block, which
-brings most copies together, and the last round lets the sets outside a bucket's largest
-group meet all its blocks. Texts with equal sets are one set in these steps.
+group. Large families are cut into blocks: two rounds join each set within one block, which
+brings most copies together, and a last one lets the sets outside the family's largest group
+meet all its blocks. Texts with equal sets are one set in these steps.
 """
 
 from __future__ import annotations
@@ -82,15 +83,21 @@ def _digest(grams: np.ndarray) -> int:
 
 
 def _describe(width: int, percent: int):
-    """Arrow function: set size, digest of the set and segment keys per document."""
+    """Arrow function: set size, digest of the set and segment keys per document.
+
+    Of the equal sets that a task meets, only the first has keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = {None}
         for batch in batches:
             sizes, digests, keys = [], [], []
             for grams in shingle_sets(batch["text"], width):
+                digest = _digest(grams) if len(grams) else None
                 sizes.append(len(grams))
-                digests.append(_digest(grams) if len(grams) else None)
-                keys.append(segment_keys(grams, percent) if len(grams) else np.zeros(0, np.uint64))
+                digests.append(digest)
+                keys.append(np.zeros(0, np.uint64) if digest in met else segment_keys(grams, percent))
+                met.add(digest)
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -219,7 +226,7 @@ def _link(percent: int):
 
 
 def _merge(groups: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Join the ``groups`` (digest, component) that a link within a block of ``members`` connects."""
+    """Join the components of ``groups`` that a link within a block of ``members`` connects."""
     total = members.agg(F.sum("n_shingles")).first()[0]
     if not total:
         return groups
@@ -227,31 +234,45 @@ def _merge(groups: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
     pile = F.pmod(F.xxhash64("block"), F.lit(total // PILE_GRAMS + 1))
     links = store(piled.groupBy(pile.alias("pile")).applyInArrow(_link(percent), "a long, b long"), "links")
     roots = connected_components(links).withColumnRenamed("node", "component")
-    merged = groups.join(roots, "component", "left")
-    return store(merged.select("digest", "n_shingles", F.coalesce("root", "component").alias("component")), "groups")
+    merged = groups.join(roots, "component", "left").withColumn("component", F.coalesce("root", "component"))
+    return store(merged.select(groups.columns), "groups")
+
+
+def _families(buckets: DataFrame) -> DataFrame:
+    """The digests that share a key, directly or through others: columns digest, family.
+
+    Each digest first takes the smallest one it shares a key with. That leaves few
+    different names to connect.
+    """
+    named = store(buckets.groupBy("digest").agg(F.min("first").alias("name")), "named")
+    placed = buckets.select("key", "digest").join(named, "digest").select("key", "name").distinct()
+    links = placed.join(placed.groupBy("key").agg(F.min("name").alias("b")), "key").where("name <> b")
+    roots = connected_components(links.select(F.col("name").alias("a"), "b")).withColumnRenamed("node", "name")
+    return named.join(roots, "name", "left").select("digest", F.coalesce("root", "name").alias("family"))
 
 
-def _contested(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components, with the bucket's numbers of blocks.
+def _contested(groups: DataFrame) -> DataFrame:
+    """Members of the families that hold several components, with the family's numbers of blocks.
 
     ``blocks`` cuts all members, ``chunks`` those outside the largest component.
     """
-    placed = buckets.join(groups, "digest")
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams"))
-    whole = parts.groupBy("key").agg(
+    parts = groups.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams"))
+    whole = parts.groupBy("family").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"),
         F.sum("n").alias("n"),
         F.max("n").alias("n_main"),
         F.sum("grams").alias("grams"),
+        F.max_by("grams", F.struct("n", "component")).alias("grams_main"),
     )
+    blocks = "CAST(ceil(greatest(({n}) / {sets}, ({grams}) / {size})) AS INT)"
+    limits = {"sets": BLOCK_SETS, "size": BLOCK_GRAMS}
     whole = whole.where("n > n_main").selectExpr(
-        "key",
+        "family",
         "main",
-        "n",
-        f"CAST(ceil(greatest(n / {BLOCK_SETS}, grams / {BLOCK_GRAMS})) AS INT) AS blocks",
-        f"CAST(ceil(greatest((n - n_main) / {BLOCK_SETS}, grams / n * (n - n_main) / {BLOCK_GRAMS})) AS INT) AS chunks",
+        blocks.format(n="n", grams="grams", **limits) + " AS blocks",
+        blocks.format(n="n - n_main", grams="grams - grams_main", **limits) + " AS chunks",
     )
-    return placed.join(whole, "key")
+    return groups.join(whole, "family")
 
 
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -272,17 +293,13 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     classes = store(
         described.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("low"), F.max("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys")),
+        .agg(F.min("doc_id").alias("low"), F.max("n_shingles").alias("n_shingles")),
         "classes",
     )
 
-    keys = classes.select("digest", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(
-        F.count("*").alias("n"), F.bit_xor("digest").alias("x"), F.bit_xor(F.xxhash64("digest")).alias("y")
-    )
-    # Of the buckets with the same members one is enough.
-    shared = shared.where("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
-    buckets = store(keys.join(shared, "key"), "buckets")
+    keys = described.select("digest", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+    buckets = store(keys.join(shared.where("first < last").select("key", "first"), "key"), "buckets")
 
     involved = classes.join(buckets.select("digest").distinct(), "digest").select("digest", "low", "n_shingles")
     involved = store(involved, "involved")
@@ -290,24 +307,24 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     sets = texts.mapInArrow(_sets(width), "digest long, grams binary").join(involved, "digest", "left_semi")
     sets = store(sets.dropDuplicates(["digest"]), "sets")
 
-    groups = involved.select("digest", "n_shingles", F.col("digest").alias("component"))
-    for first in (True, False):
-        members = _contested(buckets, groups)
-        members = members if first else members.where("blocks > 1")
-        home = members.groupBy("digest", "component", "n_shingles").agg(
-            F.max_by(F.struct("key", "blocks"), F.struct("n", "key")).alias("home")
-        )
-        block = F.pmod(F.xxhash64("digest", F.lit(first)), F.col("home.blocks"))
-        groups = _merge(groups, home.withColumn("block", F.xxhash64("home.key", block)), sets, percent)
-
-    members = _contested(buckets, groups).withColumns(
-        {"i": F.pmod(F.xxhash64("digest"), F.col("blocks")), "j": F.pmod(F.xxhash64("digest"), F.col("chunks"))}
-    )
-    everywhere = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - F.lit(1).cast("long")))
-    hosts = members.withColumn("j", everywhere("chunks"))
-    guests = members.where("component <> main").withColumn("i", everywhere("blocks"))
-    met = hosts.unionByName(guests).withColumn("block", F.xxhash64("key", "i", "j"))
-    groups = _merge(groups, met, sets, percent)
+    families = _families(buckets)
+    groups = involved.select("digest", "n_shingles", F.col("digest").alias("component")).join(families, "digest")
+    groups = store(groups, "groups")
+
+    whole = _contested(groups)
+    groups = _merge(groups, whole.withColumn("block", F.xxhash64("family", F.pmod("digest", "blocks"))), sets, percent)
+    # What follows concerns families of several blocks only: new blocks, then every pair of blocks.
+    large = whole.where("blocks > 1").select("family").distinct()
+    parted = _contested(groups.join(large, "family", "left_semi"))
+    block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
+    groups = _merge(groups, parted.withColumn("block", F.xxhash64("family", block)), sets, percent)
+
+    parted = _contested(groups.join(large, "family", "left_semi"))
+    parted = parted.withColumns({"i": F.pmod("digest", "blocks"), "j": F.pmod("digest", "chunks")})
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - F.lit(1).cast("long")))
+    hosts = parted.withColumn("j", every("chunks"))
+    guests = parted.where("component <> main").withColumn("i", every("blocks"))
+    groups = _merge(groups, hosts.unionByName(guests).withColumn("block", F.xxhash64("family", "i", "j")), sets, percent)
 
     named = groups.join(involved.select("digest", "low"), "digest")
     names = named.groupBy("component").agg(F.min("low").alias("name"))
