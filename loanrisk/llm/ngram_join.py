@@ -40,6 +40,8 @@ SPARE_SEGMENTS = 2
 BLOCK_SETS = 512
 BLOCK_GRAMS = 1 << 22
 PILE_GRAMS = 1 << 21
+# Words of 64 bits in the bitmap that keeps most other texts from being moved.
+BITMAP_WORDS = 1 << 20
 
 
 def band_of(size: int) -> tuple[int, int, int]:
@@ -230,7 +232,7 @@ def _merge(groups: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
     total = members.agg(F.sum("n_shingles")).first()[0]
     if not total:
         return groups
-    piled = members.join(sets, "digest").select("block", "component", "grams")
+    piled = members.join(sets.select("digest", "grams"), "digest").select("block", "component", "grams")
     pile = F.pmod(F.xxhash64("block"), F.lit(total // PILE_GRAMS + 1))
     links = store(piled.groupBy(pile.alias("pile")).applyInArrow(_link(percent), "a long, b long"), "links")
     roots = connected_components(links).withColumnRenamed("node", "component")
@@ -238,6 +240,20 @@ def _merge(groups: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
     return store(merged.select(groups.columns), "groups")
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in the one column of ``ids``.
+
+    Every task gets a bitmap of hashed ids. Its size does not depend on the number of ids:
+    with very many of them it only holds back fewer documents.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, CAST(place % 64 AS INT))")
+    marks = ids.select(place(ids[0]).alias("place")).select((F.col("place") / 64).cast("long").alias("word"), bit.alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    placed = docs.withColumn("place", place("doc_id")).withColumn("word", (F.col("place") / 64).cast("long"))
+    return placed.join(F.broadcast(marks), "word").where(bit.bitwiseAND(F.col("bits")) != 0).select(docs.columns)
+
+
 def _families(buckets: DataFrame) -> DataFrame:
     """The digests that share a key, directly or through others: columns digest, family.
 
@@ -303,28 +319,30 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
 
     involved = classes.join(buckets.select("digest").distinct(), "digest").select("digest", "low", "n_shingles")
     involved = store(involved, "involved")
-    texts = docs.join(involved, docs["doc_id"].eqNullSafe(involved["low"]), "left_semi")
-    sets = texts.mapInArrow(_sets(width), "digest long, grams binary").join(involved, "digest", "left_semi")
-    sets = store(sets.dropDuplicates(["digest"]), "sets")
-
     families = _families(buckets)
     groups = involved.select("digest", "n_shingles", F.col("digest").alias("component")).join(families, "digest")
     groups = store(groups, "groups")
 
-    whole = _contested(groups)
+    whole = store(_contested(groups), "families")
+
+    texts = _marked(docs, involved.select("low"))
+    texts = texts.join(involved, texts["doc_id"].eqNullSafe(involved["low"]), "left_semi")
+    sets = texts.mapInArrow(_sets(width), "digest long, grams binary").dropDuplicates(["digest"])
+    sets = store(sets.join(whole.select("digest", "blocks"), "digest"), "sets")
+
     groups = _merge(groups, whole.withColumn("block", F.xxhash64("family", F.pmod("digest", "blocks"))), sets, percent)
     # What follows concerns families of several blocks only: new blocks, then every pair of blocks.
-    large = whole.where("blocks > 1").select("family").distinct()
+    large, large_sets = (table.where("blocks > 1") for table in (whole, sets))
     parted = _contested(groups.join(large, "family", "left_semi"))
     block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
-    groups = _merge(groups, parted.withColumn("block", F.xxhash64("family", block)), sets, percent)
+    groups = _merge(groups, parted.withColumn("block", F.xxhash64("family", block)), large_sets, percent)
 
     parted = _contested(groups.join(large, "family", "left_semi"))
     parted = parted.withColumns({"i": F.pmod("digest", "blocks"), "j": F.pmod("digest", "chunks")})
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - F.lit(1).cast("long")))
     hosts = parted.withColumn("j", every("chunks"))
     guests = parted.where("component <> main").withColumn("i", every("blocks"))
-    groups = _merge(groups, hosts.unionByName(guests).withColumn("block", F.xxhash64("family", "i", "j")), sets, percent)
+    groups = _merge(groups, hosts.unionByName(guests).withColumn("block", F.xxhash64("family", "i", "j")), large_sets, percent)
 
     named = groups.join(involved.select("digest", "low"), "digest")
     names = named.groupBy("component").agg(F.min("low").alias("name"))
