@@ -33,7 +33,7 @@ COEFFICIENT_FOLDS = 5
 CV_PARALLELISM = 3
 
 
-def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+def loan_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     """The feature table computed in memory, with its indicator keys in model order."""
     o = tables.origination(spark, tables_dir)
     stats = orig.fit_feature_stats(o)
@@ -45,7 +45,7 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    features, indicators = _features(spark, tables_dir)
+    features, indicators = loan_features(spark, tables_dir)
     return model_ops.training_set(features, _labels(spark, tables_dir)), indicators
 
 
@@ -287,7 +287,7 @@ def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     these rows and the scores are stored.
     """
     base = work_dir(spark, "early_warning_scores")
-    features, indicators = _features(spark, tables_dir)
+    features, indicators = loan_features(spark, tables_dir)
     months = early_warning.open_months(tables.performance(spark, tables_dir))
     months = months.where(f"month = latest or month <= latest - {early_warning.HORIZON}")
     vector = model_ops.feature_vector(indicators, early_warning.LATENESS).alias(model_ops.FEATURES)
