@@ -63,3 +63,9 @@ def lag_micros(period: Column | str, delivered_at: Column | str) -> Column:
 def lag_days(period: Column | str, delivered_at: Column | str) -> Column:
     """Whole days (rounded down) from the end of ``period`` to ``delivered_at``."""
     return F.floor(lag_micros(period, delivered_at) / F.lit(MICROS_PER_DAY)).cast("int")
+
+
+def delivery_month(delivered_at: str = "delivered_at") -> Column:
+    """Calendar month (UTC) of a delivery time as YYYYMM text, independent of the session zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(delivered_at)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_format(day, "yyyyMM")

@@ -7,9 +7,11 @@ constants state the same results for DuckDB over the tables as views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanrisk import schema
-from loanrisk.operators import audit
+from loanrisk.operators import audit, loan_counts, names
+from loanrisk.session import work_dir
 from loanrisk.sources import tables
 
 # The ten keys with the most monthly rows.
@@ -152,3 +154,15 @@ def approx_loans_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct loans reporting in each month."""
     return audit.approx_loans_per_period(_perf(spark, tables_dir))
 
+
+def servicer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seller and servicer name with its records and the commonest spelling of its institution."""
+    loans = tables.origination(spark, tables_dir)
+    return names.name_groups(loans.select(F.explode(F.array("seller_name", "servicer_name")).alias("name")))
+
+
+def mergeable_loan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct loans for any span of delivery months, from stored monthly summaries."""
+    path = work_dir(spark, "mergeable_loan_counts")
+    loan_counts.add_deliveries(tables.performance(spark, tables_dir), path)
+    return loan_counts.loans_by_span(spark, path)

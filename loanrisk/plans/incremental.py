@@ -1,45 +1,26 @@
 """Incremental label maintenance: merge each delivery month into the label table.
 
-Deliveries are the calendar months (UTC) of ``delivered_at``. The monthly rows
-are first reduced in one pass to per-(delivery, key) counts, stored
-partitioned by delivery so each merge reads only its own partition. Every
-delivery is then committed in month order to a ``SnapshotTable`` whose reads
-add up the stored counts of each key: a commit writes only its delivery's
-counts, the delivery month is the commit id, and applying a recorded delivery
-again changes nothing.
+Deliveries are the calendar months (UTC) of ``delivered_at``. The label table is
+a Parquet table with one partition per delivery: the counts that the delivery
+adds to each key. Merging a delivery writes its partition only. A partition whose
+write is complete records that the delivery was applied, and merging it again does
+nothing. Reading adds up the counts of each key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loanrisk.functions import periods as pr
+from loanrisk.functions.periods import delivery_month
 from loanrisk.functions import status as st
 from loanrisk.functions.status import default_label
 from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
 from loanrisk.sources import sinks, tables
-from loanrisk.streaming.snapshots import COMMIT, SnapshotTable
-
-LABEL_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField(KEY, T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("flagged_rows", T.LongType()),
-        T.StructField("last_delivered_at", T.TimestampType()),
-    ]
-)
-
-
-def delivery_month(delivered_at: str = "delivered_at"):
-    """Calendar month (UTC) of a delivery time as YYYYMM text, independent of the session zone."""
-    day = F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col(delivered_at)) / F.lit(pr.MICROS_PER_DAY)).cast("int")
-    )
-    return F.date_format(day, "yyyyMM")
+
+COUNTS = f"{KEY} string, rows long, flagged_rows long, last_delivered_at timestamp"
 
 
 def delivery_counts(performance: DataFrame) -> DataFrame:
@@ -60,24 +41,6 @@ def delivery_counts(performance: DataFrame) -> DataFrame:
     )
 
 
-def sum_counts(rows: DataFrame) -> DataFrame:
-    """Fold every stored version of a key's counts into one row by adding them.
-
-    A grouped sum: one shuffle with partial sums before it, and null keys fall
-    into one group like any other key.
-    """
-    return rows.groupBy(KEY).agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("flagged_rows").cast("long").alias("flagged_rows"),
-        F.max("last_delivered_at").alias("last_delivered_at"),
-        F.max(COMMIT).alias(COMMIT),
-    )
-
-
-def label_state_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, LABEL_STATE_SCHEMA, sum_counts)
-
-
 def stage_deliveries(spark: SparkSession, performance: DataFrame, path: str) -> list[str]:
     """Store per-delivery counts partitioned by delivery; returns the delivery months in order."""
     # Rebalancing clusters rows by delivery (few files per delivery) while
@@ -91,12 +54,26 @@ def stage_deliveries(spark: SparkSession, performance: DataFrame, path: str) ->
     )
 
 
-def merge_deliveries(spark: SparkSession, staged: str, months: list[str], table_root: str) -> SnapshotTable:
-    """Apply every staged delivery in month order, skipping those already applied."""
-    table = label_state_table(spark, table_root)
-    for month in months:
-        table.commit_folder(month, f"{staged}/delivery={month}")
-    return table
+def merge_delivery(spark: SparkSession, staged: str, month: str, table: str) -> bool:
+    """Apply one staged delivery to the label table; False if it is applied already."""
+    partition = f"{table}/delivery={month}"
+    if sinks.is_complete(spark, partition):
+        return False
+    spark.read.schema(COUNTS).parquet(f"{staged}/delivery={month}").write.mode("append").parquet(partition)
+    return True
+
+
+def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Rows, flagged rows and latest delivery of each key over all applied deliveries.
+
+    A delivery's row for a key counts once, even if a stopped write left a copy of it.
+    """
+    added = spark.read.schema(f"{COUNTS}, delivery string").parquet(table).distinct()
+    return added.groupBy(KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("flagged_rows").alias("flagged_rows"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
+    )
 
 
 def label_table(state: DataFrame) -> DataFrame:
@@ -115,8 +92,9 @@ def incremental_label_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert per-loan counts and labels one delivery month at a time; returns the final table."""
     base = work_dir(spark, "incremental_label_merge")
     months = stage_deliveries(spark, tables.performance(spark, tables_dir), f"{base}/deliveries")
-    table = merge_deliveries(spark, f"{base}/deliveries", months, f"{base}/labels")
-    return label_table(table.read())
+    for month in months:
+        merge_delivery(spark, f"{base}/deliveries", month, f"{base}/labels")
+    return label_table(read_counts(spark, f"{base}/labels"))
 
 
 # Final label table after every delivery.

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.operators import early_warning
+from loanrisk.operators import calibration, early_warning
 from loanrisk.operators import labels as label_ops
 from loanrisk.operators import metrics
 from loanrisk.operators import model as model_ops
@@ -280,6 +280,27 @@ def score_with_stored(
     return model_ops.score(model, assembled, [KEY])
 
 
+def calibrated_default_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of next-quarter loans, corrected by how held-out loans with similar scores turned out.
+
+    The correction learns from models that have not seen the loan they score. It is stored
+    beside the default model, and nothing is refitted on the new loans.
+    """
+    base, features_path, labels_path = _stored_inputs(spark, tables_dir, "calibrated_default_scores")
+    model_path = f"{base}/model"
+    pipeline.run_prediction_stage(spark, features_path, labels_path, f"{base}/predictions", model_path=model_path)
+    training = model_ops.training_set(spark.read.parquet(features_path), spark.read.parquet(labels_path))
+    indicators = pipeline.load_feature_stats(spark, features_path).indicator_names()
+    model_ops.assemble(training, indicators).write.parquet(f"{base}/rows")
+    scores = calibration.held_out_scores(spark.read.parquet(f"{base}/rows"), COEFFICIENT_FOLDS)
+    scores.write.parquet(f"{base}/held_out_scores")
+    correction = calibration.fit_correction(spark.read.parquet(f"{base}/held_out_scores"))
+    if correction is not None:
+        correction.save(f"{base}/correction")
+    scored = score_with_stored(spark, tables.origination_text(spark, tables_dir), features_path, model_path)
+    return calibration.correct(scored, correction).select(KEY, "probability", "calibrated_probability")
+
+
 def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every open loan with its chance of a default month in the next twelve months.
 

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.session import work_dir
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -26,6 +28,17 @@ def write_parquet(
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    The result no longer depends on the jobs that made it, so a lost executor
+    costs a reread and not a recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -14,10 +14,13 @@ and writes its result to a stored table:
 - ``monthly_default_count_stream``: per reporting month, on-time rows, on-time
   default months and rows more than 90 days late.
 
-Upserts go through ``SnapshotTable`` keyed by batch id: each batch appends
-only its changed rows, and a batch replayed after a crash is applied once. The ``(spark, tables_dir)`` functions run a job
-to completion over the whole table with an available-now trigger and return
-the stored result.
+- ``streaming_default_alerts``: first defaults and open loans that stop reporting.
+
+A table that is kept current is a plain Parquet table: each batch appends its
+changed rows with the batch number, and reading keeps the row of each key from the
+latest batch. A batch that is replayed after a stop appends equal rows, which
+changes nothing. The ``(spark, tables_dir)`` functions run a job to completion over
+the whole table with an available-now trigger and return the stored result.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import checkpoint_root, table_path
 from loanrisk.sources import sinks
-from loanrisk.streaming.snapshots import SnapshotTable, latest_per_key
+from loanrisk.streaming.alerts import ALERTS, default_alerts
 
 # Rows delivered at least this many days after their month end are too late to count.
 LATE_DAYS = 90
@@ -95,46 +98,41 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-# Update-mode aggregates emit the full new row of every changed key, so each
-# stored table keeps, per key, the row of the latest batch.
-def label_counts_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, LABEL_COUNTS_SCHEMA, latest_per_key(KEY))
+BATCH = "batch"
 
 
-def current_status_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, CURRENT_STATUS_SCHEMA, latest_per_key(KEY))
+def keep_current(changes: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Append the changed rows of every batch, full rows of a streaming aggregation, to ``table``."""
 
+    def append(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-def monthly_counts_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, MONTHLY_COUNTS_SCHEMA, latest_per_key(PERIOD))
+    return _run(changes.writeStream.outputMode("update").foreachBatch(append), checkpoint, available_now)
 
 
-def _batch_id(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def read_current(spark: SparkSession, table: str, table_schema: T.StructType) -> DataFrame:
+    """The latest row of each key, the first column of ``table_schema``; null keys are one key."""
+    key, *values = table_schema.fieldNames()
+    rows = spark.read.schema(T.StructType([*table_schema.fields, T.StructField(BATCH, T.LongType())])).parquet(table)
+    latest = rows.groupBy(key).agg(F.max(F.struct(BATCH, *values)).alias("row"))
+    return latest.select(key, *(f"row.{c}" for c in values))
 
 
 def loan_label_stream(stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
     """Maintain per-loan row and flag counts (null keys one group) as rows arrive."""
-    spark = stream.sparkSession
-    table = label_counts_table(spark, table_root)
     counts = (
         stream.select(KEY, st.default_flag(STATUS, "zero_balance_code").alias("flag"))
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("flag").cast("long").alias("flagged_rows"))
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(_batch_id(batch_id), batch)
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return keep_current(counts, table_root, checkpoint, available_now)
 
 
 def current_status_stream(
     stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ):
     """Keep the latest loan-month of every loan; late rows for older months never win."""
-    spark = stream.sparkSession
-    table = current_status_table(spark, table_root)
     latest = (
         stream.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
@@ -146,23 +144,12 @@ def current_status_stream(
         .select(KEY, *[F.col(f"r.{c}") for c in CURRENT_COLUMNS])
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(_batch_id(batch_id), batch)
-
-    return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return keep_current(latest, table_root, checkpoint, available_now)
 
 
 DELIVERY_MONTH = "delivery_month"
 
 
-def delivery_month(delivered_at: str = "delivered_at") -> Column:
-    """UTC calendar month of a delivery as YYYYMM text ('unknown' when missing)."""
-    day = F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col(delivered_at)) / F.lit(pr.MICROS_PER_DAY)).cast("int")
-    )
-    return F.coalesce(F.date_format(day, "yyyyMM"), F.lit("unknown"))
-
-
 DEDUP_SINK_SCHEMA = T.StructType(
     list(schema.PERFORMANCE_SCHEMA.fields) + [T.StructField(DELIVERY_MONTH, T.StringType())]
 )
@@ -182,7 +169,7 @@ def dedup_stream(stream: DataFrame, sink_path: str, checkpoint: str, available_n
     columns = schema.PERFORMANCE_COLUMNS
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(columns).withColumn(DELIVERY_MONTH, delivery_month())
+        rows = batch.dropDuplicates(columns).withColumn(DELIVERY_MONTH, F.coalesce(pr.delivery_month(), F.lit("unknown")))
         # Months present in this batch: bounded by the span of deliveries.
         months = [r[0] for r in rows.select(DELIVERY_MONTH).distinct().collect()]
         if not months:
@@ -218,8 +205,6 @@ def monthly_default_count_stream(
     stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ):
     """Per reporting month: on-time rows, on-time default months and too-late rows."""
-    spark = stream.sparkSession
-    table = monthly_counts_table(spark, table_root)
     valid = stream.where(pr.is_period(PERIOD)).select(
         PERIOD,
         on_time().alias("on_time"),
@@ -231,12 +216,16 @@ def monthly_default_count_stream(
         F.sum((~F.col("on_time")).cast("long")).alias("late_rows"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(_batch_id(batch_id), batch)
+    return keep_current(counts, table_root, checkpoint, available_now)
+
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+def alert_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Append the alerts of a monthly stream to the Parquet table at ``path``, each one once."""
+    return _run(default_alerts(stream).writeStream.format("parquet").option("path", path), checkpoint, available_now)
 
 
+# Raise it when a rule or a stored layout changes, so that no run goes on from older tables.
+TABLES_VERSION = 2
 # Files that one micro-batch of a job over stored tables reads at most.
 FILES_PER_TRIGGER = 256
 
@@ -246,17 +235,17 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resumable_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Folder of a job's tables and checkpoint: the same for every run over the same
-    input files, so a stopped run goes on where it was."""
+    """Folder of a job's tables and checkpoint: the same for every run of this version over
+    the same input files, so a stopped run goes on where it was."""
     digest = sinks.fingerprint(spark, [table_path(tables_dir, "performance")])
-    return f"{checkpoint_root(spark)}/loanrisk/{name}/{digest}"
+    return f"{checkpoint_root(spark)}/loanrisk/{name}/v{TABLES_VERSION}-{digest}"
 
 
 def streaming_loan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-loan default labels maintained from the monthly stream; returns the stored labels."""
     base = _resumable_dir(spark, tables_dir, "streaming_loan_labels")
     loan_label_stream(_stream(spark, tables_dir), f"{base}/label_counts", f"{base}/checkpoint")
-    counts = label_counts_table(spark, f"{base}/label_counts").read()
+    counts = read_current(spark, f"{base}/label_counts", LABEL_COUNTS_SCHEMA)
     return label_ops.labels_from_counts(counts)
 
 
@@ -264,7 +253,7 @@ def streaming_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest loan-month of every loan, kept current from the monthly stream."""
     base = _resumable_dir(spark, tables_dir, "streaming_current_status")
     current_status_stream(_stream(spark, tables_dir), f"{base}/current_status", f"{base}/checkpoint")
-    return current_status_table(spark, f"{base}/current_status").read()
+    return read_current(spark, f"{base}/current_status", CURRENT_STATUS_SCHEMA)
 
 
 def streaming_dedup_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,8 +267,33 @@ def streaming_monthly_default_counts(spark: SparkSession, tables_dir: str) -> Da
     """Per reporting month, on-time rows and default months from the stream, and late rows."""
     base = _resumable_dir(spark, tables_dir, "streaming_monthly_default_counts")
     monthly_default_count_stream(_stream(spark, tables_dir), f"{base}/counts", f"{base}/checkpoint")
-    return monthly_counts_table(spark, f"{base}/counts").read()
-
+    return read_current(spark, f"{base}/counts", MONTHLY_COUNTS_SCHEMA)
+
+
+def streaming_default_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert when a loan first defaults and one whenever an open loan is silent for 90 days."""
+    base = _resumable_dir(spark, tables_dir, "streaming_default_alerts")
+    alert_stream(_stream(spark, tables_dir), f"{base}/alerts", f"{base}/checkpoint")
+    return spark.read.schema(ALERTS).parquet(f"{base}/alerts")
+
+
+# First defaults, and silences of more than 90 days before a loan is closed.
+STREAMING_DEFAULT_ALERTS_SQL = f"""
+WITH p AS (
+  SELECT loan_sequence_number AS k, delivered_at AS a, max({FLAG_SQL}) AS flag,
+         bool_or(zero_balance_code IS NOT NULL) AS closing
+  FROM performance GROUP BY 1, 2
+),
+n AS (
+  SELECT k, a, coalesce(lead(a) OVER (PARTITION BY k ORDER BY a), (SELECT max(a) FROM p)) AS next,
+         bool_or(closing) OVER (PARTITION BY k ORDER BY a) AS closed
+  FROM p WHERE k IS NOT NULL
+)
+SELECT k AS loan_sequence_number, 'default' AS alert, min(a) AS alert_at
+FROM p WHERE k IS NOT NULL AND flag = 1 GROUP BY k
+UNION ALL
+SELECT k, 'silent', a + INTERVAL 90 DAY FROM n WHERE next > a + INTERVAL 90 DAY AND NOT closed
+"""
 
 # Every distinct performance row.
 STREAMING_DEDUP_PERFORMANCE_SQL = (

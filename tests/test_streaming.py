@@ -2,14 +2,15 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.operators import labels
 from loanrisk.plans import history_jobs, incremental, label_jobs
-from loanrisk.plans.incremental import delivery_month
+from loanrisk.functions.periods import delivery_month
 from loanrisk.sources import tables
 from loanrisk.streaming import jobs
-from loanrisk.streaming.snapshots import SnapshotTable, latest_per_key
+from loanrisk.streaming.alerts import ALERTS
 from loanrisk.testing import compare_frames, duckdb_rows
 
 
@@ -42,16 +43,15 @@ def test_label_and_status_streams_survive_restart(spark, data_root, scratch):
         jobs.monthly_default_count_stream(stream, f"{scratch}/counts", f"{scratch}/ck_counts")
 
     run()
-    batches_before = len(jobs.label_counts_table(spark, f"{scratch}/labels").commit_ids())
-    assert batches_before >= 2
+    assert spark.read.parquet(f"{scratch}/labels").select(jobs.BATCH).distinct().count() >= 2
     _land(spark, perf, landing, months[half:])
     run()
-    counts = jobs.label_counts_table(spark, f"{scratch}/labels").read()
+    counts = jobs.read_current(spark, f"{scratch}/labels", jobs.LABEL_COUNTS_SCHEMA)
     got = labels.labels_from_counts(counts).toPandas()
     assert compare_frames(got, duckdb_rows(tables_dir, label_jobs.LOAN_DEFAULT_LABELS_SQL)) is None
-    status = jobs.current_status_table(spark, f"{scratch}/status").read().toPandas()
+    status = jobs.read_current(spark, f"{scratch}/status", jobs.CURRENT_STATUS_SCHEMA).toPandas()
     assert compare_frames(status, duckdb_rows(tables_dir, history_jobs.CURRENT_LOAN_STATUS_SQL)) is None
-    counts = jobs.monthly_counts_table(spark, f"{scratch}/counts").read().toPandas()
+    counts = jobs.read_current(spark, f"{scratch}/counts", jobs.MONTHLY_COUNTS_SCHEMA).toPandas()
     assert compare_frames(counts, duckdb_rows(tables_dir, jobs.STREAMING_MONTHLY_DEFAULT_COUNTS_SQL)) is None
     dedup = jobs.read_dedup_sink(spark, f"{scratch}/dedup")
     assert dedup.count() == perf.distinct().count()
@@ -77,64 +77,51 @@ def test_dedup_keeps_late_rows_and_ignores_replays(spark, data_root, scratch):
 
 
 def test_replayed_batch_is_applied_once(spark, scratch):
-    table = jobs.label_counts_table(spark, f"{scratch}/t")
-    batch = spark.createDataFrame([("K", 2, 1), (None, 1, 0)], jobs.LABEL_COUNTS_SCHEMA)
-    assert table.commit("000000000000", batch)
-    assert not table.commit("000000000000", batch)
-    assert table.read().count() == 2
-
-
-def test_snapshot_keeps_latest_rows_across_compactions(spark, scratch):
-    # Made-up keys and counts; compacting after every two deltas exercises
-    # reads over a base plus deltas as well as over a fresh base.
-    table = SnapshotTable(
-        spark, f"{scratch}/latest", jobs.LABEL_COUNTS_SCHEMA, latest_per_key("loan_sequence_number"), 2
-    )
-    batches = [
-        [("A", 1, 0), (None, 1, 1)],
-        [("A", 2, 1), ("B", 1, 0)],
-        [("C", 1, 1)],
-        [(None, 2, 1), ("B", 3, 3)],
-        [("A", 3, 1)],
-    ]
+    # Made-up counts of three keys, one of them null; the second batch is written twice.
+    batches = {0: [("A", 1, 0), (None, 1, 1)], 1: [("A", 2, 1), ("B", 1, 0)], 2: [(None, 2, 1), ("B", 3, 3)]}
     expected = {}
-    for i, rows in enumerate(batches):
-        assert table.commit(f"{i:012d}", spark.createDataFrame(rows, jobs.LABEL_COUNTS_SCHEMA))
-        expected.update({r[0]: r for r in rows})
-        assert {r[0]: tuple(r) for r in table.read().collect()} == expected
-        assert len(table.current_folders()) <= 2
-    assert len(table.current_folders()) == 1
-
-
-def test_snapshot_adds_counts_across_compactions(spark, scratch):
-    # Made-up deliveries of counts for three keys, one of them null.
-    table = SnapshotTable(
-        spark, f"{scratch}/sums", incremental.LABEL_STATE_SCHEMA, incremental.sum_counts, 2
-    )
-    stamp = datetime.datetime(2020, 1, 1)
-    batches = [
-        [("A", 2, 1, stamp), (None, 1, 0, stamp)],
-        [("A", 1, 1, stamp.replace(month=2))],
-        [("B", 4, 0, stamp.replace(month=3)), (None, 1, 1, stamp.replace(month=3))],
-        [("A", 1, 0, stamp.replace(month=4))],
-    ]
-    expected = {}
-    for i, rows in enumerate(batches):
-        assert table.commit(f"20200{i + 1}", spark.createDataFrame(rows, incremental.LABEL_STATE_SCHEMA))
-        for key, n, flagged, at in rows:
-            old = expected.get(key, (key, 0, 0, at))
-            expected[key] = (key, old[1] + n, old[2] + flagged, max(old[3], at))
-        assert {r[0]: tuple(r) for r in table.read().collect()} == expected
+    for batch in (0, 1, 1, 2):
+        rows = spark.createDataFrame(batches[batch], jobs.LABEL_COUNTS_SCHEMA)
+        rows.withColumn(jobs.BATCH, F.lit(batch).cast("long")).write.mode("append").parquet(f"{scratch}/t")
+        expected.update({r[0]: r for r in batches[batch]})
+        assert {r[0]: tuple(r) for r in jobs.read_current(spark, f"{scratch}/t", jobs.LABEL_COUNTS_SCHEMA).collect()} == expected
+
+
+def test_incremental_merge_adds_counts_and_survives_a_stopped_write(spark, scratch):
+    # Made-up deliveries; the first one's rows are left twice, as by a write that was stopped and repeated.
+    at = datetime.datetime(2020, 1, 1)
+    deliveries = {"202001": [("A", 2, 1, at), (None, 1, 0, at)], "202002": [("A", 1, 1, at.replace(month=2)), (None, 1, 0, at)]}
+    for month, rows in deliveries.items():
+        spark.createDataFrame(rows, incremental.COUNTS).write.parquet(f"{scratch}/staged/delivery={month}")
+    spark.createDataFrame(deliveries["202001"], incremental.COUNTS).coalesce(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{scratch}/labels/delivery=202001")
+    assert [incremental.merge_delivery(spark, f"{scratch}/staged", m, f"{scratch}/labels") for m in (*deliveries, "202001")] == [True, True, False]
+    got = incremental.read_counts(spark, f"{scratch}/labels").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([("A", 3, 2, at.replace(month=2)), (None, 2, 0, at)], key=str)
 
 
 def test_incremental_merge_skips_applied_deliveries(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.001"
     perf = tables.performance(spark, tables_dir)
     months = incremental.stage_deliveries(spark, perf, f"{scratch}/deliveries")
-    table = incremental.merge_deliveries(spark, f"{scratch}/deliveries", months, f"{scratch}/labels")
-    again = incremental.merge_deliveries(spark, f"{scratch}/deliveries", months, f"{scratch}/labels")
-    assert table.commit_ids() == again.commit_ids() == months
-    got = incremental.label_table(again.read()).toPandas()
+    merge = lambda month: incremental.merge_delivery(spark, f"{scratch}/deliveries", month, f"{scratch}/labels")
+    assert all(merge(month) for month in months)
+    assert not any(merge(month) for month in months)
+    counts = incremental.read_counts(spark, f"{scratch}/labels")
+    got = incremental.label_table(counts).toPandas()
     assert compare_frames(got, duckdb_rows(tables_dir, incremental.INCREMENTAL_LABEL_MERGE_SQL)) is None
-    totals = again.read().agg(F.sum("rows")).first()[0]
-    assert totals == perf.count()
+    assert counts.agg(F.sum("rows")).first()[0] == perf.count()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 7])
+def test_alerts_are_the_same_for_any_batches_and_restarts(spark, data_root, scratch, files_per_batch):
+    tables_dir = f"{data_root}/sf0.001"
+    perf = tables.performance(spark, tables_dir)
+    months = _delivery_months(perf)
+    for part in (months[:20], months[20:50], months[50:]):
+        _land(spark, perf, f"{scratch}/landing", part)
+        stream = jobs.read_performance_stream(spark, f"{scratch}/landing", files_per_batch)
+        jobs.alert_stream(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")
+    got = spark.read.schema(ALERTS).parquet(f"{scratch}/alerts").toPandas()
+    assert compare_frames(got, duckdb_rows(tables_dir, jobs.STREAMING_DEFAULT_ALERTS_SQL)) is None
