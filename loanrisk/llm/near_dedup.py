@@ -12,7 +12,7 @@ documents even when a large share of them are copies of one text:
 1. In each table bucket one member of the largest group is the pivot. Each document
    outside that group is compared with its nearest pivot. A second round with several
    other pivots joins most of the remaining copies to their group.
-2. What is still apart in some bucket is compared pair by pair. Pairs inside one
+2. What is still apart in some bucket is compared pair by pair, each pair once. Pairs inside one
    group are skipped, since they cannot change the groups.
 
 A link is confirmed on the full shingle sets. Before that, pairs that cannot be links
@@ -144,11 +144,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     keys = (
         bands.select("id", F.posexplode("left").alias("i", "l"), "right")
         .select("id", "i", "l", F.posexplode("right").alias("j", "r"))
-        .select("id", F.xxhash64("i", "j", "l", "r").alias("key"))
+        .select("id", "i", "j", F.xxhash64("i", "j", "l", "r").alias("key"))
     )
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = store(keys.join(shared, "key"), "buckets")
-    sketches = signatures.select(F.col("doc_id").alias("id"), "n_shingles", *SKETCH)
+    sketches = signatures.select(F.col("doc_id").alias("id"), "n_shingles", "left", "right", *SKETCH)
     groups = _link(docs, buckets, sketches, width, percent)
     return members.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")
@@ -209,9 +209,14 @@ def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int,
         )
         groups = merge(groups, pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
 
-    members = contested(groups, 1).select("key", "id", "component", "main").join(sketches, "id")
+    # Two documents share table (i, j) if left bands i and right bands j agree. They meet in the first such table only.
+    first = " and ".join(
+        f"array_position(zip_with(x.{side}, y.{side}, (p, q) -> p = q), true) = x.{place} + 1"
+        for side, place in (("left", "i"), ("right", "j"))
+    )
+    members = contested(groups, 1).select("key", "i", "j", "id", "component", "main").join(sketches, "id")
     pairs = members.where("not main").alias("x").join(
         members.alias("y"),
-        F.expr(f"x.key = y.key and x.component <> y.component and (y.main or x.id < y.id) and {_may_link(percent)}"),
+        F.expr(f"x.key = y.key and x.component <> y.component and (y.main or x.id < y.id) and {_may_link(percent)} and {first}"),
     )
-    return merge(groups, pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    return merge(groups, pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
