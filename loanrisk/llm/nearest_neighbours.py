@@ -136,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, rela
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance in double
     precision; equally near vectors are in order of vec_id. A query is no match for
-    itself. Vectors that are null or zero or have a null or non-finite component take no
+    itself, and equal rows count once. Vectors that are null or zero or have a null or non-finite component take no
     part, and vectors only meet others with as many components. Other columns are ignored.
     """
 
@@ -144,7 +144,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, rela
         rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
         bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(~bad)
-        return rows.where(F.exists("vector", lambda x: x != 0)).withColumn("dim", F.size("vector"))
+        rows = rows.where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id", "vector"])
+        return rows.withColumn("dim", F.size("vector"))
 
     vectors, queries = usable(vectors), usable(queries)
 

@@ -17,6 +17,8 @@ import functools
 import os
 import re
 import zlib
+from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,12 +73,25 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [PIECE.findall(text) for text in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, list(set().union(*pieces))
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        out = [self._join(self.known, text) for text in pieces]
+        unknown = [i for i, ids in enumerate(out) if ids is None]
+        new = list(set().union(*(pieces[i] for i in unknown)).difference(self.known))
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {piece: array("I", found.ids).tobytes() for piece, found in zip(new, coded)}
+        # Frequent pieces come early, so a full cache keeps what it has.
+        known = self.known if len(self.known) + len(fresh) <= CACHED_PIECES else ChainMap(fresh, self.known)
+        known.update(fresh)
+        for i in unknown:
+            out[i] = self._join(known, pieces[i])
+        return out
+
+    @staticmethod
+    def _join(known: dict[str, bytes], pieces: list[str]) -> bytes | None:
+        """The ids of all pieces, or None if one is not known."""
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:
+            return None
 
 
 @functools.cache

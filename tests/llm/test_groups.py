@@ -145,6 +145,13 @@ def test_neighbours_equal_a_full_scan(spark, copies):
     assert not got
 
 
+def test_repeated_rows_give_different_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    table = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in got] == [(i, i) for i in range(1, 11)]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
