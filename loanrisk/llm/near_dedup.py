@@ -41,6 +41,8 @@ BAND_ROWS = 2
 MISS = 1e-6
 # Pivots that a document still apart after the first round meets over all its buckets.
 LATER_PIVOTS = 288
+# Different pivots that a group offers over all its buckets: few enough that its pairs grow with its size.
+PIVOT_SETS = 8
 SKETCH = [f"s{i}" for i in range(16)]
 
 
@@ -148,7 +150,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = store(keys.join(shared, "key"), "buckets")
-    sketches = signatures.select(F.col("doc_id").alias("id"), "n_shingles", "left", "right", *SKETCH)
+    # Half of each band's hash tells whether two documents share it.
+    bands = [F.transform(side, lambda band: F.shiftright(band, 32).cast("int")).alias(side) for side in ("left", "right")]
+    sketches = signatures.select(F.col("doc_id").alias("id"), "n_shingles", *bands, *SKETCH)
     groups = _link(docs, buckets, sketches, width, percent)
     return members.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")
@@ -191,7 +195,7 @@ def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int,
         pivots = placed.groupBy("key").agg(
             F.array(
                 *(
-                    F.max_by(F.struct("id", "component"), F.struct("size", "component", F.xxhash64("id", "key", F.lit(i))))
+                    F.max_by(F.struct("id", "component"), F.struct("size", "component", F.xxhash64("id", F.pmod("key", F.lit(PIVOT_SETS)), F.lit(i))))
                     for i in range(n_pivots)
                 )
             ).alias("pivots"),
