@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
 Jobs that store intermediate tables (feature, label and prediction tables,
-streaming checkpoints, upsert snapshots) write them under the folder the
+streaming checkpoints, tables kept current) write them under the folder the
 cluster names in ``spark.checkpoint.dir``. A local session without that setting
 gets a fresh temporary folder; a cluster session without it is an error, since
 a machine-local folder would not survive the loss of an executor.
