@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.storage import store
+from loanrisk.llm.storage import marked, store
 from loanrisk.llm.words import mix, seeds, shingle_sets
 from loanrisk.operators.components import connected_components
 
@@ -41,6 +41,8 @@ BAND_ROWS = 2
 MISS = 1e-6
 # Pivots that a document still apart after the first round meets over all its buckets.
 LATER_PIVOTS = 288
+# The lowest 16 bits of a table key number its table: left band times this, plus right band.
+TABLE_ROW = 256
 # Different pivots that a group offers over all its buckets: few enough that its pairs grow with its size.
 PIVOT_SETS = 8
 SKETCH = [f"s{i}" for i in range(16)]
@@ -146,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     keys = (
         bands.select("id", F.posexplode("left").alias("i", "l"), "right")
         .select("id", "i", "l", F.posexplode("right").alias("j", "r"))
-        .select("id", "i", "j", F.xxhash64("i", "j", "l", "r").alias("key"))
+        .select("id", (F.shiftleft(F.xxhash64("l", "r"), 16) + F.col("i") * TABLE_ROW + F.col("j")).alias("key"))
     )
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = store(keys.join(shared, "key"), "buckets")
@@ -168,7 +170,8 @@ def _may_link(percent: int) -> str:
 def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """The component of each document that shares a bucket: columns id, component."""
     groups = store(buckets.select("id").distinct().withColumn("component", F.col("id")), "groups")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = marked(texts, groups.select("id")).withColumnRenamed("doc_id", "id")
     texts = store(texts.join(groups.select("id"), "id"), "texts")
     sketches = store(sketches.join(groups.select("id"), "id"), "sketches")
 
@@ -195,7 +198,7 @@ def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int,
         pivots = placed.groupBy("key").agg(
             F.array(
                 *(
-                    F.max_by(F.struct("id", "component"), F.struct("size", "component", F.xxhash64("id", F.pmod("key", F.lit(PIVOT_SETS)), F.lit(i))))
+                    F.max_by(F.struct("id", "component"), F.struct("size", "component", F.xxhash64("id", F.pmod(F.xxhash64("key"), F.lit(PIVOT_SETS)), F.lit(i))))
                     for i in range(n_pivots)
                 )
             ).alias("pivots"),
@@ -215,10 +218,10 @@ def _link(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, width: int,
 
     # Two documents share table (i, j) if left bands i and right bands j agree. They meet in the first such table only.
     first = " and ".join(
-        f"array_position(zip_with(x.{side}, y.{side}, (p, q) -> p = q), true) = x.{place} + 1"
-        for side, place in (("left", "i"), ("right", "j"))
+        f"array_position(zip_with(x.{side}, y.{side}, (p, q) -> p = q), true) = {place} + 1"
+        for side, place in (("left", f"pmod(x.key, {TABLE_ROW**2}) div {TABLE_ROW}"), ("right", f"pmod(x.key, {TABLE_ROW})"))
     )
-    members = contested(groups, 1).select("key", "i", "j", "id", "component", "main").join(sketches, "id")
+    members = contested(groups, 1).select("key", "id", "component", "main").join(sketches, "id")
     pairs = members.where("not main").alias("x").join(
         members.alias("y"),
         F.expr(f"x.key = y.key and x.component <> y.component and (y.main or x.id < y.id) and {_may_link(percent)} and {first}"),

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.storage import store
+from loanrisk.llm.storage import marked, store
 from loanrisk.llm.words import mix, seeds, shingle_sets
 from loanrisk.operators.components import connected_components
 
@@ -40,8 +40,6 @@ SPARE_SEGMENTS = 2
 BLOCK_SETS = 512
 BLOCK_GRAMS = 1 << 22
 PILE_GRAMS = 1 << 21
-# Words of 64 bits in the bitmap that keeps most other texts from being moved.
-BITMAP_WORDS = 1 << 20
 
 
 def band_of(size: int) -> tuple[int, int, int]:
@@ -240,20 +238,6 @@ def _merge(groups: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
     return store(merged.select(groups.columns), "groups")
 
 
-def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most of those whose doc_id is not in the one column of ``ids``.
-
-    Every task gets a bitmap of hashed ids. Its size does not depend on the number of ids:
-    with very many of them it only holds back fewer documents.
-    """
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, CAST(place % 64 AS INT))")
-    marks = ids.select(place(ids[0]).alias("place")).select((F.col("place") / 64).cast("long").alias("word"), bit.alias("bit"))
-    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    placed = docs.withColumn("place", place("doc_id")).withColumn("word", (F.col("place") / 64).cast("long"))
-    return placed.join(F.broadcast(marks), "word").where(bit.bitwiseAND(F.col("bits")) != 0).select(docs.columns)
-
-
 def _families(buckets: DataFrame) -> DataFrame:
     """The digests that share a key, directly or through others: columns digest, family.
 
@@ -325,7 +309,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
 
     whole = store(_contested(groups), "families")
 
-    texts = _marked(docs, involved.select("low"))
+    texts = marked(docs, involved.select("low"))
     texts = texts.join(involved, texts["doc_id"].eqNullSafe(involved["low"]), "left_semi")
     sets = texts.mapInArrow(_sets(width), "digest long, grams binary").dropDuplicates(["digest"])
     sets = store(sets.join(whole.select("digest", "blocks"), "digest"), "sets")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanrisk.session import table_path, work_dir
 
+# Words of 64 bits in the bitmap that keeps most other documents from being moved.
+BITMAP_WORDS = 1 << 20
+
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
@@ -22,3 +26,17 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in the one column of ``ids``.
+
+    Every task gets a bitmap of hashed ids. Its size does not depend on the number of ids:
+    with very many of them it only holds back fewer documents.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, CAST(place % 64 AS INT))")
+    marks = ids.select(place(ids[0]).alias("place")).select((F.col("place") / 64).cast("long").alias("word"), bit.alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    placed = docs.withColumn("place", place("doc_id")).withColumn("word", (F.col("place") / 64).cast("long"))
+    return placed.join(F.broadcast(marks), "word").where(bit.bitwiseAND(F.col("bits")) != 0).select(docs.columns)
