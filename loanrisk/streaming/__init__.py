@@ -1 +1 @@
-"""Structured Streaming jobs over the monthly feed and the snapshot table they upsert into."""
+"""Structured Streaming jobs over the monthly feed and the tables they keep current."""
