@@ -89,8 +89,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document; a fourth of the labels is held out of learning."""
     held_out = _fold(4) == 2
-    model = fit_quality(_labelled(spark, tables_dir, "quality").where(~held_out))
-    scores = score_quality(read_table(spark, tables_dir, "documents"), model)
+    docs = read_table(spark, tables_dir, "documents")
+    scores = score_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= POSITIVE).cast("int").alias("predicted"))
 
 

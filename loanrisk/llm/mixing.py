@@ -7,6 +7,7 @@ distribution over what the sources still have to give, so every shard resembles
 mix and the totals come out exactly. The slots of a source are numbered through;
 slot t takes block p(t mod n) of the n blocks, where p is a pseudorandom permutation
 of its own for each source and pass. Slots and blocks meet in a join by block index.
+The mix can be had as the blocks of each shard, or as what it takes of each document.
 
 Everything follows from the seed and the table, so a rerun gives the same mix.
 """
@@ -28,6 +29,8 @@ WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 1 << 17
 BUCKET_ROWS = 100_000
+# Column that tells rows apart where doc_id does not.
+ROW = "mixed row"
 
 
 def targets(sizes: list[int], share: float = 1.5, most: float = 2.0, weights=WEIGHTS) -> list[float]:
@@ -116,10 +119,10 @@ def _slot_blocks(seed: int):
 class Mixture:
     """What a mix takes.
 
-    ``sizes`` has doc_id, size, source_size and target for every document. ``slots``
+    ``sizes`` has row, doc_id, size, source_size and target for every document. ``slots``
     has the source_id and block that fill each slot of each output shard. ``pieces``
-    has the part of each document that lies in a drawn block: words ``start`` to
-    ``end`` (exclusive), taken ``times`` times.
+    has the part of each row that lies in a drawn block: words ``start`` to ``end``
+    (exclusive), taken ``times`` times.
     """
 
     sizes: DataFrame
@@ -127,18 +130,26 @@ class Mixture:
     pieces: DataFrame
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row, as the functions that return texts need them."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> Mixture:
     """Mix ``docs`` (doc_id, text, source) by the weights of their sources.
 
     Sources are in order of their names by code point, null last. Documents without
     words, also those with a null text, take no part and have size 0. The number of
     sources must be small enough for a list of them; documents of one source may be
-    any share of all. Other columns are ignored.
+    any share of all. Rows with the same doc_id or none are documents of their own. Other
+    columns are ignored, but for the numbers of ``numbered``.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string"))
+    row = F.col(ROW) if ROW in docs.columns else F.lit(None).cast("long")
+    texts = docs.select("doc_id", row.alias("row"), F.col("source").cast("string"), F.col("text").cast("string"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    sized = store(texts.mapInArrow(_sizes, f"doc_id {id_type}, source string, size long"), "sizes")
+    sized = texts.mapInArrow(_sizes, f"doc_id {id_type}, row long, source string, size long")
+    sized = store(sized.withColumn("row", F.coalesce("row", F.monotonically_increasing_id())), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in totals]
@@ -168,11 +179,11 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
     # Offsets of the documents in their source: running sums inside buckets of
     # documents, on top of the sizes of the buckets before. No source is one task.
     buckets = max(1, -(-sum(r["n"] for r in totals) // BUCKET_ROWS)) * 8
-    named = named.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    named = named.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size"), F.lit(buckets)))
     bucket_sizes = named.groupBy("source_id", "bucket").agg(F.sum("size").alias("bucket_size"))
     before = Window.partitionBy("source_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = bucket_sizes.select("source_id", "bucket", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("source_id", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source_id", "bucket").orderBy("doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         named.where("size > 0")
         .withColumn("local", F.coalesce(F.sum("size").over(inside), F.lit(0)))
@@ -180,23 +191,31 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
         .withColumn("offset", F.col("base") + F.col("local"))
     )
     parts = placed.select(
-        "doc_id", "source_id", "offset", "size",
+        "row", "source_id", "offset", "size",
         F.explode(F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")).alias("block"),
     )
     drawn = filled.groupBy("source_id", "block").agg(F.count("*").alias("times"))
     pieces = parts.join(drawn, ["source_id", "block"]).select(
-        "doc_id",
+        "row", "source_id", "block", "offset",
         F.greatest(F.col("block") * block_words - F.col("offset"), F.lit(0)).alias("start"),
         F.least((F.col("block") + 1) * block_words - F.col("offset"), "size").alias("end"),
         "times",
     )
-    return Mixture(named.select("doc_id", "size", "source_size", "target"), filled, pieces)
+    return Mixture(named.select("row", "doc_id", "size", "source_size", "target"), filled, pieces)
+
+
+def _with_pieces(docs: DataFrame, mixture: Mixture, columns: list[str]) -> DataFrame:
+    """``columns`` of the drawn rows of ``docs``, and last a list of what is drawn from each."""
+    fields = F.struct("start", "end", "times", "source_id", "block", "offset")
+    pieces = mixture.pieces.groupBy("row").agg(F.collect_list(fields).alias("pieces"))
+    joined = docs.join(pieces, docs[ROW] == pieces["row"])
+    return joined.select(*(docs[c] for c in columns), pieces["pieces"].alias("drawn pieces"))
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow function: the drawn words of each text, once more for each further draw."""
     for batch in batches:
-        texts, pieces = [], batch["pieces"].to_pylist()
+        texts, pieces = [], batch["drawn pieces"].to_pylist()
         for row, data, offsets in text_slices(batch["text"]):
             starts, ends, bounds = word_spans(data, offsets, NOT_SPACE)
             for i in range(len(offsets) - 1):
@@ -212,21 +231,49 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 runs.append([start, end])
                 texts.append("\n".join(data[a[s] : b[e - 1]].tobytes().decode() for s, e in runs))
         at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["pieces"])
+        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["drawn pieces"])
 
 
 def mixed_texts(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``docs`` as the mix takes them: each text holds the words drawn from it.
 
-    Words drawn twice occur twice; documents of which nothing is drawn are left out.
-    All columns stay.
+    ``docs`` are the numbered ones that were mixed. Words drawn twice occur twice;
+    documents of which nothing is drawn are left out. All columns stay but the number.
+    """
+    columns = [c for c in docs.columns if c != ROW]
+    return _with_pieces(docs, mixture, columns).mapInArrow(_cut_texts, docs.drop(ROW).schema)
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: the part of a block that each drawn piece of a text is."""
+    for batch in batches:
+        pieces = batch["drawn pieces"].to_pylist()
+        for row, data, offsets in text_slices(batch["text"]):
+            starts, ends, bounds = word_spans(data, offsets, NOT_SPACE)
+            parts = []
+            for i in range(len(offsets) - 1):
+                a, b = starts[bounds[i] : bounds[i + 1]], ends[bounds[i] : bounds[i + 1]]
+                for p in pieces[row + i]:
+                    part = data[a[p["start"]] : b[p["end"] - 1]].tobytes().decode()
+                    parts.append((p["source_id"], p["block"], p["offset"], part))
+            columns = list(zip(*parts)) or [()] * 4
+            types = pa.int64(), pa.int64(), pa.int64(), pa.string()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["source_id", "block", "offset", "part"])
+
+
+def shard_texts(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """The blocks of each output shard of the mix: shard, source_id, block, text.
+
+    ``docs`` are the numbered ones that were mixed. ``source_id`` counts the sources in
+    order of their names. Parts of different documents in a block stand on lines of their own.
     """
-    pieces = mixture.pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "times")).alias("pieces"))
-    joined = docs.join(pieces, "doc_id").select(*docs.columns, "pieces")
-    return joined.mapInArrow(_cut_texts, docs.schema)
+    parts = _with_pieces(docs, mixture, ["text"]).mapInArrow(_cut_blocks, "source_id long, block long, offset long, part string")
+    blocks = parts.groupBy("source_id", "block").agg(F.sort_array(F.collect_list(F.struct("offset", "part"))).alias("parts"))
+    text = F.array_join(F.col("parts.part"), "\n").alias("text")
+    return mixture.slots.join(blocks, ["source_id", "block"]).select("shard", "source_id", "block", text)
 
 
 def taken_words(mixture: Mixture) -> DataFrame:
     """Per document its size, its source's size and target, and the words the mix takes."""
-    taken = mixture.pieces.groupBy("doc_id").agg(F.sum(F.expr("(end - start) * times")).alias("taken"))
-    return mixture.sizes.join(taken, "doc_id", "left").fillna(0, ["taken"])
+    taken = mixture.pieces.groupBy("row").agg(F.sum(F.expr("(end - start) * times")).alias("taken"))
+    return mixture.sizes.join(taken, "row", "left").drop("row").fillna(0, ["taken"])

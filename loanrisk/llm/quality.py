@@ -189,22 +189,27 @@ def fit_tables(features: np.ndarray, labels: np.ndarray) -> QualityModel:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: the label and features of each text."""
+    """Arrow function: the id, label and features of each text."""
     for batch in batches:
         rows = text_features(batch["text"])
-        yield pa.RecordBatch.from_arrays([batch["quality"], pa.array(list(rows), pa.list_(pa.float64()))], ["quality", "features"])
+        rows = pa.array(list(rows), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], rows], ["doc_id", "quality", "features"])
 
 
-def fit_quality(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Learn from ``docs`` (doc_id, text, quality), with quality 1 or 0.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) and ``labels`` (doc_id, quality), with quality 1 or 0.
 
-    About ``per_label`` rows of each label are used; the intercept is then set for the
-    labels' true shares. Rows without a label teach nothing; null texts count as empty.
-    Other columns are ignored.
+    About ``per_label`` documents of each label are used, chosen from the labels alone, so
+    no other text is moved; the intercept is then set for the labels' true shares. Rows
+    without a label teach nothing, and repeated ones no more than one; null texts count as
+    empty. Other columns are ignored.
     """
-    rows = docs.select("doc_id", F.col("text").cast("string"), F.col("quality").cast("int")).where("quality in (0, 1)")
-    sample = bounded_sample(rows, "quality", per_label).select("text", "quality")
-    sample = sample.mapInArrow(_features, "quality int, features array<double>").toArrow()
+    rows = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    chosen = F.broadcast(bounded_sample(rows, "quality", per_label).distinct())
+    sample = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
+    id_type = sample.schema["doc_id"].dataType.simpleString()
+    sample = sample.mapInArrow(_features, f"doc_id {id_type}, quality int, features array<double>")
+    sample = sample.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).orderBy("doc_id", "quality").toArrow()
     labels = sample["quality"].to_numpy().astype(float)
     features = np.array(sample["features"].to_pylist(), float).reshape(-1, len(FEATURES))
     model = fit_tables(features, labels)

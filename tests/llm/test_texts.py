@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,9 +12,9 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import identify_languages
 from loanrisk.llm import toxicity
-from loanrisk.llm.html_text import main_text
+from loanrisk.llm.html_text import extract_text, main_text
 from loanrisk.llm.language_id import fit_languages, predict_languages
-from loanrisk.llm.mixing import draw_shards, mix_sources, mixed_texts, permute, taken_words, targets
+from loanrisk.llm.mixing import draw_shards, mix_sources, mixed_texts, numbered, permute, shard_texts, taken_words, targets
 from loanrisk.llm.quality import fit_quality, score_quality
 from loanrisk.llm.token_files import from_planes, read_token_digests, to_planes, write_tokens
 from loanrisk.llm.toxicity import fit_toxicity, score_toxicity
@@ -40,6 +42,14 @@ def test_documents_without_any_language_label_stay(spark):
     assert [tuple(r) for r in identify_languages(spark, docs, "").collect()] == [(1, "some words", "und")]
 
 
+def test_other_columns_may_have_any_name(spark):
+    fields = ["score", "lang_pred", "known", "column 1"]
+    rows = [(i, _words(random.Random(i), 30, "abcde" if i % 2 else "éèçàu"), "xy"[i % 2], *fields) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *fields])
+    got = identify_languages(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == rows
+
+
 def test_toxic_words_are_learned_and_found_in_long_texts(spark):
     rng = random.Random(2)
     rows = []
@@ -75,7 +85,7 @@ def test_quality_follows_the_look_of_a_text(spark):
     rows = [(i, _words(rng, 50) if i % 3 else _words(rng, 50).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(300)]
     rows += [(1000, None, None), (1001, "", None), (1002, _words(rng, 20000), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    score = {r["doc_id"]: r["score"] for r in score_quality(docs, fit_quality(docs)).collect()}
+    score = {r["doc_id"]: r["score"] for r in score_quality(docs, fit_quality(docs, docs)).collect()}
     assert all((score[i] > 0.5) == (i % 3 > 0) for i in range(300))
     assert score[1000] == score[1001] and all(0 <= s <= 1 for s in score.values())
 
@@ -90,6 +100,54 @@ def test_article_text_without_furniture(wrapped):
     assert main_text("") == "" and main_text("<p>short") == "short"
 
 
+PROSE = "A sentence of the article that goes on for a while, with all its clauses. " * 4
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        # A wrapper named after its sidebar holds the article.
+        ("<div class='content has-sidebar'><article><p>One.</p></article><div class=sidebar>Two</div></div>", "One."),
+        ("<form id=page><div><h1>Title</h1><p>{0}</p></div></form><p><a href=x>Menu</a></p>", "Title {0}"),
+        # Short lines before and after the dense text belong to it, also behind adverts.
+        (
+            "<ul><li><a href=x>Home</a></ul><div><h2>Title</h2><p>By A. B.<p>May 1<p><a href=y>Go</a><p>{0}"
+            "<div class=ad>Buy</div><div class=ad>Buy</div><div class=ad>Buy</div><p>End.</div><div><div>Imprint</div></div>",
+            "Title By A. B. May 1 Go {0} End.",
+        ),
+        # Icons and pictures stand within a line; rows, cells and breaks end it.
+        ("<p>w<svg><path d='x'/></svg>or<img src=x>d<script>1</script>s<br>next", "words next"),
+        ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
+        # Text outside a short article counts only if there is far more of it.
+        ("<article>Teaser</article><div><p>{0}{0}{0}</div>", "Teaser {0}{0}{0}"),
+        ("<div>We store data on your machine.</div><article><h1>T</h1><p>{0}</article><div>All rights reserved.</div>", "T {0}"),
+        # Readers' comments are articles of their own at times.
+        ("<main><h1>T</h1><p>Text.</main><section id=comments><article><p>{0}</article></section>", "T Text."),
+        # An advert without an end tag ends where the next paragraph starts.
+        ("<article><p class=ad>Buy<p>a &lt; b <b>bold <i>both</b> rest</i></article>", "a < b bold both rest"),
+        ("<!-- no --><a href=x>Only</a> <a href=y>links</a><p title='a > b'></p>", "Only links"),
+        ("text <b and the end", "text"),
+    ],
+)
+def test_main_text_of_odd_pages(page, text):
+    assert main_text(page.format(PROSE)) == " ".join(text.format(PROSE).split())
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<!--", "<script>", "<", "</b>", "= "])
+def test_broken_pages_take_no_longer_than_others(part):
+    start = time.process_time()
+    main_text("<p>x" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 1
+
+
+def test_pages_without_text_and_clashing_columns(spark):
+    rows = [(1, None, None, "a"), (2, "u", "", "b"), (2, "u", "<p>x &amp; y", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = [tuple(r) for r in extract_text(pages).collect()]
+    assert got == [(1, None, "", 0), (2, "u", "", 0), (2, "u", "x & y", 5)]
+    assert extract_text(pages.limit(0)).collect() == []
+
+
 def test_targets_and_permutations():
     assert targets([100, 100, 100]) == [200.0, 500 / 3, 250 / 3]
     assert targets([0, 10]) == [0.0, 15.0] and targets([]) == []
@@ -102,7 +160,7 @@ def test_mix_takes_the_targets_and_its_texts(spark):
     rng = random.Random(4)
     rows = [(i, _words(rng, rng.randrange(1, 400)), rng.choice(["a", "a", "a", "b", None]), "x") for i in range(300)]
     rows += [(900, None, "a", "x"), (901, " \n", "c", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    docs = numbered(spark.createDataFrame(rows, "doc_id long, text string, source string, size string"))
     mixture = mix_sources(docs, block_words=32, shard_blocks=500)
     taken = {r["doc_id"]: r for r in taken_words(mixture).collect()}
     assert len(taken) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in taken.values())
@@ -113,6 +171,35 @@ def test_mix_takes_the_targets_and_its_texts(spark):
     assert {i: len(t.split()) for i, t in texts.items()} == {i: r["taken"] for i, r in taken.items() if r["taken"]}
 
 
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
+    rng = random.Random(7)
+    rows = [(i % 5 if i % 3 else None, _words(rng, 10 * (i % 4)), "ab"[i % 2], "x") for i in range(200)]
+    docs = numbered(spark.createDataFrame(rows + rows[:40], "doc_id long, text string, source string, pieces string"))
+    mixture = mix_sources(docs, block_words=16)
+    taken = taken_words(mixture).collect()
+    assert len(taken) == 240 and all(r["taken"] <= 2 * r["size"] for r in taken)
+    assert sum(r["taken"] for r in taken) == pytest.approx(1.5 * sum(r["size"] for r in taken), rel=0.02)
+    texts = mixed_texts(docs, mixture)
+    assert texts.columns == ["doc_id", "text", "source", "pieces"]
+    counts = sorted(len(r["text"].split()) for r in texts.collect())
+    assert counts == sorted(r["taken"] for r in taken if r["taken"])
+
+
+def test_shards_hold_the_drawn_blocks_of_every_source(spark):
+    rows = [(i, " ".join(f"{i}.{k}" for k in range(i % 50)), "aaab"[i % 4]) for i in range(400)]
+    docs = numbered(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mixture = mix_sources(docs, block_words=10, shard_blocks=200, seed=3)
+    blocks = shard_texts(docs, mixture).collect()
+    held = Counter((r["shard"], r["source_id"]) for r in blocks)
+    slots = [sum(n for (_, source), n in held.items() if source == i) for i in range(2)]
+    assert [[held[shard, i] for i in range(2)] for shard in range(len(blocks) // 200 + 1)] == list(draw_shards(slots, 200, 3))
+    assert all(held[shard, i] for shard in range(len(blocks) // 200) for i in range(2))
+    # Together the shards hold each word as often as the mix takes it.
+    words = Counter(word for r in blocks for word in r["text"].split())
+    taken = Counter(word for r in mixed_texts(docs, mixture).collect() for word in r["text"].split())
+    assert words == taken and max(words.values()) <= 2
+
+
 def test_token_files_hold_the_ids_of_every_text(spark, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         content = f.read()
