@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanrisk.llm.decontamination import leaked_items
 from loanrisk.llm.jobs import tokenized
 from loanrisk.llm.language_id import UNKNOWN, fit_languages, predict_languages
-from loanrisk.llm.mixing import mix_sources, mixed_texts
+from loanrisk.llm.mixing import mix_sources, mixed_texts, numbered
 from loanrisk.llm.near_dedup import near_duplicate_groups
 from loanrisk.llm.storage import read_table, store
 
@@ -23,9 +23,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     If no document has a language to learn from, all others stay, as of unknown language.
     """
     model = fit_languages(docs)
-    found = predict_languages(docs, model, keep=tuple(docs.columns))
+    # Columns go by number meanwhile: any name may be among them, also those of the prediction.
+    names = [c if c == "text" else f"column {i}" for i, c in enumerate(docs.columns)]
+    found = predict_languages(docs.toDF(*names), model, keep=tuple(names))
     has_letter = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
-    return found.where(has_letter).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    columns = (F.col("lang_pred" if c == "lang" else name).alias(c) for c, name in zip(docs.columns, names))
+    return found.where(has_letter).select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,6 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a text holds the words the mix takes from it."""
+    docs = numbered(docs)
     mixed = mixed_texts(docs, mix_sources(docs))
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
