@@ -16,7 +16,7 @@ from loanrisk.operators import hazard, history, outcomes, point_in_time
 from loanrisk.operators import model as model_ops
 from loanrisk.plans.history_jobs import BUCKET_SQL, LOAN_MONTHS_SQL, PERIOD_MONTH_SQL
 from loanrisk.plans.label_jobs import FLAG_SQL
-from loanrisk.plans.model_jobs import loan_features
+from loanrisk.plans.model_jobs import joined_features
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
 from loanrisk.sources import tables
@@ -94,11 +94,11 @@ def delinquency_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_hazard_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight and hazard ratio of every loan feature for the time to the first default month."""
-    features, indicators = loan_features(spark, tables_dir)
     times = history.survival_times(tables.performance(spark, tables_dir))
+    rows, indicators = joined_features(spark, tables_dir, times)
     vector = vector_to_array(model_ops.feature_vector(indicators)).alias("x")
     path = f"{work_dir(spark, 'default_hazard_model')}/rows"
-    features.join(times, KEY).select("t", "event", vector).write.parquet(path)
+    rows.select("t", "event", vector).write.parquet(path)
     weights = hazard.fit_hazard(spark.read.parquet(path))
     names = model_ops.predictor_names(indicators)
     rows = [(name, float(w), math.exp(w)) for name, w in zip(names, weights if len(weights) else [0.0] * len(names))]
@@ -107,10 +107,10 @@ def default_hazard_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Early-warning training rows for every past scoring date, stored by date."""
-    features, _ = loan_features(spark, tables_dir)
     scored = point_in_time.scored_loans(tables.performance(spark, tables_dir))
-    rows = scored.join(features, KEY)
-    columns = [c for c in scored.columns if c != "target"] + [c for c in features.columns if c != KEY] + ["target"]
+    rows, _ = joined_features(spark, tables_dir, scored)
+    features = [c for c in rows.columns if c not in scored.columns]
+    columns = [c for c in scored.columns if c != "target"] + features + ["target"]
     path = f"{work_dir(spark, 'point_in_time_training_set')}/rows"
     rows.select(columns).write.partitionBy("scoring_date").parquet(path)
     return spark.read.schema(rows.select(columns).schema).parquet(path).select(columns)
