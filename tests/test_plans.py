@@ -1,8 +1,10 @@
 """Physical plan checks: no Python evaluation, pruned scans, pushed filters and
 a single shuffle for label derivation."""
 
-from loanrisk.plans import feature_jobs, label_jobs
-from loanrisk.operators import labels
+import pytest
+
+from loanrisk.plans import feature_jobs, label_jobs, model_jobs
+from loanrisk.operators import labels, origination, point_in_time
 from loanrisk.sources import tables
 
 
@@ -35,3 +37,19 @@ def test_segment_join_uses_no_python(spark, sf001):
 
     plan = _plan(segment_jobs.default_rate_by_state(spark, sf001))
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("job", ["join_features_labels", "assemble_training_set"])
+def test_training_rows_are_joined_without_copying_a_side_to_every_machine(spark, sf001, job):
+    assert "Broadcast" not in _plan(getattr(model_jobs, job)(spark, sf001))
+
+
+def test_loan_rows_are_joined_with_records_without_copying_a_side_to_every_machine(spark, sf001):
+    scored = point_in_time.scored_loans(tables.performance(spark, sf001))
+    joined = origination.with_loan_rows(tables.origination(spark, sf001), scored)
+    assert "Broadcast" not in _plan(joined)
+
+
+def test_loans_are_joined_before_they_are_encoded(spark, sf001):
+    plan = _plan(model_jobs.join_features_labels(spark, sf001))
+    assert plan.index("AS indicators") < plan.index("Join")
