@@ -64,7 +64,8 @@ def scored_loans(performance: DataFrame) -> DataFrame:
     horizon = F.col("date") * 3 + HORIZON - 1
     ahead = F.exists("defaults", lambda month: (month > F.col("now.month")) & (month <= horizon))
     date = F.make_date(F.floor(F.col("date") / 4).cast("int"), F.col("date") % 4 * 3 + 1, F.lit(1))
-    return loans.where("NOT now.closed").join(defaults, KEY, "left").select(
+    # Both sides grow with the loans, so neither is copied to every machine.
+    return loans.where("NOT now.closed").join(defaults.hint("merge"), KEY, "left").select(
         date.alias("scoring_date"), KEY, f"now.{PERIOD}", "now.months_late", "late_months",
         F.coalesce(ahead, F.lit(False)).cast("int").alias("target"),
     )
