@@ -23,12 +23,23 @@ PERIOD = "monthly_reporting_period"
 STATUS = "current_loan_delinquency_status"
 
 
+def spread(performance: DataFrame) -> DataFrame:
+    """The same monthly rows, dealt over tasks of a limited size.
+
+    Monthly rows compress so well that one part of a file can hold tens of millions of them,
+    too many for a task to group at once. Rows are dealt by delivery, so a loan that holds a
+    large share of all rows still reaches many tasks, which combine its rows before they are
+    brought together.
+    """
+    return performance.repartition(KEY, PERIOD, "delivered_at")
+
+
 def loan_months(performance: DataFrame, columns: list[str]) -> DataFrame:
     """One row per non-null key and period: the latest delivery, with ``columns``."""
     extra = [c for c in columns if c not in (KEY, PERIOD, "delivered_at")]
     latest = F.max(F.struct("delivered_at", *extra)).alias("r")
     grouped = (
-        performance.where(F.col(KEY).isNotNull())
+        spread(performance.where(F.col(KEY).isNotNull()))
         .groupBy(KEY, PERIOD)
         .agg(latest)
     )
@@ -53,7 +64,7 @@ def current_status(performance: DataFrame) -> DataFrame:
         F.struct(PERIOD, "delivered_at", "current_actual_upb", STATUS, "zero_balance_code")
     ).alias("r")
     return (
-        performance.where(F.col(KEY).isNotNull())
+        spread(performance.where(F.col(KEY).isNotNull()))
         .groupBy(KEY)
         .agg(latest)
         .select(KEY, *[F.col(f"r.{c}") for c in CURRENT_COLUMNS])
