@@ -12,7 +12,7 @@ from loanrisk import schema
 from loanrisk.functions import periods as pr
 from loanrisk.functions import status as st
 from loanrisk.functions.values import decimal_value
-from loanrisk.operators.history import PERIOD, STATUS
+from loanrisk.operators.history import PERIOD, STATUS, spread
 from loanrisk.plans.label_jobs import RECODED_STATUS_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
@@ -64,7 +64,7 @@ def current_history(performance: DataFrame, history: DataFrame | None = None) ->
     if history is not None:
         rows = rows.unionByName(history)
     values = [c for c in schema.PERFORMANCE_COLUMNS if c not in (KEY, PERIOD, "delivered_at")]
-    latest = rows.groupBy(KEY, PERIOD).agg(F.max(F.struct("delivered_at", *values)).alias("r"))
+    latest = spread(rows).groupBy(KEY, PERIOD).agg(F.max(F.struct("delivered_at", *values)).alias("r"))
     return latest.select(KEY, PERIOD, "r.*").select(schema.PERFORMANCE_COLUMNS)
 
 
