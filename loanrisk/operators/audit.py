@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from loanrisk import schema
 from loanrisk.functions import status as st
+from loanrisk.operators.history import spread
 from loanrisk.schema import KEY
 
 PERIOD = "monthly_reporting_period"
@@ -22,7 +23,7 @@ PERIOD = "monthly_reporting_period"
 def most_reported_loans(performance: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` keys with the most monthly rows (ties by smaller key)."""
     per_month = (
-        performance.where(F.col(KEY).isNotNull())
+        spread(performance.where(F.col(KEY).isNotNull()))
         .groupBy(KEY, PERIOD)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -54,7 +55,7 @@ def unlabelled_loans(origination: DataFrame, performance: DataFrame) -> DataFram
 def orphan_performance_loans(origination: DataFrame, performance: DataFrame) -> DataFrame:
     """Monthly keys with no origination record: rows, first and last period."""
     per_loan = (
-        performance.where(F.col(KEY).isNotNull())
+        spread(performance.where(F.col(KEY).isNotNull()))
         .groupBy(KEY)
         .agg(
             F.count(F.lit(1)).alias("monthly_rows"),
@@ -86,7 +87,7 @@ def performance_repeated_rows(performance: DataFrame) -> DataFrame:
     """
     status = "current_loan_delinquency_status"
     versions = (
-        performance.where(F.col(KEY).isNotNull())
+        spread(performance.where(F.col(KEY).isNotNull()))
         .groupBy(KEY, PERIOD, status, "delivered_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )
