@@ -9,12 +9,15 @@ nothing. Reading adds up the counts of each key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.periods import delivery_month
 from loanrisk.functions import status as st
 from loanrisk.functions.status import default_label
+from loanrisk.operators.history import spread
 from loanrisk.plans.label_jobs import FLAG_SQL
 from loanrisk.schema import KEY
 from loanrisk.session import work_dir
@@ -26,7 +29,7 @@ COUNTS = f"{KEY} string, rows long, flagged_rows long, last_delivered_at timesta
 def delivery_counts(performance: DataFrame) -> DataFrame:
     """Per delivery month and key: rows, flagged rows and the latest delivery time."""
     return (
-        performance.select(
+        spread(performance).select(
             delivery_month().alias("delivery"),
             KEY,
             st.default_flag("current_loan_delinquency_status", "zero_balance_code").alias("flag"),
@@ -68,7 +71,11 @@ def read_counts(spark: SparkSession, table: str) -> DataFrame:
 
     A delivery's row for a key counts once, even if a stopped write left a copy of it.
     """
-    added = spark.read.schema(f"{COUNTS}, delivery string").parquet(table).distinct()
+    return sum_counts(spark.read.schema(f"{COUNTS}, delivery string").parquet(table).distinct())
+
+
+def sum_counts(added: DataFrame) -> DataFrame:
+    """The counts of each key over all deliveries in ``added``."""
     return added.groupBy(KEY).agg(
         F.sum("rows").alias("rows"),
         F.sum("flagged_rows").alias("flagged_rows"),
@@ -76,6 +83,49 @@ def read_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+class LabelStateTable:
+    """Label counts by recorded delivery, for deliveries that come in any order.
+
+    Each delivery's rows have a folder of their own. A marker file, written last, records the
+    delivery and names its folder, so what a stopped run leaves behind is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _markers(self) -> list[str]:
+        return sinks.list_markers(self.spark, f"{self.root}/commits")
+
+    def commit_ids(self) -> list[str]:
+        """The recorded deliveries, in the order in which they were recorded."""
+        return [name.split("-", 1)[1] for name in self._markers()]
+
+    def is_committed(self, delivery: str) -> bool:
+        return delivery in self.commit_ids()
+
+    def commit(self, delivery: str, counts: DataFrame) -> bool:
+        """Add the counts of a delivery; False if it is recorded already."""
+        if self.is_committed(delivery):
+            return False
+        folder = uuid.uuid4().hex
+        counts.write.parquet(f"{self.root}/rows/{folder}")
+        taken = [name for name in sinks.list_children(self.spark, f"{self.root}/commits") if name[0].isdigit()]
+        number = int(taken[-1].split("-")[0]) + 1 if taken else 0
+        sinks.write_text_file(self.spark, f"{self.root}/commits/{number:012d}-{delivery}", folder)
+        return True
+
+    def read(self) -> DataFrame:
+        """Rows, flagged rows and latest delivery of each key over all recorded deliveries."""
+        folders = [sinks.read_text_file(self.spark, f"{self.root}/commits/{name}") for name in self._markers()]
+        if not folders:
+            return self.spark.createDataFrame([], COUNTS)
+        return sum_counts(self.spark.read.schema(COUNTS).parquet(*(f"{self.root}/rows/{f}" for f in folders)))
+
+
+def label_state_table(spark: SparkSession, root: str) -> LabelStateTable:
+    return LabelStateTable(spark, root)
+
+
 def label_table(state: DataFrame) -> DataFrame:
     rate = F.col("flagged_rows") / F.col("rows")
     return state.select(

@@ -3,8 +3,8 @@ a single shuffle for label derivation."""
 
 import pytest
 
-from loanrisk.plans import feature_jobs, label_jobs, model_jobs
-from loanrisk.operators import labels, origination, point_in_time
+from loanrisk.plans import audit_jobs, feature_jobs, history_jobs, incremental, label_jobs, model_jobs, monthly_history
+from loanrisk.operators import labels, origination, outcomes, point_in_time
 from loanrisk.sources import tables
 
 
@@ -53,3 +53,32 @@ def test_loan_rows_are_joined_with_records_without_copying_a_side_to_every_machi
 def test_loans_are_joined_before_they_are_encoded(spark, sf001):
     plan = _plan(model_jobs.join_features_labels(spark, sf001))
     assert plan.index("AS indicators") < plan.index("Join")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        history_jobs.current_loan_status,
+        history_jobs.loan_balance_paydown,
+        history_jobs.delinquency_roll_rates,
+        history_jobs.monthly_delinquency_mix,
+        history_jobs.monthly_prepayment_rate,
+        history_jobs.loss_severity_by_vintage,
+        audit_jobs.orphan_performance_loans,
+        audit_jobs.most_reported_loans,
+        audit_jobs.performance_repeated_rows,
+    ],
+)
+def test_monthly_rows_are_dealt_to_tasks_before_they_are_grouped(spark, sf001, job):
+    assert "REPARTITION_BY_COL" in _plan(job(spark, sf001))
+
+
+def test_stored_histories_and_counts_deal_monthly_rows_before_they_are_grouped(spark, sf001):
+    performance = tables.performance(spark, sf001)
+    for grouped in (
+        monthly_history.current_history(performance),
+        incremental.delivery_counts(performance),
+        outcomes.outcome_times(performance),
+        outcomes.delinquency_histories(performance),
+    ):
+        assert "REPARTITION_BY_COL" in _plan(grouped)
