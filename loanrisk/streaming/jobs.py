@@ -148,6 +148,9 @@ def current_status_stream(
 
 
 DELIVERY_MONTH = "delivery_month"
+# Parts into which the rows of a delivery month are dealt.
+PART = "part"
+PARTS_PER_MONTH = 16
 
 
 DEDUP_SINK_SCHEMA = T.StructType(
@@ -169,11 +172,15 @@ def dedup_stream(stream: DataFrame, sink_path: str, checkpoint: str, available_n
     columns = schema.PERFORMANCE_COLUMNS
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(columns).withColumn(DELIVERY_MONTH, F.coalesce(pr.delivery_month(), F.lit("unknown")))
+        rows = batch.withColumn(DELIVERY_MONTH, F.coalesce(pr.delivery_month(), F.lit("unknown")))
         # Months present in this batch: bounded by the span of deliveries.
         months = [r[0] for r in rows.select(DELIVERY_MONTH).distinct().collect()]
         if not months:
             return
+        # Repeats share their month and part, so one shuffle serves both to find them and to
+        # write few files per month.
+        rows = rows.withColumn(PART, F.pmod(F.xxhash64(KEY, PERIOD), F.lit(PARTS_PER_MONTH)))
+        rows = rows.repartition(DELIVERY_MONTH, PART).dropDuplicates().drop(PART)
         if sinks.path_exists(spark, sink_path):
             stored = (
                 spark.read.schema(DEDUP_SINK_SCHEMA)
@@ -185,8 +192,8 @@ def dedup_stream(stream: DataFrame, sink_path: str, checkpoint: str, available_n
             for c in same[1:]:
                 condition = condition & c
             rows = rows.join(stored, condition, "left_anti")
-        # Few files per month; adaptive execution still splits a large month.
-        rows = rows.hint("rebalance", DELIVERY_MONTH)
+            # Few files per month again; adaptive execution still splits a large month.
+            rows = rows.hint("rebalance", DELIVERY_MONTH)
         rows.write.mode("append").partitionBy(DELIVERY_MONTH).parquet(sink_path)
 
     return _run(stream.writeStream.foreachBatch(append_new), checkpoint, available_now)
