@@ -46,7 +46,7 @@ def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     current_records = tables.origination(spark, tables_dir)
     stats = orig.fit_feature_stats(current_records)
     labels = label_ops.loan_labels(tables.performance(spark, tables_dir))
-    training = model_ops.training_set(orig.transform(current_records, stats), labels)
+    training = orig.transform(model_ops.training_set(current_records, labels), stats, ["default_rate", "label"])
     model, assembled, _ = model_ops.fit_on_training_set(training, stats.indicator_names())
     try:
         current = model_ops.score(model, assembled, [schema.KEY])
