@@ -64,7 +64,7 @@ def orphan_performance_loans(origination: DataFrame, performance: DataFrame) ->
         )
     )
     known = origination.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    return per_loan.join(known, KEY, "left_anti")
+    return per_loan.join(known.hint("merge"), KEY, "left_anti")
 
 
 def origination_key_duplicates(origination: DataFrame) -> DataFrame:

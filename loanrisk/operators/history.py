@@ -373,7 +373,7 @@ def balance_paydown(performance: DataFrame, origination: DataFrame) -> DataFrame
         .select(KEY, "original_upb")
         .distinct()
     )
-    joined = balances.join(current, KEY, "inner")
+    joined = balances.join(current.hint("merge"), KEY, "inner")
     current_upb = decimal_value("current_actual_upb")
     return joined.select(
         KEY,
