@@ -2,6 +2,8 @@
 
 The query keeps a few values per loan in its checkpoint. A loan's silence is noticed by a
 timer, so it needs no further row of that loan: the rows of all loans move the clock on.
+Loans are dealt into groups, each with one state and one timer, and a group's loans are
+worked on together: a call for every single loan would take far longer than its few rows.
 """
 
 from __future__ import annotations
@@ -21,47 +23,66 @@ from loanrisk.schema import KEY
 SILENT_DAYS = 90
 SILENCE = SILENT_DAYS * pr.MICROS_PER_DAY
 ALERTS = f"{KEY} string, alert string, alert_at timestamp"
-# Micros of the loan's last row, whether its silence since then is reported, whether it is closed or defaulted.
-LOAN_STATE = "last long, reported boolean, closed boolean, defaulted boolean"
+LOAN_GROUPS = 2048
+# Per loan the micros of its last row, whether it is closed or defaulted, and whether its silence since then is reported.
+GROUP_STATE = f"{KEY} array<string>, last array<long>, closed array<boolean>, defaulted array<boolean>, reported array<boolean>"
 
 
-def _alert_rows(key: str, alerts: list[tuple[str, int]]) -> pd.DataFrame:
-    names, micros = zip(*alerts) if alerts else ((), ())
-    at = pd.to_datetime(np.array(micros, np.int64), unit="us")
-    return pd.DataFrame({KEY: pd.Series([key] * len(alerts), dtype=object), "alert": pd.Series(names, dtype=object), "alert_at": at})
+def _deliveries(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """One row per loan and time of delivery, in this order; rows without a key are left out."""
+    by = [KEY, "micros"]
+    merged = lambda rows: rows.groupby(by, as_index=False)[["closed", "defaulted"]].any()
+    return merged(pd.concat([merged(chunk) for chunk in chunks]))
+
+
+def _news(loans: pd.DataFrame, rows: pd.DataFrame) -> tuple[pd.DataFrame, list[pd.DataFrame]]:
+    """The new state of the loans in ``rows``, and their alerts. ``loans`` is the state before."""
+    before = rows[[KEY]].merge(loans, "left", KEY)
+    flags = {c: before[c].eq(True).to_numpy() for c in ("closed", "defaulted", "reported")}
+    last = before["last"].fillna(-1).to_numpy(np.int64)
+    rows = rows.assign(last=last, later=rows["micros"].to_numpy() > last)
+
+    first = rows[rows["defaulted"] & ~flags["defaulted"]].drop_duplicates(KEY)
+    alerts = [pd.DataFrame({KEY: first[KEY], "alert": "default", "at": first["micros"]})]
+
+    closing = rows["micros"].where(rows["closed"]).groupby(rows[KEY]).transform("min").fillna(np.inf)
+    open_until = np.where(flags["closed"], -np.inf, closing)
+    # Rows are in order, so the row before a later one is the loan's last row so far, or that of its state.
+    previous = np.maximum(rows.groupby(KEY)["micros"].shift(fill_value=-1).to_numpy(), last)
+    silent = rows["later"] & (previous >= 0) & (rows["micros"] - previous > SILENCE) & (previous < open_until)
+    silent &= ~(flags["reported"] & (previous == last))
+    alerts.append(pd.DataFrame({KEY: rows[KEY][silent], "alert": "silent", "at": previous[silent] + SILENCE}))
+
+    rows["last"] = np.maximum(rows["micros"], last)
+    rows["closed"] |= flags["closed"]
+    rows["defaulted"] |= flags["defaulted"]
+    rows["reported"] = flags["reported"] & ~rows["later"]
+    how = {"last": "max", "closed": "any", "defaulted": "any", "reported": "all"}
+    return rows.groupby(KEY, as_index=False).agg(how), alerts
 
 
 def _watch(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Alerts of one loan for its new rows, or for the end of its timer."""
-    if pd.isna(key[0]):
-        return
-    last, reported, closed, defaulted = state.get if state.exists else (None, False, False, False)
-    if state.hasTimedOut:
-        state.update((last, True, closed, defaulted))
-        yield _alert_rows(key[0], [("silent", last + SILENCE)])
-        return
-
-    times, closings, defaults = [], [], []
-    for chunk in chunks:
-        times.append(chunk["micros"].unique())
-        closings += chunk["micros"][chunk["closing"]].nsmallest(1).tolist()
-        defaults += chunk["micros"][chunk["flag"] == 1].nsmallest(1).tolist()
-    alerts = []
-    if defaults and not defaulted:
-        alerts.append(("default", int(min(defaults))))
-    times = np.unique(np.concatenate(times))
-    known = times if last is None else np.concatenate([[last], times[times > last]])
-    open_until = -np.inf if closed else min(closings, default=np.inf)
-    before, after = known[:-1], known[1:]
-    silent = before[(after - before > SILENCE) & (before < open_until)].tolist()
-    alerts += [("silent", at + SILENCE) for at in silent if not (reported and at == last)]
-
-    closed = closed or bool(closings)
-    reported = reported and len(known) == 1
-    state.update((int(known[-1]), reported, closed, defaulted or bool(defaults)))
-    if not closed and not reported:
-        state.setTimeoutTimestamp(max(int(known[-1] + SILENCE) // 1000, state.getCurrentWatermarkMs() + 1))
-    yield _alert_rows(key[0], alerts)
+    """Alerts of a group of loans for its new rows, and for the loans whose time is up."""
+    names = [KEY, "last", "closed", "defaulted", "reported"]
+    loans = pd.DataFrame(dict(zip(names, state.get if state.exists else [[]] * len(names))))
+    loans = loans.astype({KEY: object, "last": np.int64, "closed": bool, "defaulted": bool, "reported": bool})
+    news, alerts = loans[:0], []
+    rows = loans[:0] if state.hasTimedOut else _deliveries(chunks)
+    if len(rows):
+        news, alerts = _news(loans, rows)
+        loans = loans[~loans[KEY].isin(news[KEY])]
+
+    now = state.getCurrentWatermarkMs()
+    up = ~loans["closed"] & ~loans["reported"] & ((loans["last"] + SILENCE) // 1000 < now)
+    alerts.append(pd.DataFrame({KEY: loans[KEY][up], "alert": "silent", "at": loans["last"][up] + SILENCE}))
+    loans = pd.concat([loans.assign(reported=loans["reported"] | up), news])
+    state.update(tuple(loans[name].tolist() for name in names))
+    waiting = loans["last"][~loans["closed"] & ~loans["reported"]]
+    if len(waiting):
+        state.setTimeoutTimestamp(max(int(waiting.min() + SILENCE) // 1000, now + 1))
+    alerts = pd.concat(alerts)
+    if len(alerts):
+        yield pd.DataFrame({KEY: alerts[KEY], "alert": alerts["alert"], "alert_at": pd.to_datetime(alerts["at"].astype(np.int64), unit="us")})
 
 
 def default_alerts(stream: DataFrame) -> DataFrame:
@@ -74,10 +95,11 @@ def default_alerts(stream: DataFrame) -> DataFrame:
     """
     # The clock runs a day ahead and waits for a day, so it stands at the latest delivery.
     rows = stream.select(
+        F.pmod(F.xxhash64(KEY), F.lit(LOAN_GROUPS)).alias("loans"),
         KEY,
         F.unix_micros("delivered_at").alias("micros"),
-        st.default_flag(STATUS, "zero_balance_code").alias("flag"),
-        F.col("zero_balance_code").isNotNull().alias("closing"),
+        (st.default_flag(STATUS, "zero_balance_code") == 1).alias("defaulted"),
+        F.col("zero_balance_code").isNotNull().alias("closed"),
         (F.col("delivered_at") + F.expr("INTERVAL 1 DAY")).alias("clock"),
     ).withWatermark("clock", "1 day")
-    return rows.groupBy(KEY).applyInPandasWithState(_watch, ALERTS, LOAN_STATE, "append", "EventTimeTimeout")
+    return rows.groupBy("loans").applyInPandasWithState(_watch, ALERTS, GROUP_STATE, "append", "EventTimeTimeout")

@@ -232,7 +232,7 @@ def alert_stream(stream: DataFrame, path: str, checkpoint: str, available_now: b
 
 
 # Raise it when a rule or a stored layout changes, so that no run goes on from older tables.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 # Files that one micro-batch of a job over stored tables reads at most.
 FILES_PER_TRIGGER = 256
 

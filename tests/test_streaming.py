@@ -2,6 +2,7 @@
 
 import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from loanrisk.plans import history_jobs, incremental, label_jobs
 from loanrisk.functions.periods import delivery_month
 from loanrisk.sources import tables
 from loanrisk.streaming import jobs
-from loanrisk.streaming.alerts import ALERTS
+from loanrisk.streaming.alerts import ALERTS, _watch
 from loanrisk.testing import compare_frames, duckdb_rows
 
 
@@ -125,3 +126,34 @@ def test_alerts_are_the_same_for_any_batches_and_restarts(spark, data_root, scra
         jobs.alert_stream(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")
     got = spark.read.schema(ALERTS).parquet(f"{scratch}/alerts").toPandas()
     assert compare_frames(got, duckdb_rows(tables_dir, jobs.STREAMING_DEFAULT_ALERTS_SQL)) is None
+
+
+class _State:
+    """The state of a group of loans, as Spark hands it over."""
+
+    exists = hasTimedOut = False
+    now, timer = 0, None
+
+    def update(self, values):
+        self.get, self.exists = values, True
+
+    def setTimeoutTimestamp(self, at):
+        self.timer = at
+
+    def getCurrentWatermarkMs(self):
+        return self.now
+
+
+def test_one_call_watches_all_loans_of_a_group():
+    day = 24 * 3600 * 10**6
+    names = ["loan_sequence_number", "micros", "closed", "defaulted"]
+    rows = [("A", 10, False, False), ("B", 10, False, True), ("B", 110, True, False), (None, 50, False, True), ("C", 100, False, False)]
+    rows = pd.DataFrame([(k, at * day, c, d) for k, at, c, d in rows], columns=names)
+    alerts = lambda state, chunks: sorted((k, a, at) for out in _watch((0,), iter(chunks), state) for k, a, at in out.itertuples(index=False))
+    at = lambda days: pd.Timestamp(days * day, unit="us")
+    state = _State()
+    assert alerts(state, [rows[:2], rows[2:]]) == [("B", "default", at(10)), ("B", "silent", at(100))]
+    assert state.timer == 100 * day // 1000
+    state.hasTimedOut, state.now = True, 110 * day // 1000
+    assert alerts(state, []) == [("A", "silent", at(100))]
+    assert state.timer == 190 * day // 1000
