@@ -19,7 +19,7 @@ from loanrisk.llm.near_dedup import near_duplicate_groups
 from loanrisk.llm.nearest_neighbours import nearest_neighbours
 from loanrisk.llm.ngram_join import similar_documents
 from loanrisk.llm.quality import fit_quality, score_quality
-from loanrisk.llm.storage import read_table
+from loanrisk.llm.storage import labelled, read_table
 from loanrisk.llm.token_files import read_token_digests, write_tokens
 from loanrisk.llm.toxicity import fit_toxicity, score_toxicity
 from loanrisk.session import work_dir
@@ -35,12 +35,6 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Documents with their value of ``label``."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", label)
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its near-duplicate group at 3-word shingles and 85% similarity."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
@@ -97,8 +91,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document; a third of the labels is held out of learning."""
     held_out = _fold(3) == 1
-    model = fit_toxicity(_labelled(spark, tables_dir, "toxic").where(~held_out))
-    scores = score_toxicity(read_table(spark, tables_dir, "documents"), model)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic in (0, 1)")
+    scores = score_toxicity(docs, fit_toxicity(labelled(docs.where(~held_out), labels)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= POSITIVE).cast("int").alias("predicted"))
 
 

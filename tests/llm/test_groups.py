@@ -10,6 +10,7 @@ from loanrisk.llm.decontamination import leaked_items
 from loanrisk.llm.line_dedup import delete_repeated_lines
 from loanrisk.llm.near_dedup import BAND_ROWS, bands_for, near_duplicate_groups
 from loanrisk.llm.nearest_neighbours import nearest_neighbours
+from loanrisk.llm.storage import labelled
 from loanrisk.operators.components import connected_components
 
 DOCS = "doc_id long, text string, id string, left string"
@@ -158,3 +159,14 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for result in (near_duplicate_groups(docs), leaked_items(docs, items), delete_repeated_lines(docs), nearest_neighbours(vectors, vectors)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_labelled_equals_a_join(spark, words):
+    rng = random.Random(8)
+    docs = _docs(spark, ["text %d" % i for i in range(300)]).select("doc_id", "text")
+    docs = docs.union(docs.where("doc_id < 3")).union(spark.createDataFrame([(None, "no id")], docs.schema))
+    labels = [(i, rng.randrange(2)) for i in range(0, 400, 2)] + [(4, 1), (6, 0), (None, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    found = labelled(docs, labels, words)
+    assert sorted(found.collect()) == sorted(docs.join(labels, "doc_id").collect())
