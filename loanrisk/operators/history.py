@@ -229,7 +229,7 @@ def severity_from_losses(losses: DataFrame, origination: DataFrame) -> DataFrame
         .select(KEY, "first_payment_date", "original_upb")
         .distinct()
     )
-    joined = loans.join(losses, KEY, "inner")
+    joined = loans.join(losses.hint("merge"), KEY, "inner")
     return (
         joined.groupBy("first_payment_date")
         .agg(

@@ -82,3 +82,7 @@ def test_stored_histories_and_counts_deal_monthly_rows_before_they_are_grouped(s
         outcomes.delinquency_histories(performance),
     ):
         assert "REPARTITION_BY_COL" in _plan(grouped)
+
+
+def test_losses_are_joined_with_loans_without_copying_a_side_to_every_machine(spark, sf001):
+    assert "Broadcast" not in _plan(history_jobs.loss_severity_by_vintage(spark, sf001))
