@@ -3,17 +3,19 @@
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import identify_languages
 from loanrisk.llm import toxicity
 from loanrisk.llm.html_text import extract_text, main_text
-from loanrisk.llm.language_id import fit_languages, predict_languages
+from loanrisk.llm.language_id import _gram_buckets, fit_languages, predict_languages
 from loanrisk.llm.mixing import draw_shards, mix_sources, mixed_texts, numbered, permute, shard_texts, taken_words, targets
 from loanrisk.llm.quality import fit_quality, score_quality
 from loanrisk.llm.token_files import from_planes, read_token_digests, to_planes, write_tokens
@@ -217,3 +219,14 @@ def test_token_files_hold_the_ids_of_every_text(spark, scratch):
 def test_planes_give_back_any_ids():
     ids = np.random.default_rng(5).integers(0, 1 << 32, 1000, dtype=np.uint32)
     assert (from_planes(to_planes(ids), len(ids)) == ids).all()
+
+
+def test_long_columns_of_text_need_little_memory_at_once():
+    column = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    try:
+        for _ in _gram_buckets(column):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 24e6
+    finally:
+        tracemalloc.stop()
