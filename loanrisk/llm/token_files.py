@@ -36,7 +36,10 @@ CHUNKS = (
 
 # White space by Unicode, which is where the tokenizer's own pattern may cut.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# It always cuts between a letter and a punctuation mark too. So a word is one piece, whatever
+# mark follows it. Latin letters only: on those, all versions of Unicode agree.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?=[,.;:!?])|[^{SPACE}]++)|[{SPACE}]+")
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -56,9 +59,10 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
 class Encoder:
     """Encodes whole texts with a tokenizer file; each distinct piece is encoded once.
 
-    A byte-level tokenizer never joins text across the start of a run of white space,
-    so the ids of a text are those of its pieces, each a word with the space before
-    it. Strings that name special tokens are ordinary text.
+    A byte-level tokenizer never joins text across the start of a run of white space
+    or between a letter and the punctuation after it, so the ids of a text are those of
+    its pieces, each a word with the space before it or the punctuation after one.
+    Strings that name special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):

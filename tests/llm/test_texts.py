@@ -6,6 +6,7 @@ import time
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from loanrisk.llm.html_text import extract_text, main_text
 from loanrisk.llm.language_id import _gram_buckets, fit_languages, predict_languages
 from loanrisk.llm.mixing import draw_shards, mix_sources, mixed_texts, numbered, permute, shard_texts, taken_words, targets
 from loanrisk.llm.quality import fit_quality, score_quality
-from loanrisk.llm.token_files import from_planes, read_token_digests, to_planes, write_tokens
+from loanrisk.llm.token_files import Encoder, from_planes, read_token_digests, to_planes, write_tokens
 from loanrisk.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -221,6 +222,16 @@ def test_planes_give_back_any_ids():
     assert (from_planes(to_planes(ids), len(ids)) == ids).all()
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows_it():
+    tokenizer_json = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text(encoding="utf-8")
+    encoder = Encoder(tokenizer_json)
+    encoder.encode(["The house, the house. The house! A house; maître, house?!"])
+    assert len([piece for piece in encoder.known if "house" in piece]) == 1
+    texts = ["it's, don't. e.g. x,y;z 3,5. á, ١٫٢, naïve:) 你好, ...\n\nWell, well  ,", ",", "a,", " , a"]
+    direct = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [found.ids for found in direct]
+
+
 def test_long_columns_of_text_need_little_memory_at_once():
     column = pa.array(["some words of a text " * 50] * 4000)
     tracemalloc.start()
