@@ -16,10 +16,12 @@ from __future__ import annotations
 import functools
 import os
 import re
+import threading
 import zlib
 from array import array
 from collections import ChainMap
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from pyspark.sql import functions as F
 
 CHUNK_IDS = 1 << 18
 CACHED_PIECES = 1 << 20
+# Seconds without a task after which a Python process gives up its encoder.
+IDLE_SECONDS = 3.0
 CHUNKS = (
     "part long, chunk long, n_ids long, doc_ids array<long>, doc_ends array<long>, planes array<binary>"
 )
@@ -73,6 +77,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.tasks = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -104,12 +109,34 @@ def shared_encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
+@contextmanager
+def borrowed_encoder(tokenizer_json: str) -> Iterator[Encoder]:
+    """The shared encoder, for one task.
+
+    Spark keeps its Python processes for other work, and the pieces take hundreds of megabytes
+    in each. So they are given up when no further task wants them within ``IDLE_SECONDS``.
+    """
+    encoder = shared_encoder(tokenizer_json)
+    encoder.tasks += 1
+    task = encoder.tasks
+    try:
+        yield encoder
+    finally:
+        pa.default_memory_pool().release_unused()
+        give_up = threading.Timer(IDLE_SECONDS, lambda: encoder.tasks == task and shared_encoder.cache_clear())
+        give_up.daemon = True
+        give_up.start()
+
+
 def _encode(tokenizer_json, end_id: int):
     """Arrow function: the chunks of one file part."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_json.value)
+        with borrowed_encoder(tokenizer_json.value) as encoder:
+            yield from chunks(batches, encoder)
+
+    def chunks(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
         part, chunk, done = TaskContext.get().partitionId(), 0, 0
         waiting, ids, ends = bytearray(), [], []
 

@@ -4,6 +4,7 @@ import os
 import random
 import time
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -14,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import identify_languages
-from loanrisk.llm import toxicity
+from loanrisk.llm import token_files, toxicity
 from loanrisk.llm.html_text import extract_text, main_text
 from loanrisk.llm.language_id import _gram_buckets, fit_languages, predict_languages
 from loanrisk.llm.mixing import draw_shards, mix_sources, mixed_texts, numbered, permute, shard_texts, taken_words, targets
@@ -241,3 +242,16 @@ def test_long_columns_of_text_need_little_memory_at_once():
         assert tracemalloc.get_traced_memory()[1] < 24e6
     finally:
         tracemalloc.stop()
+
+
+def test_a_process_gives_up_its_encoder_when_no_task_wants_it(monkeypatch):
+    monkeypatch.setattr(token_files, "IDLE_SECONDS", 0.2)
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    with token_files.borrowed_encoder(tokenizer_json) as encoder:
+        first = weakref.ref(encoder)
+    with token_files.borrowed_encoder(tokenizer_json) as encoder:
+        time.sleep(0.5)
+        assert encoder is first() is token_files.shared_encoder(tokenizer_json)
+    del encoder
+    time.sleep(0.5)
+    assert first() is None
