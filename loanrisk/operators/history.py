@@ -29,9 +29,10 @@ def spread(performance: DataFrame) -> DataFrame:
     Monthly rows compress so well that one part of a file can hold tens of millions of them,
     too many for a task to group at once. Rows are dealt by delivery, so a loan that holds a
     large share of all rows still reaches many tasks, which combine its rows before they are
-    brought together.
+    brought together. They are dealt by a hash, not by the columns: grouping by the same columns
+    then starts a new stage, instead of piling up its tables of groups in the same tasks.
     """
-    return performance.repartition(KEY, PERIOD, "delivered_at")
+    return performance.repartition(F.xxhash64(KEY, PERIOD, "delivered_at"))
 
 
 def loan_months(performance: DataFrame, columns: list[str]) -> DataFrame:

@@ -86,3 +86,8 @@ def test_stored_histories_and_counts_deal_monthly_rows_before_they_are_grouped(s
 
 def test_losses_are_joined_with_loans_without_copying_a_side_to_every_machine(spark, sf001):
     assert "Broadcast" not in _plan(history_jobs.loss_severity_by_vintage(spark, sf001))
+
+
+def test_repeated_rows_hold_at_most_two_tables_of_groups_in_a_task(spark, sf001):
+    stages = _plan(audit_jobs.performance_repeated_rows(spark, sf001)).split("Exchange")
+    assert max(stage.count("HashAggregate") for stage in stages) == 2
